@@ -39,6 +39,16 @@ def _latest(t: Tables) -> DataFrame:
     return res.latest_reservations(t.reservations)
 
 
+def _shared_latest(t: Tables) -> DataFrame:
+    """Newest reservation versions for jobs that read them in several branches.
+
+    Written once as Parquet below the checkpoint folder, so the feed is
+    deduplicated once per job instead of once per branch, and later stages
+    restart from files rather than from the feed.
+    """
+    return write_table(_latest(t), "newest_reservations")
+
+
 def _all_charge_names(t: Tables) -> DataFrame:
     """Every charge name found in any folio row (all polls), each once."""
     return t.folios.select(F.explode("charges.name").alias("name")).distinct()
@@ -272,7 +282,7 @@ def rooms_available(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def house_status(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    latest = _latest(t)
+    latest = _shared_latest(t)
     groups = groups_of(latest, t.hotels, t.child_bands)
     return (occupancy.house_status(latest, t.unit_groups, t.hotels, t.maintenance_counts, groups)
             .orderBy("hotel_id", "date"))
@@ -313,12 +323,12 @@ def external_folio_lines(spark: SparkSession, base_dir: str, as_of=AS_OF) -> Dat
 
 def block_room_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     nights = blk.block_nights(Tables(spark, base_dir).group_blocks)
-    return blk.block_room_lines(nights).drop("open_units")
+    return blk.block_room_lines(nights).drop("open_units", "property_id")
 
 
 def block_board_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     nights = blk.block_nights(Tables(spark, base_dir).group_blocks)
-    return blk.block_board_lines(nights).drop("open_units", "name")
+    return blk.block_board_lines(nights).drop("open_units", "name", "property_id")
 
 
 def external_stand_ins(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -409,22 +419,22 @@ def latest_rate_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_ledger(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     t = Tables(spark, base_dir)
-    return _ledger(t, _latest(t), as_of)
+    return _ledger(t, _shared_latest(t), as_of)
 
 
 def history_revenue_pivot(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     t = Tables(spark, base_dir)
-    return revenue.history_revenue_pivot(_ledger(t, _latest(t), as_of), t.revenue_accounts)
+    return revenue.history_revenue_pivot(_ledger(t, _shared_latest(t), as_of), t.revenue_accounts)
 
 
 def future_revenue_pivot(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     t = Tables(spark, base_dir)
-    return revenue.future_revenue_pivot(_ledger(t, _latest(t), as_of), t.revenue_accounts)
+    return revenue.future_revenue_pivot(_ledger(t, _shared_latest(t), as_of), t.revenue_accounts)
 
 
 def dedupe_prefer_source(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     t = Tables(spark, base_dir)
-    return revenue.dedupe_prefer_source(_ledger(t, _latest(t), as_of))
+    return revenue.dedupe_prefer_source(_ledger(t, _shared_latest(t), as_of))
 
 
 def block_daily(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
@@ -454,14 +464,14 @@ def future_reservations(spark: SparkSession, base_dir: str, as_of=AS_OF) -> Data
 
 
 def _history_daily(t: Tables, as_of) -> DataFrame:
-    latest = _latest(t)
+    latest = _shared_latest(t)
     groups = groups_of(latest, t.hotels, t.child_bands)
     return daily.history_daily(_history_table(t, latest, as_of), groups, _ledger(t, latest, as_of),
                                t.revenue_accounts, t.hotels, t.fx_rates)
 
 
 def _future_daily(t: Tables, as_of, import_dates=None) -> DataFrame:
-    latest = _latest(t)
+    latest = _shared_latest(t)
     groups = groups_of(latest, t.hotels, t.child_bands)
     return daily.future_daily(_future_table(t, latest, as_of, import_dates), groups,
                               _ledger(t, latest, as_of), t.revenue_accounts, t.hotels, t.fx_rates)
@@ -477,7 +487,7 @@ def future_daily(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
 
 def daily_detail(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     t = Tables(spark, base_dir)
-    latest = _latest(t)
+    latest = _shared_latest(t)
     groups = groups_of(latest, t.hotels, t.child_bands)
     return daily.daily_detail(_history_table(t, latest, as_of), groups, _ledger(t, latest, as_of))
 
@@ -497,7 +507,7 @@ def future_snapshot_export(spark: SparkSession, base_dir: str, as_of=AS_OF) -> D
 
 def _pace_days(t: Tables, as_of) -> DataFrame:
     """Stay days of every reservation with codes and EUR revenue buckets."""
-    latest = _latest(t)
+    latest = _shared_latest(t)
     stays = (res.unit_group_codes(latest, t.unit_groups)
              .join(res.hotel_by_code2(t.hotels), F.right(F.col("property_id"), F.lit(2)) == F.col("code2"), "left")
              .select(F.col("id").alias("source_id"), "hotel_id", "arrival", "departure", "booked_on",

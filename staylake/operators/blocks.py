@@ -59,14 +59,14 @@ def block_forecast_lines(nights: DataFrame) -> DataFrame:
     board_gross = (F.col("total_gross").cast("long") * F.col("open_units")).cast(MONEY) - room_gross
     has_board = F.col("total_gross").cast("long") > F.col("base_gross").cast("long")
     base = open_nights.select(
-        F.col("block_id").alias("owner_id"), "night_index", F.col("night").alias("date"),
+        F.col("block_id").alias("owner_id"), "property_id", "night_index", F.col("night").alias("date"),
         "open_units", room_net.alias("room_net"), room_gross.alias("room_gross"),
         F.when(has_board, board_gross).alias("board_gross"))
     room = base.select("owner_id", "night_index", "date", F.lit(ROOM_ACCOUNT).alias("account"),
                        F.lit(None).cast("string").alias("name"),
                        F.col("room_net").alias("net"), F.col("room_gross").alias("gross"),
                        F.lit(FORECAST_STATUS).alias("status"), F.lit("blocks_room").alias("source"),
-                       "open_units")
+                       "open_units", "property_id")
     board = (base.filter(F.col("board_gross").isNotNull())
              .select("owner_id", "night_index", "date", F.lit(BOARD_ACCOUNT).alias("account"),
                      F.lit(None).cast("string").alias("name"),
@@ -74,7 +74,7 @@ def block_forecast_lines(nights: DataFrame) -> DataFrame:
                      .cast(MONEY).alias("net"),
                      F.col("board_gross").alias("gross"),
                      F.lit(FORECAST_STATUS).alias("status"), F.lit("blocks_F&B").alias("source"),
-                     "open_units"))
+                     "open_units", "property_id"))
     return room.unionByName(board)
 
 

@@ -46,6 +46,30 @@ def included_service_lines(latest: DataFrame) -> DataFrame:
                     F.lit("timeslices_services").alias("source")))
 
 
+def forecast_lines(latest: DataFrame) -> DataFrame:
+    """Room and included-service lines of slice-priced reservations in one pass.
+
+    Each slice yields its room line followed by one line per included
+    service, generated inside the task with ``inline``; the reservation's
+    property travels along, so no join is needed.
+    """
+    s = F.col("s")
+    room = F.struct(s["serviceDate"].alias("date"), s["unitGroup"]["code"].alias("name"),
+                    F.lit("0").alias("account"), s["baseAmount"]["netAmount"].alias("net"),
+                    s["baseAmount"]["grossAmount"].alias("gross"), F.lit("timeslices_room").alias("source"))
+    services = F.transform(
+        F.coalesce(s["includedServices"], F.array()),
+        lambda x: F.struct(s["serviceDate"].alias("date"), x["service"]["name"].alias("name"),
+                           x["service"]["code"].alias("account"), x["amount"]["netAmount"].alias("net"),
+                           x["amount"]["grossAmount"].alias("gross"),
+                           F.lit("timeslices_services").alias("source")))
+    return (slice_priced(latest)
+            .select(F.col("id").alias("owner_id"), "property_id", _forecast_status().alias("status"),
+                    F.explode("slices").alias("s"))
+            .select("owner_id", "property_id", "status", F.inline(F.concat(F.array(room), services)))
+            .select("owner_id", "property_id", "date", "name", "account", "net", "gross", "status", "source"))
+
+
 def prorated_stay_lines(latest: DataFrame, net_factors: dict[str, float] | None = None,
                         default_factor: float = DEFAULT_NET_FACTOR) -> DataFrame:
     """Spread the gross total evenly over the nights; net is a share of gross."""

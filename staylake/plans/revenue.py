@@ -15,6 +15,7 @@ from ..functions.text import is_non_revenue, room_code_name
 from ..operators import blocks as blk
 from ..operators import classify, folios, ledger
 from ..operators.lookups import min_per_key
+from ..session import write_table
 from ..sources.schemas import MONEY
 
 LEDGER_COLUMNS = ["owner_id", "property_id", "date", "folio_id", "charge_id", "name", "canonical",
@@ -55,33 +56,22 @@ def revenue_ledger(latest: DataFrame, folio_feed: DataFrame, block_feed: DataFra
     in the raw name.  With ``expire_confirmed``, confirmed forecast lines dated
     before ``as_of`` are removed.
     """
-    props = latest.select(F.col("id").alias("owner_id"), F.col("property_id"))
-    forecast = (ledger.room_lines(latest).unionByName(ledger.included_service_lines(latest))
-                .join(props, "owner_id", "left"))
-    charges = folios.folio_charges(folio_feed)
-    res_lines = (folios.folio_lines(charges, latest).join(props, "owner_id", "left"))
-    group_lines = folios.group_folio_lines(charges, as_of)
-    outlet_lines = (folios.external_folio_lines(charges, as_of)
-                    .withColumn("property_id", F.substring_index("owner_id", "-", 1)))
-    nights = blk.block_nights(block_feed)
-    block_lines = (blk.block_forecast_lines(nights)
-                   .join(nights.select(F.col("block_id").alias("owner_id"), "night_index", "property_id"),
-                         ["owner_id", "night_index"], "left")
+    forecast = ledger.forecast_lines(latest)
+    posted = folios.posted_lines(folios.folio_charges(folio_feed), latest, as_of, with_property=True)
+    block_lines = (blk.block_forecast_lines(blk.block_nights(block_feed))
                    .drop("night_index").withColumnRenamed("open_units", "units"))
-    lines = (forecast.unionByName(res_lines, allowMissingColumns=True)
-             .unionByName(group_lines, allowMissingColumns=True)
-             .unionByName(outlet_lines, allowMissingColumns=True)
+    lines = (forecast.unionByName(posted, allowMissingColumns=True)
              .unionByName(block_lines, allowMissingColumns=True))
     if expire_confirmed:
         lines = ledger.expire_forecast_lines(lines, as_of)
-    lines = revenue_charge_lines(lines)
+    # The unclassified lines feed three steps (distinct names, name labels,
+    # accounts); writing them once below the checkpoint folder cuts the
+    # lineage so the feeds are not re-read and re-deduplicated for each step.
+    lines = write_table(revenue_charge_lines(lines), "ledger_lines")
     rules = classify.service_dictionary(service_names)
-    matched = classify.canonical_names(lines.select("name"), rules).select(
-        "name", F.col("canonical").alias("matched"), F.col("priority").alias("match_priority"))
-    canonical = (lines.select("name").filter(F.col("name").isNotNull()).distinct()
-                 .join(matched, "name", "left")
-                 .select("name", F.when(F.col("match_priority").isNotNull(), F.col("matched"))
-                         .otherwise(room_code_name(F.col("name"))).alias("canonical")))
+    canonical = classify.canonical_names(lines.select("name"), rules).select(
+        "name", F.when(F.col("priority").isNotNull(), F.col("canonical"))
+        .otherwise(room_code_name(F.col("name"))).alias("canonical"))
     out = classify.classify_accounts(lines, rules, revenue_accounts, canonical)
     return out.select(*LEDGER_COLUMNS)
 
