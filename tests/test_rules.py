@@ -152,3 +152,12 @@ def test_high_water_mark_loads_only_new_numbers(spark):
     assert merge.rows_above_high_water(remote, remote.limit(0), "reservation_no").count() == 3
     local = remote.filter("reservation_no <= 5")
     assert [r.reservation_key for r in merge.rows_above_high_water(remote, local, "reservation_no").collect()] == ["c"]
+
+
+def test_rule_list_from_text_keeps_order_and_trims(spark, tmp_path):
+    # Made-up dictionary file with Windows line ends, blanks and an empty line.
+    path = tmp_path / "rules.txt"
+    path.write_bytes(b"Breakfast\r\n  Tea Large \r\n\r\nTea\n")
+    from staylake.sources.tables import read_rule_list
+    rows = [tuple(r) for r in read_rule_list(spark, str(path)).orderBy("priority").collect()]
+    assert rows == [(1, "Breakfast"), (2, "Tea Large"), (4, "Tea")]
