@@ -55,6 +55,17 @@ def rows_above_high_water(remote: DataFrame, local: DataFrame, seq: str) -> Data
     return remote if mark is None else remote.filter(F.col(seq) > F.lit(mark))
 
 
+def rebalanced(df: DataFrame, partition_col: str) -> DataFrame:
+    """Shuffle rows so each table partition is written by few tasks.
+
+    Without it every task writes one small file per date it holds (tasks x
+    dates files).  The rebalance hint groups rows by the partition column, and
+    adaptive execution splits a date too large for one task and merges small
+    ones, so a date holding a large share of the rows does not land on one task.
+    """
+    return df.hint("rebalance", partition_col)
+
+
 class PartitionedTable:
     """A date-partitioned Parquet table created by the current run.
 
@@ -72,12 +83,13 @@ class PartitionedTable:
         from ..session import new_table_path
 
         table = cls(new_table_path(df.sparkSession, name), partition_col)
-        df.write.mode("errorifexists").partitionBy(partition_col).parquet(table.path)
+        rebalanced(df, partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(table.path)
         return table
 
     def read(self, spark) -> DataFrame:
         return spark.read.parquet(self.path)
 
     def rewrite(self, batch: DataFrame) -> None:
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rebalanced(batch, self.partition_col).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_col).parquet(self.path))

@@ -77,7 +77,13 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
     """
     spark = df.sparkSession
     path = new_table_path(spark, name)
-    out = df.sortWithinPartitions(*sort_within) if sort_within else df
+    out = df
+    if partition_by:
+        # One shuffle by the partition columns keeps the file count near the
+        # number of table partitions; adaptive execution splits large ones.
+        out = out.hint("rebalance", *partition_by)
+    if sort_within:
+        out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
