@@ -21,6 +21,7 @@ from .operators import classify, folios, ledger
 from .operators import reservations as res
 from .operators.children import child_flags as flags_of
 from .operators.children import child_groups as groups_of
+from .operators.children import with_child_flags
 from .operators.merge import (PartitionedTable, replace_groups, rows_above_high_water,
                               upsert_by_key, upsert_snapshot)
 from .operators.stays import expand_stay_days
@@ -515,12 +516,12 @@ def _pace_days(t: Tables, as_of) -> DataFrame:
                      codes.status_code(F.col("status"), future=True).alias("status_code"),
                      codes.market_segment(F.col("segment_code"), F.col("rate_plan")).alias("segment"),
                      codes.rate_type(F.col("rate_plan")).alias("rate_type"), "bedroom", "adults"))
-    days = expand_stay_days(stays).withColumnRenamed("room_night", "room_nights")
     groups = groups_of(latest, t.hotels, t.child_bands)
-    flags = flags_of(latest.select("id"), groups).withColumnRenamed("id", "source_id")
+    days = (expand_stay_days(with_child_flags(stays, groups, id_col="source_id"))
+            .withColumnRenamed("room_night", "room_nights"))
     pivot = revenue.future_revenue_pivot(_ledger(t, latest, as_of), t.revenue_accounts)
     rev = pivot.select(F.col("owner_id").alias("source_id"), "date", "room", "fb", "other")
-    facts = days.join(flags, "source_id", "left").join(rev, ["source_id", "date"], "left")
+    facts = days.join(rev, ["source_id", "date"], "left")
     facts = revenue.convert_currency(facts, t.hotels, t.fx_rates, ["room", "fb", "other"])
     return facts.withColumnRenamed("fb_eur", "fnb_eur")
 

@@ -43,11 +43,28 @@ def child_groups(latest: DataFrame, hotels: DataFrame, child_bands: DataFrame,
     return out.select("reservation_id", "hotel_id", "age", "history_band", "future_band")
 
 
+def band_flags(groups: DataFrame, band_col: str = "history_band", id_col: str = "id") -> DataFrame:
+    """Presence flags of the four bands, one row per reservation that has children."""
+    return groups.groupBy(F.col("reservation_id").alias(id_col)).agg(
+        *[F.max(F.when(F.col(band_col) == b, 1).otherwise(0)).alias(f"flag_{b}") for b in BANDS])
+
+
+def _filled(df: DataFrame) -> DataFrame:
+    return df.withColumns({f"flag_{b}": F.coalesce(F.col(f"flag_{b}"), F.lit(0)).cast("int") for b in BANDS})
+
+
 def child_flags(ids: DataFrame, groups: DataFrame, band_col: str = "history_band",
                 id_col: str = "id") -> DataFrame:
     """Presence flags of the four bands per reservation (two children in a band give 1)."""
-    flags = groups.groupBy(F.col("reservation_id").alias(id_col)).agg(
-        *[F.max(F.when(F.col(band_col) == b, 1).otherwise(0)).alias(f"flag_{b}") for b in BANDS])
-    out = ids.select(id_col).join(flags, id_col, "left")
-    return out.select(id_col, *[F.coalesce(F.col(f"flag_{b}"), F.lit(0)).cast("int").alias(f"flag_{b}")
-                                for b in BANDS])
+    out = ids.select(id_col).join(band_flags(groups, band_col, id_col), id_col, "left")
+    return _filled(out).select(id_col, *[f"flag_{b}" for b in BANDS])
+
+
+def with_child_flags(df: DataFrame, groups: DataFrame, band_col: str = "history_band",
+                     id_col: str = "id") -> DataFrame:
+    """Add the four flags to rows keyed by ``id_col``; 0 where there are no children.
+
+    Join at reservation grain, before stays are expanded into days: one row
+    per reservation meets the flags, instead of one row per stay day.
+    """
+    return _filled(df.join(band_flags(groups, band_col, id_col), id_col, "left"))

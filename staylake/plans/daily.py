@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date
-from ..operators.children import BANDS, child_flags
+from ..operators.children import BANDS, child_flags, with_child_flags
 from ..operators.stays import expand_stay_days
 from ..sources.schemas import MONEY
 from .revenue import (DETAIL_SOURCES, convert_currency, future_revenue_pivot, history_revenue_pivot,
@@ -33,10 +33,8 @@ def history_daily(history: DataFrame, groups: DataFrame, ledger_lines: DataFrame
                   revenue_accounts: DataFrame, hotels: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Stay days of the history table with room nights, child flags and revenue
     in five department buckets (plus EUR amounts at the stay month's rate)."""
-    days = expand_stay_days(history, bedroom="bedroom")
-    flags = child_flags(history.select(F.col("source_id").alias("id")), groups).withColumnRenamed("id", "source_id")
-    facts = _attach_revenue(days.join(flags, "source_id", "left"),
-                            history_revenue_pivot(ledger_lines, revenue_accounts), HISTORY_REVENUE)
+    days = expand_stay_days(with_child_flags(history, groups, id_col="source_id"), bedroom="bedroom")
+    facts = _attach_revenue(days, history_revenue_pivot(ledger_lines, revenue_accounts), HISTORY_REVENUE)
     facts = facts.withColumn("banquet", F.lit(0).cast(MONEY)).withColumn("cots", F.lit(0))
     facts = convert_currency(facts, hotels, fx_rates, HISTORY_REVENUE + ["banquet"])
     return facts.select(
@@ -52,12 +50,10 @@ def future_daily(future: DataFrame, groups: DataFrame, ledger_lines: DataFrame,
                  revenue_accounts: DataFrame, hotels: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Remaining stay days of each future snapshot (stay date on or after the
     import date) with room counts and revenue in three buckets."""
-    days = (expand_stay_days(future, bedroom="bedroom", units="rooms")
+    flagged = with_child_flags(future, groups, band_col="future_band", id_col="source_id")
+    days = (expand_stay_days(flagged, bedroom="bedroom", units="rooms")
             .filter(F.col("date") >= F.col("import_date")))
-    flags = (child_flags(future.select(F.col("source_id").alias("id")).distinct(), groups,
-                         band_col="future_band").withColumnRenamed("id", "source_id"))
-    facts = _attach_revenue(days.join(flags, "source_id", "left"),
-                            future_revenue_pivot(ledger_lines, revenue_accounts), FUTURE_REVENUE)
+    facts = _attach_revenue(days, future_revenue_pivot(ledger_lines, revenue_accounts), FUTURE_REVENUE)
     facts = convert_currency(facts, hotels, fx_rates, FUTURE_REVENUE)
     return facts.select(
         "reservation_key", "source_id", "reservation_no", "hotel_id", "property_id", "import_date", "date",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codes import is_live, rate_type
-from ..operators.children import BANDS, child_flags
+from ..operators.children import BANDS, with_child_flags
 from ..operators.lookups import min_per_key
 from ..operators.reservations import unit_group_codes
 from ..operators.stays import expand_stay_days
@@ -26,11 +26,11 @@ def stay_days(latest: DataFrame, unit_groups: DataFrame) -> DataFrame:
     return expand_stay_days(unit_group_codes(latest, unit_groups))
 
 
-def _live_stay_days(latest: DataFrame, unit_groups: DataFrame) -> DataFrame:
+def _live_stay_days(latest: DataFrame, unit_groups: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Stay days of reservations never cancelled, with the flags the measures need."""
     days = stay_days(latest.filter(F.col("cancelled_on").isNull()), unit_groups)
     return days.select(
-        "id", "property_id", "date", "day_role", "room_night", "adults",
+        "id", "property_id", "date", "day_role", "room_night", "adults", *carry,
         is_live(F.col("status")).alias("live"),
         (F.lower("status") == "noshow").alias("no_show"),
         rate_type(F.col("rate_plan")).alias("rate_type"),
@@ -99,9 +99,10 @@ def house_status(latest: DataFrame, unit_groups: DataFrame, hotels: DataFrame,
                  counts: DataFrame, groups: DataFrame) -> DataFrame:
     """Full daily house status per hotel: occupancy, children in house, house
     use, maintenance and rooms available, ordered by hotel and date."""
-    days = _live_stay_days(latest, unit_groups)
-    flags = child_flags(latest.select("id"), groups)
-    days = days.join(flags, "id", "left")
+    # Flags join the reservations before expansion, so stay days go straight
+    # into the partial aggregation without crossing the network.
+    flagged = with_child_flags(latest, groups)
+    days = _live_stay_days(flagged, unit_groups, tuple(f"flag_{b}" for b in BANDS))
     in_house = F.col("live") & F.col("day_role").isin(1, 2)
     extra = [F.sum(F.when(in_house, F.coalesce(F.col(f"flag_{b}"), F.lit(0))).otherwise(0))
              .cast("long").alias(f"{b}_in_house") for b in BANDS]

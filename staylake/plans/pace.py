@@ -29,7 +29,7 @@ GROUP_KEYS = ["pace_date", "phase", "year", "month", "market", "hotel_id", "stat
 def pace_measures(days: DataFrame, as_of, past_years: int = 4, future_years: int = 2) -> DataFrame:
     """Revenue (EUR) and volume per pace date, phase, stay month, market, hotel and status.
 
-    ``days`` are stay days with: source_id, hotel_id, date, segment,
+    ``days`` are stay days, one row per reservation and date, with: source_id, hotel_id, date, segment,
     status_code, booked_on, departure, cancelled_on, bedroom, day_role,
     room_nights, rate_type, adults, the four child flags and the EUR buckets
     room_eur, fnb_eur and other_eur.
@@ -61,7 +61,10 @@ def pace_measures(days: DataFrame, as_of, past_years: int = 4, future_years: int
         F.sum("fnb_eur").alias("rev_fnb"),
         F.sum("other_eur").alias("rev_other"),
         F.sum(F.when(volume, F.col("room_nights")).otherwise(0)).cast("long").alias("room_nights"),
-        F.count_distinct(F.when(volume & (F.col("day_role") == 1), F.col("source_id"))).alias("reservations"),
+        # A reservation has one arrival day among its stay days, so counting
+        # arrival rows counts distinct arriving reservations; a distinct
+        # aggregate would shuffle the exploded rows a second time.
+        F.count_if(volume & (F.col("day_role") == 1)).alias("reservations"),
         F.sum(F.when(volume, guests).otherwise(0)).cast("long").alias("guest_nights"))
     no_market = F.col("market").isNull()
     for c in ("room_nights", "reservations", "guest_nights"):
