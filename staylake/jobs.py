@@ -496,7 +496,11 @@ def daily_detail(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
 def future_snapshot_export(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     """Export the newest future-daily snapshot as CSV for downstream tools and
     return the exported rows read back with their schema."""
-    days = _future_daily(Tables(spark, base_dir), as_of)
+    # Stage the snapshots once, partitioned by import date: finding the newest
+    # date and exporting it then read the written files (the export prunes to
+    # one partition) instead of recomputing the ledger and stay days twice.
+    days = write_table(_future_daily(Tables(spark, base_dir), as_of), "future_daily_staged",
+                       partition_by=["import_date"])
     newest = days.agg(F.max("import_date")).first()[0]
     snapshot = days.filter(F.col("import_date") == F.lit(newest))
     path = new_table_path(spark, "future_snapshot_export")

@@ -39,6 +39,16 @@ def upsert_snapshot(target: DataFrame, batch: DataFrame, keys: list[str],
     return upsert_by_key(target, batch, keys + [snapshot_col], order)
 
 
+def update_where(df: DataFrame, scope: Column, assignments: dict[str, Column]) -> DataFrame:
+    """Change the given columns only on rows in ``scope``; a NULL scope is out.
+
+    Every new value and the scope itself are computed from the row as it was,
+    so assignments never see each other's results.
+    """
+    inside = F.coalesce(scope, F.lit(False))
+    return df.withColumns({c: F.when(inside, v).otherwise(F.col(c)) for c, v in assignments.items()})
+
+
 def high_water_mark(local: DataFrame, seq: str):
     """Largest sequence number stored locally (None for an empty table)."""
     return local.agg(F.max(seq)).first()[0]

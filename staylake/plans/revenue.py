@@ -15,6 +15,7 @@ from ..functions.text import is_non_revenue, room_code_name
 from ..operators import blocks as blk
 from ..operators import classify, folios, ledger
 from ..operators.lookups import min_per_key
+from ..operators.merge import update_where
 from ..session import write_table
 from ..sources.schemas import MONEY
 
@@ -179,6 +180,23 @@ def latest_rate_conversion(hotels: DataFrame, fx_rates: DataFrame, per_currency:
                     F.lit(month).cast("int").alias("latest_month"), "latest_rate"))
 
 
+def convert_at_latest_rate(facts: DataFrame, hotels: DataFrame, fx_rates: DataFrame, columns: list[str],
+                           pending: str = "room_eur", per_currency: bool = False,
+                           hotel_col: str = "hotel_id") -> DataFrame:
+    """Fill ``<col>_eur`` at the newest loaded rate where ``pending`` is still NULL.
+
+    Rows converted at their stay month's rate keep their amounts; rows whose
+    month had no rate yet (future stays) take the latest rate chosen by
+    ``latest_rate_conversion``, and stay NULL where even that is missing.
+    """
+    rates = latest_rate_conversion(hotels, fx_rates, per_currency).select(
+        F.col("hotel_id").alias(hotel_col), F.col("latest_rate").alias("_latest_rate"))
+    joined = facts.join(rates, hotel_col, "left")
+    filled = update_where(joined, F.col(pending).isNull(),
+                          {f"{c}_eur": to_eur(F.col(c), F.col("_latest_rate")) for c in columns})
+    return filled.drop("_latest_rate")
+
+
 def distinct_charge_lines(lines: DataFrame) -> DataFrame:
     """One row per owner, date, name, net and source, counting merged lines."""
     return (lines.groupBy("owner_id", "date", "name", "net", "source")

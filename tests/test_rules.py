@@ -127,6 +127,26 @@ def test_currency_conversion_and_latest_rate(spark):
     assert revenue.latest_rate_conversion(hotels, fx, per_currency=True).first().latest_rate == M("26")
 
 
+def test_convert_at_latest_rate_fills_only_missing_amounts(spark):
+    hotels = spark.createDataFrame([(1, "FAA", "AA", "x", 10, "CZK", None, None),
+                                    (2, "FBB", "BB", "y", 10, "HUF", None, None)], schemas.HOTELS)
+    fx = spark.createDataFrame([(2025, 1, "CZK", M("25")), (2025, 2, "CZK", M("20"))], schemas.FX_RATES)
+    facts = spark.createDataFrame(
+        [(1, D(2025, 1, 5), M("100"), 4.0), (1, D(2025, 9, 1), M("100"), None),
+         (2, D(2025, 9, 1), M("100"), None)],
+        "hotel_id int, date date, room decimal(18,8), room_eur double")
+    out = sorted(revenue.convert_at_latest_rate(facts, hotels, fx, ["room"]).collect(),
+                 key=lambda r: (r.hotel_id, r.date))
+    assert [r.room_eur for r in out] == [4.0, 5.0, None]
+    assert set(out[0].asDict()) == set(facts.columns)
+
+
+def test_update_where_changes_only_rows_in_scope(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "n int, tag string")
+    out = merge.update_where(df, F.col("n") > 1, {"tag": F.lit("x"), "n": F.col("n") * 10})
+    assert sorted((r.n or 0, r.tag) for r in out.collect()) == [(0, "c"), (1, "a"), (20, "x")]
+
+
 def test_replace_groups_removes_lines_of_emptied_parents(spark):
     target = spark.createDataFrame([("F1", "c1"), ("F1", "c2"), ("F2", "c1")], "folio_id string, charge_id string")
     batch = spark.createDataFrame([("F2", "c9")], "folio_id string, charge_id string")
