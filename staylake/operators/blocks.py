@@ -56,7 +56,7 @@ def block_forecast_lines(nights: DataFrame) -> DataFrame:
     open_nights = nights.filter(F.col("open_units") > 0)
     room_net = _truncated_product(F.col("base_net"), F.col("open_units"))
     room_gross = _truncated_product(F.col("base_gross"), F.col("open_units"))
-    board_gross = (F.col("total_gross").cast("long") * F.col("open_units")).cast(MONEY) - room_gross
+    board_gross = ((F.col("total_gross").cast("long") * F.col("open_units")).cast(MONEY) - room_gross).cast(MONEY)
     has_board = F.col("total_gross").cast("long") > F.col("base_gross").cast("long")
     base = open_nights.select(
         F.col("block_id").alias("owner_id"), "property_id", "night_index", F.col("night").alias("date"),
