@@ -493,6 +493,13 @@ def daily_detail(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     return daily.daily_detail(_history_table(t, latest, as_of), groups, _ledger(t, latest, as_of))
 
 
+def out_of_stay_revenue(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    """Posted revenue that history daily drops because it falls outside the stays."""
+    t = Tables(spark, base_dir)
+    latest = _shared_latest(t)
+    return daily.out_of_stay_revenue(_ledger(t, latest, as_of), _history_table(t, latest, as_of))
+
+
 def future_snapshot_export(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     """Export the newest future-daily snapshot as CSV for downstream tools and
     return the exported rows read back with their schema."""

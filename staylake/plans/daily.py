@@ -14,7 +14,7 @@ from ..functions.dates import as_date
 from ..operators.children import BANDS, child_flags, with_child_flags
 from ..operators.stays import expand_stay_days
 from ..sources.schemas import MONEY
-from .revenue import (DETAIL_SOURCES, convert_currency, future_revenue_pivot, history_revenue_pivot,
+from .revenue import (DETAIL_SOURCES, HISTORY_SOURCES, convert_currency, future_revenue_pivot, history_revenue_pivot,
                       ledger_scope, revenue_by_account, revenue_pivot)
 
 HISTORY_REVENUE = ["room", "fb", "spa", "ski", "other"]
@@ -103,3 +103,21 @@ def block_daily(ledger_lines: DataFrame, revenue_accounts: DataFrame, as_of) ->
     return piv.select(F.col("owner_id").alias("block_id"), F.col("units").alias("rooms"), "date",
                       as_date(as_of).alias("import_date"), F.col("units").alias("room_nights"),
                       "room", "fb", "other")
+
+
+def out_of_stay_revenue(ledger_lines: DataFrame, history: DataFrame,
+                        sources: tuple[str, ...] = HISTORY_SOURCES) -> DataFrame:
+    """Posted revenue the history daily table cannot show, per property, month and source.
+
+    History daily attaches revenue to stay days only, so a line dated outside
+    its owner's stay, or owned by a reservation outside the history table,
+    drops out.  Together with the daily buckets these lines add up to the
+    posted ledger, which makes the gap visible and reconcilable.  Stay days
+    come from one explode per reservation and meet the lines in a single
+    anti join on owner and date.
+    """
+    days = (expand_stay_days(history.select("source_id", "arrival", "departure"), bedroom=None)
+            .select(F.col("source_id").alias("owner_id"), "date"))
+    missing = ledger_scope(ledger_lines, sources).join(days, ["owner_id", "date"], "left_anti")
+    return (missing.groupBy("property_id", F.year("date").alias("year"), F.month("date").alias("month"), "source")
+            .agg(F.count("*").alias("lines"), F.sum("net").cast(MONEY).alias("net"), F.sum("gross").cast(MONEY).alias("gross")))

@@ -188,3 +188,28 @@ def test_pace_measures_by_brute_force(spark, data_dir):
         else:
             assert (r.room_nights, r.reservations, r.guest_nights) == \
                 (e["room_nights"], len(e["reservations"]), e["guest_nights"])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_out_of_stay_revenue_closes_the_gap_to_the_ledger(spark, data_dir, folder):
+    base = str(data_dir / folder)
+    history = jobs.history_reservations(spark, base).collect()
+    stay_days = {(r.source_id, d) for r in history
+                 if r.arrival and r.departure and r.departure >= r.arrival
+                 for d in _days(r.arrival, r.departure)}
+    sources = {s.lower() for s in HISTORY_SOURCES}
+    expected = defaultdict(lambda: [0, ZERO])
+    posted = ZERO
+    for r in jobs.revenue_ledger(spark, base).collect():
+        if r.account is None or r.source.lower() not in sources:
+            continue
+        posted += r.net or ZERO
+        if (r.owner_id, r.date) not in stay_days:
+            key = (r.property_id, r.date.year if r.date else None, r.date.month if r.date else None, r.source)
+            expected[key][0] += 1
+            expected[key][1] += r.net or ZERO
+    got = {(r.property_id, r.year, r.month, r.source): [r.lines, r.net if r.net is not None else ZERO]
+           for r in jobs.out_of_stay_revenue(spark, base).collect()}
+    assert got == dict(expected)
+    in_stay = sum((r.room + r.fb + r.spa + r.ski + r.other for r in jobs.history_daily(spark, base).collect()), ZERO)
+    assert in_stay + sum(v[1] for v in got.values()) == posted
