@@ -80,37 +80,37 @@ def external_folio_lines(charges: DataFrame, as_of) -> DataFrame:
 
 
 def posted_lines(charges: DataFrame, latest: DataFrame, as_of, with_property: bool = False) -> DataFrame:
-    """All posted lines (reservation, group and outlet folios) in one pass.
+    """All posted lines (reservation, group and outlet folios).
 
-    The owner is derived per folio kind; one left join to the newest
-    reservations supplies the status of reservation folios (and, with
-    ``with_property``, each owner's property).  Same rows as the union of
-    ``folio_lines``, ``group_folio_lines`` and ``external_folio_lines``.
+    Reservation and group lines take their owner's status (and, with
+    ``with_property``, property) from one left join to the newest
+    reservations.  Outlet lines belong to no reservation and skip that join,
+    so a busy outlet folio never becomes a hot join key.  Same rows as the
+    union of ``folio_lines``, ``group_folio_lines`` and ``external_folio_lines``.
     """
     kind = F.col("kind")
     owner = (F.when(kind == "reservation", _first_tokens(F.col("folio_id")))
-             .when(kind == "booking", _first_tokens(F.col("charge_id")))
-             .when(kind == "external", F.col("folio_id")))
+             .when(kind == "booking", _first_tokens(F.col("charge_id"))))
     cols = [F.col("id").alias("owner_id"), F.lower("status").alias("owner_status")]
     if with_property:
         cols.append(F.col("property_id").alias("owner_property"))
-    owners = latest.select(*cols)
-    lines = (charges.filter(kind.isin("reservation", "booking", "external"))
+    lines = (charges.filter(kind.isin("reservation", "booking"))
              .withColumn("owner_id", owner)
-             .join(owners, "owner_id", "left"))
+             .join(latest.select(*cols), "owner_id", "left"))
     live = (kind == "reservation") & F.col("owner_status").isin("inhouse", "checkedout")
-    posted = (kind != "reservation") & F.col("owner_id").rlike("[0-9]$") & (F.col("service_date") <= as_date(as_of))
+    group_posted = ((kind == "booking") & F.col("owner_id").rlike("[0-9]$")
+                    & (F.col("service_date") <= as_date(as_of)))
     status = F.when(kind == "reservation", F.col("owner_status")).otherwise(F.lit("checkedout"))
-    source = (F.when(kind == "reservation", F.lit("folios")).when(kind == "booking", F.lit("folios_Booking"))
-              .otherwise(F.lit("folios_external")))
-    out = lines.filter(F.coalesce(live | posted, F.lit(False)))
-    extra = []
+    source = F.when(kind == "reservation", F.lit("folios")).otherwise(F.lit("folios_Booking"))
+    owned = lines.filter(F.coalesce(live | group_posted, F.lit(False))).select(
+        "folio_id", "charge_id", "owner_id", F.col("service_date").alias("date"), "name",
+        F.lit("0").alias("account"), "net", "gross", status.alias("status"), source.alias("source"),
+        *([F.col("owner_property").alias("property_id")] if with_property else []))
+    outlet = _posted(_line(charges.filter(kind == "external"), F.col("folio_id"), F.lit("checkedout"),
+                           "folios_external"), as_of)
     if with_property:
-        extra.append(F.when(kind == "external", F.substring_index("owner_id", "-", 1))
-                     .otherwise(F.col("owner_property")).alias("property_id"))
-    return out.select("folio_id", "charge_id", "owner_id", F.col("service_date").alias("date"), "name",
-                      F.lit("0").alias("account"), "net", "gross", status.alias("status"),
-                      source.alias("source"), *extra)
+        outlet = outlet.withColumn("property_id", F.substring_index("owner_id", "-", 1))
+    return owned.unionByName(outlet)
 
 
 def external_stand_ins(folios: DataFrame) -> DataFrame:
