@@ -25,13 +25,36 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for a large cluster reading tens of terabytes.  Batch shuffles start
+# with many partitions and adaptive execution merges them to the advisory size,
+# so one setting serves small and large runs; a partition four times the median
+# and above the threshold counts as skewed and is split.  Streams do not use
+# adaptive execution: their state partitions follow spark.sql.shuffle.partitions,
+# which is left to the caller.  Broadcasts stay behind Spark's size check.
+# Stream state lives in RocksDB, off the JVM heap.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app: str = "staylake", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the package's default settings."""
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the package's default settings.
+
+    ``cluster`` adds ``CLUSTER_CONF``; explicit ``conf`` entries win over both.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    base = {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {})}
+    for key, value in {**base, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     ensure_checkpoint_dir(spark)
