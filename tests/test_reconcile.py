@@ -213,3 +213,64 @@ def test_out_of_stay_revenue_closes_the_gap_to_the_ledger(spark, data_dir, folde
     assert got == dict(expected)
     in_stay = sum((r.room + r.fb + r.spa + r.ski + r.other for r in jobs.history_daily(spark, base).collect()), ZERO)
     assert in_stay + sum(v[1] for v in got.values()) == posted
+
+
+def _departments(spark, base):
+    """Smallest department per account (the list may name an account once only)."""
+    out = {}
+    for r in Tables(spark, base).revenue_accounts.collect():
+        if r.account not in out or (r.department is not None and (out[r.account] is None
+                                                                  or r.department < out[r.account])):
+            out[r.account] = r.department
+    return out
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_revenue_pivots_by_brute_force(spark, data_dir, folder):
+    base = str(data_dir / folder)
+    dept = _departments(spark, base)
+    ledger = jobs.revenue_ledger(spark, base).collect()
+    history_sources = {s.lower() for s in HISTORY_SOURCES}
+    for job, buckets, sources in (
+            (jobs.history_revenue_pivot, {"Logis": "room", "F&B": "fb", "Spa": "spa", "Ski": "ski"},
+             history_sources),
+            (jobs.future_revenue_pivot, {"Logis": "room", "F&B": "fb"}, None)):
+        names = list(buckets.values()) + ["other"]
+        expected = defaultdict(lambda: dict.fromkeys(names + ["total_net"], ZERO))
+        for r in ledger:
+            if r.account is None or (sources is not None and r.source.lower() not in sources):
+                continue
+            e = expected[(r.owner_id, r.date)]
+            e[buckets.get(dept.get(r.account), "other")] += r.net or ZERO
+            e["total_net"] += r.net or ZERO
+        got = {(r.owner_id, r.date): {c: r[c] if r[c] is not None else ZERO for c in names + ["total_net"]}
+               for r in job(spark, base).collect()}
+        assert got == dict(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_dedupe_prefer_source_keeps_one_line_per_key_folio_first(spark, data_dir, folder):
+    base = str(data_dir / folder)
+    groups = defaultdict(list)
+    for r in jobs.revenue_ledger(spark, base).collect():
+        groups[(r.owner_id, r.date, r.property_id, r.name, r.net)].append(r.source)
+    kept = jobs.dedupe_prefer_source(spark, base).collect()
+    assert Counter((r.owner_id, r.date, r.property_id, r.name, r.net) for r in kept) == Counter(dict.fromkeys(groups, 1))
+    for r in kept:
+        sources = [s.lower() for s in groups[(r.owner_id, r.date, r.property_id, r.name, r.net)]]
+        assert r.source.lower() == "folios" or "folios" not in sources
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_block_daily_by_brute_force(spark, data_dir, folder):
+    from staylake.operators import blocks as blk
+
+    base = str(data_dir / folder)
+    dept = _departments(spark, base)
+    buckets = {"Logis": "room", "F&B": "fb"}
+    expected = defaultdict(lambda: {"room": ZERO, "fb": ZERO, "other": ZERO})
+    for r in blk.block_forecast_lines(blk.block_nights(Tables(spark, base).group_blocks)).collect():
+        expected[(r.owner_id, r.date, r.open_units)][buckets.get(dept.get(r.account), "other")] += r.net or ZERO
+    got = {(r.block_id, r.date, r.rooms): {"room": r.room, "fb": r.fb, "other": r.other}
+           for r in jobs.block_daily(spark, base).collect()}
+    assert got == dict(expected)
