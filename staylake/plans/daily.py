@@ -14,8 +14,8 @@ from ..functions.dates import as_date
 from ..operators.children import BANDS, child_flags, with_child_flags
 from ..operators.stays import expand_stay_days
 from ..sources.schemas import MONEY
-from .revenue import (DETAIL_SOURCES, HISTORY_SOURCES, convert_currency, future_revenue_pivot, history_revenue_pivot,
-                      ledger_scope, revenue_by_account, revenue_pivot)
+from .revenue import (DETAIL_SOURCES, HISTORY_SOURCES, convert_currency, future_revenue_pivot,
+                      history_revenue_pivot, ledger_scope, revenue_by_account, revenue_pivot)
 
 HISTORY_REVENUE = ["room", "fb", "spa", "ski", "other"]
 FUTURE_REVENUE = ["room", "fb", "other"]
@@ -119,5 +119,7 @@ def out_of_stay_revenue(ledger_lines: DataFrame, history: DataFrame,
     days = (expand_stay_days(history.select("source_id", "arrival", "departure"), bedroom=None)
             .select(F.col("source_id").alias("owner_id"), "date"))
     missing = ledger_scope(ledger_lines, sources).join(days, ["owner_id", "date"], "left_anti")
-    return (missing.groupBy("property_id", F.year("date").alias("year"), F.month("date").alias("month"), "source")
-            .agg(F.count("*").alias("lines"), F.sum("net").cast(MONEY).alias("net"), F.sum("gross").cast(MONEY).alias("gross")))
+    month = [F.year("date").alias("year"), F.month("date").alias("month")]
+    return (missing.groupBy("property_id", *month, "source")
+            .agg(F.count("*").alias("lines"), F.sum("net").cast(MONEY).alias("net"),
+                 F.sum("gross").cast(MONEY).alias("gross")))

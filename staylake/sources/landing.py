@@ -19,10 +19,19 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from .schemas import SCHEMAS
 
 
-def land_json(df: DataFrame, root: str, feed: str) -> str:
-    """Append ``df`` as JSON lines in a new folder below ``root/feed``; return the folder."""
+def land_json(df: DataFrame, root: str, feed: str, partition_by: list[str] | None = None) -> str:
+    """Append ``df`` as JSON lines in a new folder below ``root/feed``; return the folder.
+
+    With ``partition_by`` the documents land in one sub-folder per value (the
+    partition columns go into the folder names, not the documents), so a
+    reader of one property or month opens only its own files.
+    """
     path = f"{root.rstrip('/')}/{feed}/landing={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").option("encoding", "UTF-8").option("ignoreNullFields", "false").json(path)
+    out = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = out.write.mode("errorifexists").option("encoding", "UTF-8").option("ignoreNullFields", "false")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.json(path)
     return path
 
 
@@ -77,8 +86,9 @@ def fetch_partitions(requests: DataFrame, transport: Transport) -> DataFrame:
     """Call ``transport(endpoint, property_id, start, end)`` for every request on
     the executors; each returned JSON document becomes one row.
 
-    Requests are repartitioned by property so calls spread over tasks, and
-    the transport (authentication, paging, retries) is supplied by the caller.
+    Requests are spread over tasks by property and window, so the windows of
+    a large property are fetched in parallel; the transport (authentication,
+    paging, retries) is supplied by the caller.
     """
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -89,4 +99,4 @@ def fetch_partitions(requests: DataFrame, transport: Transport) -> DataFrame:
                     rows.append((r.endpoint, r.property_id, r.window_start, doc))
             yield pd.DataFrame(rows, columns=["endpoint", "property_id", "window_start", "payload"])
 
-    return requests.repartition("property_id").mapInPandas(call, PAYLOAD_SCHEMA)
+    return requests.repartition("property_id", "window_start").mapInPandas(call, PAYLOAD_SCHEMA)

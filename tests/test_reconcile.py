@@ -83,16 +83,17 @@ def test_ledger_holds_exactly_its_forecast_block_and_posted_lines(spark, data_di
 
     forecast_cols = ("owner_id", "date", "name", "net", "gross", "status", "source")
     forecast = [r for r in ledger if r.source.startswith("timeslices")]
-    expected = [r for r in jobs.room_lines(spark, base).collect() + jobs.included_service_lines(spark, base).collect()
-                if not _non_revenue(r.name)]
+    slices = jobs.room_lines(spark, base).collect() + jobs.included_service_lines(spark, base).collect()
+    expected = [r for r in slices if not _non_revenue(r.name)]
     assert of(forecast, *forecast_cols) == of(expected, *forecast_cols)
 
     # Block accounts go through the prefix list like every posted account.
     short = {r.account for r in Tables(spark, base).revenue_accounts.collect() if r.short_form}
     block_cols = ("owner_id", "date", "account", "net", "gross", "source")
     blocks = [r for r in ledger if r.source.startswith("blocks")]
+    block_lines = jobs.block_room_lines(spark, base).collect() + jobs.block_board_lines(spark, base).collect()
     expected = [r.asDict() | {"account": ("1" + r.account) if r.account in short else r.account}
-                for r in jobs.block_room_lines(spark, base).collect() + jobs.block_board_lines(spark, base).collect()]
+                for r in block_lines]
     assert of(blocks, *block_cols) == of(expected, *block_cols)
 
     posted = [r for r in ledger if r.source.lower().startswith("folios")]
@@ -211,7 +212,8 @@ def test_out_of_stay_revenue_closes_the_gap_to_the_ledger(spark, data_dir, folde
     got = {(r.property_id, r.year, r.month, r.source): [r.lines, r.net if r.net is not None else ZERO]
            for r in jobs.out_of_stay_revenue(spark, base).collect()}
     assert got == dict(expected)
-    in_stay = sum((r.room + r.fb + r.spa + r.ski + r.other for r in jobs.history_daily(spark, base).collect()), ZERO)
+    daily = jobs.history_daily(spark, base).collect()
+    in_stay = sum((r.room + r.fb + r.spa + r.ski + r.other for r in daily), ZERO)
     assert in_stay + sum(v[1] for v in got.values()) == posted
 
 
@@ -255,7 +257,8 @@ def test_dedupe_prefer_source_keeps_one_line_per_key_folio_first(spark, data_dir
     for r in jobs.revenue_ledger(spark, base).collect():
         groups[(r.owner_id, r.date, r.property_id, r.name, r.net)].append(r.source)
     kept = jobs.dedupe_prefer_source(spark, base).collect()
-    assert Counter((r.owner_id, r.date, r.property_id, r.name, r.net) for r in kept) == Counter(dict.fromkeys(groups, 1))
+    keys = Counter((r.owner_id, r.date, r.property_id, r.name, r.net) for r in kept)
+    assert keys == Counter(dict.fromkeys(groups, 1))
     for r in kept:
         sources = [s.lower() for s in groups[(r.owner_id, r.date, r.property_id, r.name, r.net)]]
         assert r.source.lower() == "folios" or "folios" not in sources
