@@ -5,11 +5,17 @@ labelled with the last (highest-priority) pattern it contains, ignoring case;
 ``%`` in a pattern stands for any run of characters.  Matching runs once per
 distinct name, not per charge line.
 
-Matching every name against every pattern would cost names x patterns.
-Instead each task builds an Aho-Corasick automaton over the dictionary (a
-bounded reference list, checked against ``MAX_RULES``) and finds all plain
-patterns in one pass over each name; the few wildcard patterns are checked as
-ordered segments.  Spark partitions the distinct names across tasks.
+Joining every name to every pattern with ``ilike`` would be a names x
+patterns nested loop.  Instead the dictionary (a bounded reference list,
+checked against ``MAX_RULES``) becomes one regular expression: a lookahead
+over all plain patterns, highest priority first, finds at every position of a
+name the best pattern starting there, inside the JVM.  The candidates meet the
+plain rules in a broadcast equi-join and the best one per name is kept; the
+few wildcard patterns are ordered segments tested with ``rlike``.  Names and
+patterns are lower-cased by Spark on both sides.  Dictionaries with more than
+``REGEX_RULES`` plain patterns use an Aho-Corasick automaton per task instead
+(``canonical_names_by_automaton``), whose cost does not grow with the
+dictionary.
 """
 
 from __future__ import annotations
@@ -26,6 +32,8 @@ from ..functions.text import outlet_account
 # The dictionary is configuration shipped to every task; refuse lists that
 # are not reference-sized.
 MAX_RULES = 100_000
+# Above this many plain patterns the automaton replaces the regular expression.
+REGEX_RULES = 5_000
 
 CANONICAL_SCHEMA = StructType([
     StructField("name", StringType()),
@@ -93,12 +101,63 @@ def _matcher(rules: list[tuple[int, str]]):
     return match
 
 
+def _regex_literal(text: str) -> str:
+    """``text`` as a literal inside a Java regular expression."""
+    return "".join(c if not c.isascii() or c.isalnum() else "\\" + c for c in text)
+
+
+def _lowered_rules(rules: DataFrame) -> DataFrame:
+    """Rules keyed by the pattern lower-cased in Spark (the same function as the names)."""
+    return rules.select("priority", "pattern", F.lower("pattern").alias("key"))
+
+
 def canonical_names(names: DataFrame, rules: DataFrame) -> DataFrame:
     """Label each distinct name with the last dictionary pattern it contains.
 
     ``names`` has a ``name`` column; the result has ``name, canonical, priority``
     with ``canonical = name`` and NULL priority where nothing matches.
     """
+    keyed = _lowered_rules(rules)
+    rows = keyed.limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"service dictionary exceeds {MAX_RULES} rules")
+    plain = list(dict.fromkeys(r.key for r in sorted(rows, key=lambda r: -r.priority) if "%" not in r.key))
+    if len(plain) > REGEX_RULES:
+        return canonical_names_by_automaton(names, rules)
+    wildcard = [r for r in rows if "%" in r.key]
+
+    labelled = names.select("name").filter(F.col("name").isNotNull()).distinct()
+    lowered = F.lower(F.col("name"))
+    candidates = []
+    if plain:
+        # Alternatives in priority order: at each position the first one that
+        # matches is the best pattern starting there.
+        lookahead = "(?=(" + "|".join(_regex_literal(k) for k in plain) + "))"
+        plain_rules = F.broadcast(
+            keyed.filter(~F.col("key").contains("%")).groupBy("key")
+            .agg(F.max_by(F.struct("priority", "pattern"), "priority").alias("rule")))
+        found = F.explode_outer(F.regexp_extract_all(lowered, F.lit(lookahead), 1)).alias("key")
+        labelled = (labelled.select("name", found).join(plain_rules, "key", "left")
+                    .groupBy("name").agg(F.max_by("rule", "rule.priority").alias("plain_best")))
+        candidates.append(F.col("plain_best"))
+    for r in wildcard:
+        segments = [x for x in r.key.split("%") if x]
+        regex = "(?s)" + ".*".join(_regex_literal(x) for x in segments)
+        candidates.append(F.when(lowered.rlike(regex), F.struct(F.lit(r.priority).cast("int").alias("priority"),
+                                                                F.lit(r.pattern).alias("pattern"))))
+    if not candidates:
+        best = F.lit(None).cast("struct<priority:int,pattern:string>")
+    else:
+        best = F.greatest(*candidates) if len(candidates) > 1 else candidates[0]
+    return labelled.select("name", best.alias("_best")).select(
+        "name", F.coalesce(F.col("_best.pattern"), F.col("name")).alias("canonical"),
+        F.col("_best.priority").cast("int").alias("priority"))
+
+
+def canonical_names_by_automaton(names: DataFrame, rules: DataFrame) -> DataFrame:
+    """Same labels as ``canonical_names``, matched in Python with one
+    Aho-Corasick automaton per task; for dictionaries too large for one
+    regular expression."""
     rule_list = _collect_rules(rules)
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,4 +1,4 @@
-"""Plan shape: no cartesian products, no row-at-a-time Python, filters reach the scan."""
+"""Plan shape: no cartesian products, no Python in the headline jobs, filters reach the scan."""
 
 import pytest
 
@@ -18,6 +18,7 @@ def test_no_cartesian_product_or_python_row_udf(spark, data_dir, name):
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
+    assert "MapInPandas" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):

@@ -181,3 +181,14 @@ def test_rule_list_from_text_keeps_order_and_trims(spark, tmp_path):
     from staylake.sources.tables import read_rule_list
     rows = [tuple(r) for r in read_rule_list(spark, str(path)).orderBy("priority").collect()]
     assert rows == [(1, "Breakfast"), (2, "Tea Large"), (4, "Tea")]
+
+
+def test_regex_and_automaton_labels_agree_on_every_charge_name(spark, data_dir):
+    for folder in ("odd", "sf0.01"):
+        base = str(data_dir / folder)
+        names = (spark.read.parquet(f"{base}/folios.parquet")
+                 .select(F.explode("charges.name").alias("name")))
+        rules = classify.service_dictionary(spark.read.parquet(f"{base}/service_names.parquet"))
+        regex = {tuple(r) for r in classify.canonical_names(names, rules).collect()}
+        automaton = {tuple(r) for r in classify.canonical_names_by_automaton(names, rules).collect()}
+        assert regex == automaton and len(regex) > 10
