@@ -9,9 +9,10 @@ Joining every name to every pattern with ``ilike`` would be a names x
 patterns nested loop.  Instead the dictionary (a bounded reference list,
 checked against ``MAX_RULES``) becomes one regular expression: a lookahead
 over all plain patterns, highest priority first, finds at every position of a
-name the best pattern starting there, inside the JVM.  The candidates meet the
-plain rules in a broadcast equi-join and the best one per name is kept; the
-few wildcard patterns are ordered segments tested with ``rlike``.  Names and
+name the best pattern starting there, inside the JVM.  Each candidate is
+looked up in a map literal of rule priorities and the best one per name is
+kept, all within the task that holds the name; the few wildcard patterns are
+ordered segments tested with ``rlike``.  Names and
 patterns are lower-cased by Spark on both sides.  Dictionaries with more than
 ``REGEX_RULES`` plain patterns use an Aho-Corasick automaton per task instead
 (``canonical_names_by_automaton``), whose cost does not grow with the
@@ -106,6 +107,19 @@ def _regex_literal(text: str) -> str:
     return "".join(c if not c.isascii() or c.isalnum() else "\\" + c for c in text)
 
 
+def _sql_literal(value) -> str:
+    if isinstance(value, int):
+        return str(value)
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _map_literal(mapping: dict):
+    """A map literal column from a small dictionary, parsed in one call."""
+    keys = ", ".join(_sql_literal(k) for k in mapping)
+    values = ", ".join(_sql_literal(v) for v in mapping.values())
+    return F.expr(f"map_from_arrays(array({keys}), array({values}))")
+
+
 def _lowered_rules(rules: DataFrame) -> DataFrame:
     """Rules keyed by the pattern lower-cased in Spark (the same function as the names)."""
     return rules.select("priority", "pattern", F.lower("pattern").alias("key"))
@@ -121,6 +135,9 @@ def canonical_names(names: DataFrame, rules: DataFrame) -> DataFrame:
     rows = keyed.limit(MAX_RULES + 1).collect()
     if len(rows) > MAX_RULES:
         raise ValueError(f"service dictionary exceeds {MAX_RULES} rules")
+    if not rows:
+        return (names.select("name").filter(F.col("name").isNotNull()).distinct()
+                .select("name", F.col("name").alias("canonical"), F.lit(None).cast("int").alias("priority")))
     plain = list(dict.fromkeys(r.key for r in sorted(rows, key=lambda r: -r.priority) if "%" not in r.key))
     if len(plain) > REGEX_RULES:
         return canonical_names_by_automaton(names, rules)
@@ -128,30 +145,33 @@ def canonical_names(names: DataFrame, rules: DataFrame) -> DataFrame:
 
     labelled = names.select("name").filter(F.col("name").isNotNull()).distinct()
     lowered = F.lower(F.col("name"))
+    # Map literals written as one SQL expression each (a column per rule would
+    # cost a driver round trip per rule): plain key -> its best priority, and
+    # priority -> pattern text.
+    priority_of = {}
+    for r in sorted(rows, key=lambda r: r.priority):
+        if "%" not in r.key:
+            priority_of[r.key] = r.priority
+    pattern_of = _map_literal({r.priority: r.pattern for r in rows})
     candidates = []
     if plain:
         # Alternatives in priority order: at each position the first one that
         # matches is the best pattern starting there.
         lookahead = "(?=(" + "|".join(_regex_literal(k) for k in plain) + "))"
-        plain_rules = F.broadcast(
-            keyed.filter(~F.col("key").contains("%")).groupBy("key")
-            .agg(F.max_by(F.struct("priority", "pattern"), "priority").alias("rule")))
-        found = F.explode_outer(F.regexp_extract_all(lowered, F.lit(lookahead), 1)).alias("key")
-        labelled = (labelled.select("name", found).join(plain_rules, "key", "left")
-                    .groupBy("name").agg(F.max_by("rule", "rule.priority").alias("plain_best")))
-        candidates.append(F.col("plain_best"))
+        found = F.regexp_extract_all(lowered, F.lit(lookahead), 1)
+        keys = _map_literal(priority_of)
+        candidates.append(F.array_max(F.transform(found, lambda k: F.try_element_at(keys, k))))
     for r in wildcard:
         segments = [x for x in r.key.split("%") if x]
         regex = "(?s)" + ".*".join(_regex_literal(x) for x in segments)
-        candidates.append(F.when(lowered.rlike(regex), F.struct(F.lit(r.priority).cast("int").alias("priority"),
-                                                                F.lit(r.pattern).alias("pattern"))))
+        candidates.append(F.when(lowered.rlike(regex), F.lit(r.priority)))
     if not candidates:
-        best = F.lit(None).cast("struct<priority:int,pattern:string>")
+        best = F.lit(None).cast("int")
     else:
         best = F.greatest(*candidates) if len(candidates) > 1 else candidates[0]
-    return labelled.select("name", best.alias("_best")).select(
-        "name", F.coalesce(F.col("_best.pattern"), F.col("name")).alias("canonical"),
-        F.col("_best.priority").cast("int").alias("priority"))
+    return labelled.select("name", best.cast("int").alias("priority")).select(
+        "name", F.coalesce(F.try_element_at(pattern_of, F.col("priority")), F.col("name")).alias("canonical"),
+        "priority")
 
 
 def canonical_names_by_automaton(names: DataFrame, rules: DataFrame) -> DataFrame:

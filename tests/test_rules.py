@@ -192,3 +192,18 @@ def test_regex_and_automaton_labels_agree_on_every_charge_name(spark, data_dir):
         regex = {tuple(r) for r in classify.canonical_names(names, rules).collect()}
         automaton = {tuple(r) for r in classify.canonical_names_by_automaton(names, rules).collect()}
         assert regex == automaton and len(regex) > 10
+
+
+def test_dictionary_patterns_with_quotes_backslashes_and_no_rules(spark):
+    # Made-up patterns with characters that need escaping in expressions.
+    rules = spark.createDataFrame([(1, "Chef's Menu", "1"), (2, "A\\B (x)", "2"), (3, "50% off%", "3")],
+                                  "priority int, pattern string, account string")
+    names = spark.createDataFrame([("the chef's menu",), ("a\\b (X) extra",), ("50 now off",), ("plain",)],
+                                  "name string")
+    got = {r.name: (r.canonical, r.priority) for r in classify.canonical_names(names, rules).collect()}
+    assert got == {"the chef's menu": ("Chef's Menu", 1), "a\\b (X) extra": ("A\\B (x)", 2),
+                   "50 now off": ("50% off%", 3), "plain": ("plain", None)}
+    none = classify.canonical_names(names, rules.limit(0)).collect()
+    assert {(r.name, r.canonical, r.priority) for r in none} == {(n, n, None) for n in
+                                                                 ("the chef's menu", "a\\b (X) extra",
+                                                                  "50 now off", "plain")}
