@@ -7,6 +7,8 @@ Reservations and folios are change feeds: each micro-batch is reduced to its
 newest version per document id and appended to a version log.  The current
 table is the newest version per id over the log (merge on read), so a batch
 replayed after a failure, or an older version arriving late, changes nothing.
+``compact_versions`` folds the log into a newest-version table from time to
+time, so reads do not grow with the number of batches.
 
 Till revenue is an hourly aggregation over transactions deduplicated by id.
 By default no watermark is set: late transactions still count, at the price of
@@ -63,9 +65,44 @@ def ingest_newest_versions(stream: DataFrame, key: str, timestamp_text: str, log
     _run_available(stream.writeStream.foreachBatch(merge_batch), checkpoint)
 
 
-def current_versions(spark: SparkSession, log_path: str, key: str, timestamp_text: str) -> DataFrame:
-    """Newest version per ``key`` over the whole version log."""
-    return newest_by_instant(spark.read.parquet(log_path), key, timestamp_text).drop("_batch_id")
+def current_versions(spark: SparkSession, log_path: str, key: str, timestamp_text: str,
+                     compacted: Compaction | None = None) -> DataFrame:
+    """Newest version per ``key`` over the version log.
+
+    With a ``compacted`` table only log batches written after it are read
+    next to it, so reads stop growing with the number of batches.
+    """
+    log = spark.read.parquet(log_path)
+    if compacted is not None:
+        log = (spark.read.parquet(compacted.path)
+               .unionByName(log.filter(F.col("_batch_id") > F.lit(compacted.through_batch))))
+    return newest_by_instant(log, key, timestamp_text).drop("_batch_id")
+
+
+class Compaction:
+    """A newest-version table folded from the log up to ``through_batch``."""
+
+    def __init__(self, path: str, through_batch: int):
+        self.path = path
+        self.through_batch = through_batch
+
+
+def compact_versions(spark: SparkSession, log_path: str, key: str, timestamp_text: str, out_path: str,
+                     previous: Compaction | None = None) -> Compaction:
+    """Fold the log (after ``previous``) into a new newest-version table at ``out_path``.
+
+    The log itself is left as it is; readers pass the returned compaction to
+    ``current_versions``.  Only one version per key is written, so the table
+    grows with the documents, not with how often they were polled.
+    """
+    log = spark.read.parquet(log_path)
+    through = log.agg(F.max("_batch_id")).first()[0]
+    rows = log if previous is None else (
+        spark.read.parquet(previous.path)
+        .unionByName(log.filter(F.col("_batch_id") > F.lit(previous.through_batch))))
+    (newest_by_instant(rows, key, timestamp_text)
+     .write.mode("errorifexists").parquet(out_path))
+    return Compaction(out_path, through if through is not None else -1)
 
 
 def incremental_reservations(spark: SparkSession, feed_path: str, log_path: str, checkpoint: str,

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from staylake import jobs
+from staylake.sources.schemas import RESERVATIONS
 from staylake.streaming import ingest
 
 
@@ -92,3 +93,24 @@ def test_pos_hourly_with_bounded_state(spark, data_dir, tmp_path):
                                       str(tmp_path / "ck_narrow"), max_files_per_trigger=1, late_after="1 hour")
     for r in narrow.collect():
         assert r.transactions <= exact[(r.pos_id, r.window_start)][0]
+
+
+def test_compacted_version_log_reads_like_the_whole_log(spark, data_dir, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    parts = _split(data_dir / "odd" / "reservations.parquet", tmp_path, 4)
+    log, checkpoint = str(tmp_path / "log"), str(tmp_path / "checkpoint")
+    stream_source = str(landing)
+    compaction = None
+    for i, part in enumerate(parts):
+        shutil.copy(part, landing / part.name)
+        stream = ingest.read_feed_stream(spark, stream_source, RESERVATIONS, 1)
+        ingest.ingest_newest_versions(stream, "id", "modified", log, checkpoint)
+        if i in (1, 2):
+            compaction = ingest.compact_versions(spark, log, "id", "modified", str(tmp_path / f"compact{i}"),
+                                                 previous=compaction)
+    whole = ingest.current_versions(spark, log, "id", "modified")
+    folded = ingest.current_versions(spark, log, "id", "modified", compacted=compaction)
+    cols = ["id", "modified", "status", "departure"]
+    assert sorted(map(tuple, folded.select(*cols).collect())) == sorted(map(tuple, whole.select(*cols).collect()))
+    assert spark.read.parquet(compaction.path).count() <= spark.read.parquet(log).count()
