@@ -281,6 +281,13 @@ def rooms_available(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("property_id", "date", "capacity", "out_of_service", "available")
 
 
+def monthly_occupancy_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rooms sold over sellable room nights per property and month."""
+    t = Tables(spark, base_dir)
+    occ = occupancy.daily_occupancy(_latest(t), t.unit_groups)
+    return occupancy.monthly_occupancy_rate(occ, t.hotels, occupancy.maintenance_daily(t.maintenance_counts))
+
+
 def house_status(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     latest = _shared_latest(t)

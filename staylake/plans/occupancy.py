@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codes import is_live, rate_type
+from ..functions.dates import days_in_month, month_start
 from ..operators.children import BANDS, with_child_flags
 from ..operators.lookups import min_per_key
 from ..operators.reservations import unit_group_codes
@@ -117,3 +118,29 @@ def house_status(latest: DataFrame, unit_groups: DataFrame, hotels: DataFrame,
                     "available", "arrivals", "departures", "persons",
                     *[f"{b}_in_house" for b in BANDS], "cots_in_house", "out_of_service",
                     "house_use_rooms", "house_use_persons", "complimentary_rooms", "no_show_rooms"))
+
+
+def monthly_occupancy_rate(occupancy: DataFrame, hotels: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """Occupancy rate per property and month: rooms sold over rooms that could be sold.
+
+    Sellable room nights are the capacity on every day of the month minus the
+    rooms out of service that month; occupied room nights and out-of-service
+    rooms are summed per property and month on each side before the two
+    monthly totals are joined, so no daily row crosses the join.  A month
+    with no sellable room has a NULL rate.
+    """
+    sold = (occupancy.groupBy("property_id", month_start(F.col("date")).alias("month"))
+            .agg(F.sum("rooms_occupied").cast("long").alias("rooms_occupied")))
+    out = (maintenance.groupBy("property_id", month_start(F.col("date")).alias("month"))
+           .agg(F.sum("out_of_service").cast("long").alias("out_of_service")))
+    months = sold.join(out, ["property_id", "month"], "full")
+    capacity = _capacity(hotels).select("property_id", "capacity")
+    joined = months.join(capacity, "property_id", "left").select(
+        "property_id", "month", "capacity",
+        F.coalesce("rooms_occupied", F.lit(0)).cast("long").alias("rooms_occupied"),
+        F.coalesce("out_of_service", F.lit(0)).cast("long").alias("out_of_service"))
+    sellable = F.col("capacity").cast("long") * days_in_month(F.col("month")) - F.col("out_of_service")
+    return joined.select("property_id", "month", "capacity", "rooms_occupied", "out_of_service",
+                         sellable.cast("long").alias("sellable_nights"),
+                         F.try_divide(F.col("rooms_occupied").cast("double"),
+                                      F.when(sellable > 0, sellable)).alias("occupancy_rate"))

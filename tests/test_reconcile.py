@@ -277,3 +277,30 @@ def test_block_daily_by_brute_force(spark, data_dir, folder):
     got = {(r.block_id, r.date, r.rooms): {"room": r.room, "fb": r.fb, "other": r.other}
            for r in jobs.block_daily(spark, base).collect()}
     assert got == dict(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_monthly_occupancy_rate_by_brute_force(spark, data_dir, folder):
+    import calendar
+
+    base = str(data_dir / folder)
+    sold, out = Counter(), Counter()
+    for r in jobs.daily_occupancy(spark, base).collect():
+        sold[(r.property_id, r.date.replace(day=1))] += r.rooms_occupied
+    for r in jobs.maintenance_daily(spark, base).collect():
+        out[(r.property_id, r.date.replace(day=1))] += r.out_of_service
+    capacity = {}
+    for h in Tables(spark, base).hotels.collect():
+        if h.property_id not in capacity or h.hotel_id < capacity[h.property_id][0]:
+            capacity[h.property_id] = (h.hotel_id, h.capacity)
+    got = {(r.property_id, r.month): r for r in jobs.monthly_occupancy_rate(spark, base).collect()}
+    assert set(got) == set(sold) | set(out)
+    for (prop, month), r in got.items():
+        cap = capacity.get(prop, (None, None))[1]
+        sellable = None if cap is None else cap * calendar.monthrange(month.year, month.month)[1] - out[(prop, month)]
+        assert (r.rooms_occupied, r.out_of_service, r.sellable_nights) == (sold[(prop, month)], out[(prop, month)],
+                                                                           sellable)
+        if sellable is not None and sellable > 0:
+            assert abs(r.occupancy_rate - sold[(prop, month)] / sellable) < 1e-12
+        else:
+            assert r.occupancy_rate is None
