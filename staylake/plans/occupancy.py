@@ -69,11 +69,14 @@ def maintenance_daily(counts: DataFrame) -> DataFrame:
     For each property, date and kind the latest run (``fetched_at``) wins; a
     kind without a run that day is 0.
     """
-    latest_runs = (counts.groupBy("property_id", "date", "kind")
-                   .agg(F.max_by("count", "fetched_at").alias("count")))
-    return latest_runs.groupBy("property_id", "date").agg(
-        *[F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("count"))), F.lit(0))
-          .cast("int").alias(col) for kind, col in MAINTENANCE_KINDS.items()])
+    # One aggregation: per kind, the count of the latest run of that kind
+    # (rows of other kinds have no ordering value and are skipped).
+    def latest(kind):
+        of_kind = F.col("kind") == kind
+        return F.max_by(F.when(of_kind, F.col("count")), F.when(of_kind, F.col("fetched_at")))
+
+    return counts.groupBy("property_id", "date").agg(
+        *[F.coalesce(latest(kind), F.lit(0)).cast("int").alias(col) for kind, col in MAINTENANCE_KINDS.items()])
 
 
 def _capacity(hotels: DataFrame) -> DataFrame:
