@@ -106,20 +106,24 @@ def compact_versions(spark: SparkSession, log_path: str, key: str, timestamp_tex
 
 
 def incremental_reservations(spark: SparkSession, feed_path: str, log_path: str, checkpoint: str,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest the reservation feed and return the newest version per id (flat)."""
+                             max_files_per_trigger: int | None = None,
+                             compacted: Compaction | None = None) -> DataFrame:
+    """Ingest the reservation feed and return the newest version per id (flat).
+
+    ``compacted`` (from ``compact_versions``) limits the log read to later batches."""
     stream = read_feed_stream(spark, feed_path, RESERVATIONS, max_files_per_trigger)
     ingest_newest_versions(stream, "id", "modified", log_path, checkpoint)
-    latest = with_flat_attributes(current_versions(spark, log_path, "id", "modified"))
+    latest = with_flat_attributes(current_versions(spark, log_path, "id", "modified", compacted))
     return latest.select("id", "status", "arrival", "departure", "modified")
 
 
 def incremental_folios(spark: SparkSession, feed_path: str, log_path: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       compacted: Compaction | None = None) -> DataFrame:
     """Ingest the folio feed; return the effective charges of each folio's newest poll."""
     stream = read_feed_stream(spark, feed_path, FOLIOS, max_files_per_trigger)
     ingest_newest_versions(stream, "id", "updated", log_path, checkpoint)
-    charges = effective_charges(current_versions(spark, log_path, "id", "updated"))
+    charges = effective_charges(current_versions(spark, log_path, "id", "updated", compacted))
     return charges.select("folio_id", "charge_id", "service_date", "gross")
 
 

@@ -114,3 +114,7 @@ def test_compacted_version_log_reads_like_the_whole_log(spark, data_dir, tmp_pat
     cols = ["id", "modified", "status", "departure"]
     assert sorted(map(tuple, folded.select(*cols).collect())) == sorted(map(tuple, whole.select(*cols).collect()))
     assert spark.read.parquet(compaction.path).count() <= spark.read.parquet(log).count()
+    # The job entry point reads through the same compaction.
+    via_job = ingest.incremental_reservations(spark, stream_source, log, checkpoint, 1, compacted=compaction)
+    assert sorted(map(tuple, via_job.select("id", "status").collect())) == \
+        sorted(map(tuple, whole.select("id", "status").collect()))
