@@ -6,47 +6,49 @@ import numpy as np
 import pyarrow as pa
 import regex
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrow import batch_function
 
 LETTER = regex.compile(r"\p{L}")
+NO_LETTERS = regex.compile(r"[\W\d_]+")
 UNKNOWN = "und"
 
 
-def sample_languages(labelled: DataFrame, documents_each: int = 300, bytes_each: int = 64_000) -> dict[str, bytes]:
-    """Sample text of every language in ``labelled`` (``text``, ``lang``).
+def plain(text: str) -> str:
+    """Lower-case words of a text with single blanks between and around them."""
+    return NO_LETTERS.sub(" ", f" {text.lower()} ")
 
-    Takes the ``documents_each`` texts with the smallest hashes per language
-    and, from those, passages spread over the whole texts until ``bytes_each``
-    bytes are full, so that no long document fills a sample alone.  The two
-    bounds limit what reaches Spark's driver: the number of languages times
-    ``bytes_each``.  Rows without language, text or letter are not used.
+
+def sample_languages(labelled: DataFrame, passages: int = 240, length: int = 400) -> dict[str, bytes]:
+    """Sample text of every language in ``labelled`` (``doc_id``, ``text``, ``lang``), commonest first.
+
+    About ``passages`` documents of each language are chosen by hash, each in
+    proportion to its language, and give one passage of ``length`` characters
+    from a place that the hash picks too.  Spark's driver receives at most twice
+    that many passages per language.  Rows without language or text are not used.
     """
-    rows = (labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-            .where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").withColumn("order", F.xxhash64("text")))
-    # Only hashes are ranked; texts follow for the few that are chosen.
-    ranked = rows.select("lang", "order").distinct().withColumn(
-        "rank", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
-    chosen = rows.join(F.broadcast(ranked.where(F.col("rank") <= documents_each).select("lang", "order")),
-                       ["lang", "order"], "left_semi").dropDuplicates(["lang", "order"])
-    passage = 400
-    pieces = chosen.select("lang", F.posexplode(F.expr(
-        f"transform(sequence(0, (char_length(text) - 1) div {passage}), i -> substr(text, i * {passage} + 1, {passage}))"
-    )).alias("at", "piece")).withColumn("order", F.xxhash64("piece", "at"))
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy("order", "piece"))
-    few = pieces.withColumn("nth", nth).where(F.col("nth") <= bytes_each // passage)
-    samples = few.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("nth", "piece"))).alias("pieces"))
-    return {r.lang: "\n".join(p.piece for p in r.pieces).encode()[:bytes_each]
-            for r in samples.orderBy("lang").collect()}
+    rows = labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"),
+                           F.xxhash64("doc_id", "text").alias("order")).where("lang IS NOT NULL AND text IS NOT NULL")
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
+    languages = [r.lang for r in sizes.orderBy(F.desc("n"), "lang").collect()]
+    if not languages:
+        return {}
+    place = F.shiftrightunsigned("order", 1)
+    start = place % F.greatest(F.length("text") - length + 1, F.lit(1)) + 1
+    chosen = (rows.join(sizes.withColumnRenamed("lang", "of"), F.col("lang") == F.col("of"))
+              .where(place / float(1 << 63) * F.col("n") < passages)
+              .select("lang", "order", F.substr("text", start.cast("int"), F.lit(length)).alias("passage"))
+              .orderBy("order", "lang", "passage").limit(2 * passages * len(languages)).collect())
+    return {lang: " ".join(plain(r.passage) for r in chosen if r.lang == lang).encode() for lang in languages}
 
 
 class Compressors:
     """One compressor per language, primed with that language's sample."""
 
     def __init__(self, samples: dict[str, bytes], level: int, block: int):
-        self.languages = sorted(samples)
+        self.languages = [lang for lang in samples if samples[lang].strip()]
         self.block = block
         self.by_language = []
         for lang in self.languages:
@@ -55,21 +57,21 @@ class Compressors:
             self.by_language.append(zstandard.ZstdCompressor(dict_data=primer, write_content_size=False))
 
     def sizes(self, text: str) -> np.ndarray:
-        """Compressed bytes of the whole text per language.
+        """Compressed bytes of all words of a text per language.
 
         A long text is compressed in blocks, each starting from the sample
         again; otherwise it would soon serve as its own sample.
         """
-        data = text.encode()
+        data = plain(text).encode()
         blocks = [data[i:i + self.block] for i in range(0, len(data), self.block)]
         return np.array([sum(len(c.compress(b)) for b in blocks) for c in self.by_language], float)
 
 
-def language_of(text, samples: dict[str, bytes], margin: float = 0.01, level: int = 1, block: int = 4096):
+def language_of(text, samples: dict[str, bytes], margin: float = 0.005, level: int = 6, block: int = 2000):
     """Column ``struct<lang, score, accepted>`` for a text column.
 
-    ``lang`` is the language whose sample gives the smallest size (the first by
-    name among equals).  ``score`` is the share of that language when every
+    ``lang`` is the language whose sample gives the smallest size (the
+    first in ``samples`` among equals).  ``score`` is the share of that language when every
     language weighs by how closely it compresses.  ``accepted`` is false where
     the second best is within ``margin`` of the best (as a share of its size).
     A text that is NULL or has no letter, or any text when there are no
@@ -101,7 +103,7 @@ def language_of(text, samples: dict[str, bytes], margin: float = 0.01, level: in
     return batch_function(start, "lang string, score double, accepted boolean")(column.cast("string"))
 
 
-def detect_languages(documents: DataFrame, samples: dict[str, bytes], margin: float = 0.01) -> DataFrame:
+def detect_languages(documents: DataFrame, samples: dict[str, bytes], margin: float = 0.005) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``accepted`` of every row of ``documents``.
 
     Repeated rows give repeated results, an empty table an empty one; other
@@ -111,6 +113,6 @@ def detect_languages(documents: DataFrame, samples: dict[str, bytes], margin: fl
             .select("doc_id", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted"))
 
 
-def keep_known_languages(documents: DataFrame, samples: dict[str, bytes], margin: float = 0.01) -> DataFrame:
+def keep_known_languages(documents: DataFrame, samples: dict[str, bytes], margin: float = 0.005) -> DataFrame:
     """Rows of ``documents`` whose language is clear, with their columns unchanged."""
     return documents.where(language_of("text", samples, margin)["accepted"])
