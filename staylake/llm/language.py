@@ -31,17 +31,16 @@ def sample_languages(labelled: DataFrame, passages: int = 240, length: int = 400
     """
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"),
                            F.xxhash64("doc_id", "text").alias("order")).where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
-    languages = [r.lang for r in sizes.orderBy(F.desc("n"), "lang").collect()]
-    if not languages:
+    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}
+    if not sizes:
         return {}
+    size = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])[F.col("lang")]
     place = F.shiftrightunsigned("order", 1)
     start = place % F.greatest(F.length("text") - length + 1, F.lit(1)) + 1
-    chosen = (rows.join(sizes.withColumnRenamed("lang", "of"), F.col("lang") == F.col("of"))
-              .where(place / float(1 << 63) * F.col("n") < passages)
+    chosen = (rows.where(place / float(1 << 63) * size < passages)
               .select("lang", "order", F.substr("text", start.cast("int"), F.lit(length)).alias("passage"))
-              .orderBy("order", "lang", "passage").limit(2 * passages * len(languages)).collect())
-    return {lang: " ".join(plain(r.passage) for r in chosen if r.lang == lang).encode() for lang in languages}
+              .orderBy("order", "lang", "passage").limit(2 * passages * len(sizes)).collect())
+    return {lang: " ".join(plain(r.passage) for r in chosen if r.lang == lang).encode() for lang in sizes}
 
 
 class Compressors:

@@ -8,20 +8,38 @@ import numpy as np
 from tokenizers import Tokenizer
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+SIGNS = ".,;:!?#*$%&|<>"
+PLAIN = set("abcdefghijklmnopqrstuvwxyz0123456789ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ \t\n\r.,")
 
 
-def vocabulary_path(folder: str | None = None, name: str = WORD_VOCABULARY) -> str:
-    """Path of a vocabulary file; the folder defaults to ``TOKENIZER_DIR``."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+def split_words(text: bytes) -> list[bytes]:
+    """Pieces of a text that a word vocabulary encodes on their own.
+
+    Texts in Latin-1 letters are lower-cased, and single full stops and commas
+    are cut from the word before them, so that fewer distinct pieces remain;
+    neither changes any id.  Other scripts have letters and marks that depend on
+    their neighbours, and neighbouring signs form one unit, so these stay as
+    they are.
+    """
+    plain = text.decode()
+    try:
+        plain.encode("latin-1")
+    except UnicodeEncodeError:
+        return text.split()
+    plain = plain.lower()
+    if PLAIN.issuperset(plain) and not any(pair in plain for pair in ("..", ".,", ",.", ",,")):
+        plain = plain.replace(".", " . ").replace(",", " , ")
+    return plain.encode().split()
 
 
 class WordEncoder:
     """Encodes texts word by word, remembering frequent words.
 
-    The vocabulary drops white space and never joins what it separates, so the
-    ids of a text are the ids of its words in a row.  Texts that hold one of
-    the vocabulary's added tokens go to the library whole.  The memory is
-    emptied when it holds ``remember`` words.
+    For vocabularies that lower-case texts, drop white space and mark word ends
+    with ``</w>``: they never join what white space separates, so the ids of a
+    text are the ids of its words in a row.  Texts that hold one of the
+    vocabulary's added tokens go to the library whole.  The memory is emptied
+    when it holds ``remember`` words.
     """
 
     def __init__(self, vocabulary: bytes, remember: int = 500_000):
@@ -29,28 +47,54 @@ class WordEncoder:
         self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.remember = remember
         self.known: dict[bytes, bytes] = {}
+        tokens = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.ends_word[[i for t, i in tokens.items() if t.endswith("</w>")]] = True
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode ``words`` and remember them.
 
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        Most words are letters, or letters and then signs, which the vocabulary
+        takes as one or two units.  Those are encoded in one text and told apart
+        by the units that end; a call for each word would take twice as long.
+        """
+        simple, units, others = [], [], []
+        for word in words:
+            text = word.decode()
+            letters = text.rstrip(SIGNS)
+            if letters.isalpha() and "\u0130" not in letters:  # lower-casing that letter adds a mark
+                simple.append((word, text))
+                units.append(1 + (letters != text))
+            else:
+                others.append((word, text))
+        if simple:
+            ids = self._encode([" ".join(text for _, text in simple)])[0]
+            ends = np.flatnonzero(self.ends_word[ids])[np.cumsum(units) - 1] + 1
+            data, start = ids.tobytes(), 0
+            for (word, _), end in zip(simple, (ends * 4).tolist()):
+                self.known[word] = data[start:end]
+                start = end
+        if others:
+            self.known.update(zip((w for w, _ in others), (i.tobytes() for i in self._encode([t for _, t in others]))))
 
     def encode(self, text: bytes | None) -> bytes:
         """Ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
         if any(t in text for t in self.added):
-            return self._encode([text])[0]
-        words, known = text.split(), self.known
-        unseen = [w for w in set(words) if w not in known]
+            return self._encode([text.decode()])[0].tobytes()
+        words, known = split_words(text), self.known
+        distinct = set(words)
+        unseen = distinct.difference(known)
         if unseen:
             if len(known) + len(unseen) > self.remember:
                 known.clear()
-                unseen = list(set(words))
-            known.update(zip(unseen, self._encode(unseen)))
-        ids = b"".join([known[w] for w in words])
-        if len(known) > self.remember:
-            known.clear()
-        return ids
+                unseen = distinct
+            self._learn(list(unseen))
+        return b"".join(map(known.__getitem__, words))
 
 
 def read_vocabulary(path: str) -> bytes:
