@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 SIGNS = ".,;:!?#*$%&|<>"
-PLAIN = set("abcdefghijklmnopqrstuvwxyz0123456789ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ \t\n\r.,")
+LETTERS = set("abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ")
+PLAIN = LETTERS | set("0123456789 \t\n\r.,")
 
 
 def split_words(text: bytes) -> list[bytes]:
@@ -52,6 +53,10 @@ class WordEncoder:
         self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.remember = remember
         self.known: dict[bytes, bytes] = {}
+        # The same units for words that are lower-case letters already.
+        self.for_letters = Tokenizer(self.tokenizer.model)
+        self.for_letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         tokens = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
         self.ends_word[[i for t, i in tokens.items() if t.endswith("</w>")]] = True
@@ -59,31 +64,39 @@ class WordEncoder:
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn_together(self, tokenizer: Tokenizer, words: list[tuple[bytes, str, int]]) -> None:
+        """Encode (key, word, units) rows as one text and tell them apart by the units that end."""
+        if not words:
+            return
+        text = " ".join([w[1] for w in words])
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids])[np.cumsum([w[2] for w in words]) - 1] + 1
+        data, start = ids.tobytes(), 0
+        for (key, _, _), end in zip(words, (ends * 4).tolist()):
+            self.known[key] = data[start:end]
+            start = end
+
+    def _learn(self, words: set[bytes]) -> None:
         """Encode ``words`` and remember them.
 
         Most words are letters, or letters and then signs, which the vocabulary
-        takes as one or two units.  Those are encoded in one text and told apart
-        by the units that end; a call for each word would take twice as long.
+        takes as one or two units; a call for each word would take far longer.
         """
-        simple, units, others = [], [], []
-        for word in words:
-            text = word.decode()
-            letters = text.rstrip(SIGNS)
-            if letters.isalpha() and "\u0130" not in letters:  # lower-casing that letter adds a mark
-                simple.append((word, text))
-                units.append(1 + (letters != text))
+        letters, signed, others = [], [], []
+        for key in words:
+            word = key.decode()
+            if LETTERS.issuperset(word):
+                letters.append((key, word, 1))
+                continue
+            stem = word.rstrip(SIGNS)
+            if stem.isalpha() and "\u0130" not in stem:  # lower-casing that letter adds a mark
+                signed.append((key, word, 1 + (stem != word)))
             else:
-                others.append((word, text))
-        if simple:
-            ids = self._encode([" ".join(text for _, text in simple)])[0]
-            ends = np.flatnonzero(self.ends_word[ids])[np.cumsum(units) - 1] + 1
-            data, start = ids.tobytes(), 0
-            for (word, _), end in zip(simple, (ends * 4).tolist()):
-                self.known[word] = data[start:end]
-                start = end
+                others.append((key, word))
+        self._learn_together(self.for_letters, letters)
+        self._learn_together(self.tokenizer, signed)
         if others:
-            self.known.update(zip((w for w, _ in others), (i.tobytes() for i in self._encode([t for _, t in others]))))
+            self.known.update(zip((k for k, _ in others), (i.tobytes() for i in self._encode([w for _, w in others]))))
 
     def encode(self, text: bytes | None) -> bytes:
         """Ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
@@ -98,7 +111,7 @@ class WordEncoder:
             if len(known) + len(unseen) > self.remember:
                 known.clear()
                 unseen = distinct
-            self._learn(list(unseen))
+            self._learn(unseen)
         return b"".join(map(known.__getitem__, words))
 
 
