@@ -37,6 +37,11 @@ def as_date(value) -> Column:
     return F.lit(value)
 
 
+def utc_midnight(day: Column) -> Column:
+    """Instant at which ``day`` starts in UTC, whatever the session's time zone."""
+    return F.to_timestamp(F.concat(day.cast("string"), F.lit("T00:00:00Z")))
+
+
 def to_pydate(value) -> dt.date:
     return dt.date.fromisoformat(value) if isinstance(value, str) else value
 

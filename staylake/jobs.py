@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import codes, text
-from .functions.dates import as_date, local_date
+from .functions.dates import as_date, local_date, utc_midnight
 from .operators import blocks as blk
 from .operators import classify, folios, ledger
 from .operators import reservations as res
@@ -89,11 +89,16 @@ def block_nights(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(blk.block_nights(Tables(spark, base_dir).group_blocks), "block_nights")
 
 
-def maintenance_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Maintenance counts per property and date, upserted into the stored table."""
-    counts = occupancy.maintenance_daily(Tables(spark, base_dir).maintenance_counts)
-    stored = counts.limit(0)
-    return write_table(upsert_by_key(stored, counts, ["property_id", "date"]), "maintenance_daily")
+def maintenance_daily(spark: SparkSession, base_dir: str, split_date="2025-01-01") -> DataFrame:
+    """Maintenance counts per property and date, loaded in two batches: runs fetched
+    before ``split_date``, then later runs on top of them."""
+    runs = Tables(spark, base_dir).maintenance_counts
+    keys, newest = ["property_id", "date", "kind"], [F.col("fetched_at").desc()]
+    # Counts are kept by kind, so a later load replaces only the kinds it holds.
+    later = F.col("fetched_at") >= F.lit(split_date).cast("timestamp")
+    stored = write_table(newest_per_key(runs.filter(~later), keys, newest), "maintenance_counts")
+    merged = upsert_by_key(stored, runs.filter(later), keys, newest)
+    return write_table(occupancy.maintenance_daily(merged), "maintenance_daily")
 
 
 def service_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -478,11 +483,11 @@ def _history_daily(t: Tables, as_of) -> DataFrame:
                                t.revenue_accounts, t.hotels, t.fx_rates)
 
 
-def _future_daily(t: Tables, as_of, import_dates=None) -> DataFrame:
+def _future_daily(t: Tables, as_of, import_dates=None, latest_rate=True) -> DataFrame:
     latest = _shared_latest(t)
     groups = groups_of(latest, t.hotels, t.child_bands)
     return daily.future_daily(_future_table(t, latest, as_of, import_dates), groups,
-                              _ledger(t, latest, as_of), t.revenue_accounts, t.hotels, t.fx_rates)
+                              _ledger(t, latest, as_of), t.revenue_accounts, t.hotels, t.fx_rates, latest_rate)
 
 
 def history_daily(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
@@ -539,8 +544,10 @@ def _pace_days(t: Tables, as_of) -> DataFrame:
             .withColumnRenamed("room_night", "room_nights"))
     pivot = revenue.future_revenue_pivot(_ledger(t, latest, as_of), t.revenue_accounts)
     rev = pivot.select(F.col("owner_id").alias("source_id"), "date", "room", "fb", "other")
-    facts = days.join(rev, ["source_id", "date"], "left")
-    facts = revenue.convert_currency(facts, t.hotels, t.fx_rates, ["room", "fb", "other"])
+    buckets = ["room", "fb", "other"]
+    facts = days.join(rev, ["source_id", "date"], "left").fillna(0, buckets)
+    facts = revenue.convert_currency(facts, t.hotels, t.fx_rates, buckets)
+    facts = revenue.convert_at_latest_rate(facts, t.hotels, t.fx_rates, buckets, per_currency=True)
     return facts.withColumnRenamed("fb_eur", "fnb_eur")
 
 
@@ -554,7 +561,7 @@ def pace_report(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
 
 def ready_snapshots(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     imports = [d + dt.timedelta(days=1) for d in reports.pace_dates(as_of)]
-    return pace.ready_snapshots(_future_daily(Tables(spark, base_dir), as_of, imports))
+    return pace.ready_snapshots(_future_daily(Tables(spark, base_dir), as_of, imports, latest_rate=False))
 
 
 # ---------------------------------------------------------------- merges and publishing
@@ -570,7 +577,7 @@ def replace_folio_ledger(spark: SparkSession, base_dir: str, as_of=AS_OF, lookba
     oldest = newest_per_key(feed, ["id"], [stamp.asc_nulls_last(), F.col("updated").asc()])
     target = write_table(folios.effective_charges(oldest), "folio_ledger")
     newest = folios.newest_polls(feed)
-    changed = newest.filter(stamp >= F.to_timestamp(F.date_sub(as_date(as_of), lookback_days)))
+    changed = newest.filter(stamp >= utc_midnight(F.date_sub(as_date(as_of), lookback_days)))
     batch = folios.effective_charges(changed)
     parents = changed.select(F.col("id").alias("folio_id"))
     state = replace_groups(target, batch, parents, ["folio_id"])
@@ -597,16 +604,27 @@ def snapshot_upsert(spark: SparkSession, base_dir: str, split_date="2025-01-01")
     return table.read(spark).select("id", "import_date", "status", "departure")
 
 
+def _a_week_before(as_of) -> str:
+    return (dt.date.fromisoformat(as_of) - dt.timedelta(days=7)).isoformat()
+
+
+def _recently_modified(staged: DataFrame, latest: DataFrame, as_of, days: int = 3) -> DataFrame:
+    """Staged rows of reservations whose newest version is at most ``days`` days old."""
+    recent = latest.filter(F.col("modified") >= utc_midnight(F.date_sub(as_date(as_of), days)))
+    return staged.join(recent.select(F.col("id").alias("source_id")), "source_id", "left_semi")
+
+
 def publish_history_reservations(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     """Publish an earlier run (a week before) and then today's run on top of it."""
     t = Tables(spark, base_dir)
     latest = _shared_latest(t)
-    before = (dt.date.fromisoformat(as_of) - dt.timedelta(days=7)).isoformat()
+    before = _a_week_before(as_of)
     earlier = _history_table(t, latest, before)
     empty = earlier.select(*publish.HISTORY_RESERVATION_COLUMNS).limit(0)
     first = write_table(publish.publish_history_reservations(empty, earlier, before),
                         "published_history_reservations")
-    return publish.publish_history_reservations(first, _history_table(t, latest, as_of), as_of)
+    recent = _recently_modified(_history_table(t, latest, as_of), latest, as_of)
+    return publish.publish_history_reservations(first, recent, as_of)
 
 
 def publish_future_reservations(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
@@ -617,8 +635,12 @@ def publish_future_reservations(spark: SparkSession, base_dir: str, as_of=AS_OF)
 
 
 def publish_history_daily(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
-    staged = history_daily(spark, base_dir, as_of)
-    return publish.publish_history_daily(staged.limit(0), staged, as_of)
+    """Publish a run of a week before, then today's rows of recently changed reservations."""
+    before = _a_week_before(as_of)
+    earlier = history_daily(spark, base_dir, before)
+    first = write_table(publish.publish_history_daily(earlier.limit(0), earlier, before), "published_history_daily")
+    staged = _recently_modified(history_daily(spark, base_dir, as_of), _latest(Tables(spark, base_dir)), as_of)
+    return publish.publish_history_daily(first, staged, as_of)
 
 
 def publish_future_daily(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
@@ -627,8 +649,13 @@ def publish_future_daily(spark: SparkSession, base_dir: str, as_of=AS_OF) -> Dat
 
 
 def publish_daily_detail(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
-    staged = daily_detail(spark, base_dir, as_of)
-    return publish.publish_daily_detail(staged.limit(0), staged, as_of)
+    """Publish a run of a week before, then today's rows of recently changed reservations."""
+    before = _a_week_before(as_of)
+    earlier = daily_detail(spark, base_dir, before)
+    mapped = earlier.filter("reservation_no IS NOT NULL")
+    first = write_table(publish.publish_daily_detail(earlier.limit(0), mapped, before), "published_daily_detail")
+    staged = _recently_modified(daily_detail(spark, base_dir, as_of), _latest(Tables(spark, base_dir)), as_of)
+    return publish.publish_daily_detail(first, staged, as_of)
 
 
 def publish_house_status(spark: SparkSession, base_dir: str) -> DataFrame:

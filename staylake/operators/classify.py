@@ -5,43 +5,19 @@ labelled with the last (highest-priority) pattern it contains, ignoring case;
 ``%`` in a pattern stands for any run of characters.  Matching runs once per
 distinct name, not per charge line.
 
-Joining every name to every pattern with ``ilike`` would be a names x
-patterns nested loop.  Instead the dictionary (a bounded reference list,
-checked against ``MAX_RULES``) becomes one regular expression: a lookahead
-over all plain patterns, highest priority first, finds at every position of a
-name the best pattern starting there, inside the JVM.  Each candidate is
-looked up in a map literal of rule priorities and the best one per name is
-kept, all within the task that holds the name; the few wildcard patterns are
-ordered segments tested with ``rlike``.  Names and
-patterns are lower-cased by Spark on both sides.  Dictionaries with more than
-``REGEX_RULES`` plain patterns use an Aho-Corasick automaton per task instead
-(``canonical_names_by_automaton``), whose cost does not grow with the
-dictionary.
+Comparing every name with every pattern would be a nested loop.  Instead a
+pattern is looked up by the first two characters that must occur in a name, and
+only names that hold them are compared with it.  Dictionaries of any size take
+the same path.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from ..functions.text import outlet_account
 
-# The dictionary is configuration shipped to every task; refuse lists that
-# are not reference-sized.
-MAX_RULES = 100_000
-# Above this many plain patterns the automaton replaces the regular expression.
-REGEX_RULES = 5_000
-
-CANONICAL_SCHEMA = StructType([
-    StructField("name", StringType()),
-    StructField("canonical", StringType()),
-    StructField("priority", IntegerType()),
-])
-
 
 def service_dictionary(service_names: DataFrame) -> DataFrame:
     """Clean rules: patterns trimmed of blanks, tabs and carriage returns; empty ones dropped."""
@@ -50,149 +26,27 @@ def service_dictionary(service_names: DataFrame) -> DataFrame:
             .filter(F.length("pattern") > 0))
 
 
-def _collect_rules(rules: DataFrame) -> list[tuple[int, str]]:
-    rows = rules.select("priority", "pattern").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"service dictionary exceeds {MAX_RULES} rules")
-    return [(int(r.priority), r.pattern) for r in rows]
-
-
-def _matcher(rules: list[tuple[int, str]]):
-    """Build a function name -> (pattern, priority) of the highest-priority match."""
-    import ahocorasick
-
-    automaton = ahocorasick.Automaton()
-    plain_best: dict[str, tuple[int, str]] = {}
-    wildcard: list[tuple[int, str, list[str]]] = []
-    for priority, pattern in rules:
-        lowered = pattern.lower()
-        if "%" in lowered:
-            segments = [s for s in lowered.split("%") if s]
-            wildcard.append((priority, pattern, segments))
-            continue
-        best = plain_best.get(lowered)
-        if best is None or priority > best[0]:
-            plain_best[lowered] = (priority, pattern)
-    for key, value in plain_best.items():
-        automaton.add_word(key, value)
-    if plain_best:
-        automaton.make_automaton()
-
-    def segments_in_order(text: str, segments: list[str]) -> bool:
-        pos = 0
-        for seg in segments:
-            found = text.find(seg, pos)
-            if found < 0:
-                return False
-            pos = found + len(seg)
-        return True
-
-    def match(name: str):
-        text = name.lower()
-        best = None
-        if plain_best:
-            for _, value in automaton.iter(text):
-                if best is None or value[0] > best[0]:
-                    best = value
-        for priority, pattern, segments in wildcard:
-            if (best is None or priority > best[0]) and segments_in_order(text, segments):
-                best = (priority, pattern)
-        return best
-
-    return match
-
-
-def _regex_literal(text: str) -> str:
-    """``text`` as a literal inside a Java regular expression."""
-    return "".join(c if not c.isascii() or c.isalnum() else "\\" + c for c in text)
-
-
-def _sql_literal(value) -> str:
-    if isinstance(value, int):
-        return str(value)
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _map_literal(mapping: dict):
-    """A map literal column from a small dictionary, parsed in one call."""
-    keys = ", ".join(_sql_literal(k) for k in mapping)
-    values = ", ".join(_sql_literal(v) for v in mapping.values())
-    return F.expr(f"map_from_arrays(array({keys}), array({values}))")
-
-
-def _lowered_rules(rules: DataFrame) -> DataFrame:
-    """Rules keyed by the pattern lower-cased in Spark (the same function as the names)."""
-    return rules.select("priority", "pattern", F.lower("pattern").alias("key"))
-
-
 def canonical_names(names: DataFrame, rules: DataFrame) -> DataFrame:
     """Label each distinct name with the last dictionary pattern it contains.
 
     ``names`` has a ``name`` column; the result has ``name, canonical, priority``
     with ``canonical = name`` and NULL priority where nothing matches.
     """
-    keyed = _lowered_rules(rules)
-    rows = keyed.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"service dictionary exceeds {MAX_RULES} rules")
-    if not rows:
-        return (names.select("name").filter(F.col("name").isNotNull()).distinct()
-                .select("name", F.col("name").alias("canonical"), F.lit(None).cast("int").alias("priority")))
-    plain = list(dict.fromkeys(r.key for r in sorted(rows, key=lambda r: -r.priority) if "%" not in r.key))
-    if len(plain) > REGEX_RULES:
-        return canonical_names_by_automaton(names, rules)
-    wildcard = [r for r in rows if "%" in r.key]
-
-    labelled = names.select("name").filter(F.col("name").isNotNull()).distinct()
-    lowered = F.lower(F.col("name"))
-    # Map literals written as one SQL expression each (a column per rule would
-    # cost a driver round trip per rule): plain key -> its best priority, and
-    # priority -> pattern text.
-    priority_of = {}
-    for r in sorted(rows, key=lambda r: r.priority):
-        if "%" not in r.key:
-            priority_of[r.key] = r.priority
-    pattern_of = _map_literal({r.priority: r.pattern for r in rows})
-    candidates = []
-    if plain:
-        # Alternatives in priority order: at each position the first one that
-        # matches is the best pattern starting there.
-        lookahead = "(?=(" + "|".join(_regex_literal(k) for k in plain) + "))"
-        found = F.regexp_extract_all(lowered, F.lit(lookahead), 1)
-        keys = _map_literal(priority_of)
-        candidates.append(F.array_max(F.transform(found, lambda k: F.try_element_at(keys, k))))
-    for r in wildcard:
-        segments = [x for x in r.key.split("%") if x]
-        regex = "(?s)" + ".*".join(_regex_literal(x) for x in segments)
-        candidates.append(F.when(lowered.rlike(regex), F.lit(r.priority)))
-    if not candidates:
-        best = F.lit(None).cast("int")
-    else:
-        best = F.greatest(*candidates) if len(candidates) > 1 else candidates[0]
-    return labelled.select("name", best.cast("int").alias("priority")).select(
-        "name", F.coalesce(F.try_element_at(pattern_of, F.col("priority")), F.col("name")).alias("canonical"),
-        "priority")
-
-
-def canonical_names_by_automaton(names: DataFrame, rules: DataFrame) -> DataFrame:
-    """Same labels as ``canonical_names``, matched in Python with one
-    Aho-Corasick automaton per task; for dictionaries too large for one
-    regular expression."""
-    rule_list = _collect_rules(rules)
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        match = _matcher(rule_list)
-        for batch in batches:
-            canon, prio = [], []
-            for name in batch["name"]:
-                hit = match(name)
-                canon.append(name if hit is None else hit[1])
-                prio.append(None if hit is None else hit[0])
-            yield pd.DataFrame({"name": batch["name"], "canonical": canon,
-                                "priority": pd.array(prio, dtype="Int32")})
-
     distinct = names.select("name").filter(F.col("name").isNotNull()).distinct()
-    return distinct.mapInPandas(label, CANONICAL_SCHEMA)
+    text = F.lower("name")
+    # Every character and every pair of neighbours, and the empty start that fits all names.
+    starts = F.transform(F.sequence(F.lit(0), F.length(text)),
+                         lambda i: F.array(F.substr(text, i, F.lit(1)), F.substr(text, i, F.lit(2))))
+    keyed = distinct.select("name", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), F.flatten(starts))))
+                            .alias("start"))
+    pattern = F.lower("pattern")
+    wanted = F.regexp_extract(pattern, "^%*([^%]{0,2})", 1)
+    like = F.concat(F.lit("%"), F.regexp_replace(pattern, r"([_\\])", r"\\$1"), F.lit("%"))
+    by_start = rules.select("priority", "pattern", wanted.alias("start"), like.alias("like"))
+    best = (keyed.join(by_start, "start").filter(F.expr("lower(name) LIKE like"))
+            .groupBy("name").agg(F.max(F.struct("priority", "pattern")).alias("rule")))
+    return distinct.join(best, "name", "left").select(
+        "name", F.coalesce("rule.pattern", "name").alias("canonical"), F.col("rule.priority").cast("int").alias("priority"))
 
 
 def accounts_by_pattern(rules: DataFrame) -> DataFrame:

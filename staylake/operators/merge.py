@@ -9,6 +9,9 @@ ever sent to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +20,13 @@ from .versions import newest_per_key
 
 def upsert_by_key(target: DataFrame, batch: DataFrame, keys: list[str],
                   order: list[Column] | None = None) -> DataFrame:
-    """Replace target rows whose key is in the batch; the batch's first row in ``order`` wins."""
+    """Replace target rows whose key is in the batch; the batch's first row in ``order`` wins.
+
+    NULL is a key value like any other, so a rerun replaces such rows too."""
     winners = newest_per_key(batch, keys, order) if order else batch.dropDuplicates(keys)
-    kept = target.join(winners.select(*keys), keys, "left_anti")
+    replaced = winners.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    same = reduce(and_, [target[k].eqNullSafe(replaced[f"_new_{k}"]) for k in keys])
+    kept = target.join(replaced, same, "left_anti")
     return kept.unionByName(winners.select(*target.columns))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import codes, dates
-from ..functions.dates import NOT_CANCELLED, as_date, instant, local_date
+from ..functions.dates import NOT_CANCELLED, as_date, instant, local_date, utc_midnight
 from .lookups import min_per_key
 from .versions import newest_by_instant
 
@@ -82,7 +82,7 @@ def scopes(latest: DataFrame, as_of, go_live="2024-05-01", lookback_days: int |
     if lookback_days is None:
         recent = F.lit(True)
     else:
-        cutoff = F.to_timestamp(F.date_sub(as_of_d, lookback_days))
+        cutoff = utc_midnight(F.date_sub(as_of_d, lookback_days))
         recent = F.coalesce(F.col("modified") >= cutoff, F.lit(False))
     return latest.select(
         "id",

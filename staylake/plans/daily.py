@@ -14,8 +14,8 @@ from ..functions.dates import as_date
 from ..operators.children import BANDS, child_flags, with_child_flags
 from ..operators.stays import expand_stay_days
 from ..sources.schemas import MONEY
-from .revenue import (DETAIL_SOURCES, HISTORY_SOURCES, convert_currency, future_revenue_pivot,
-                      history_revenue_pivot, ledger_scope, revenue_by_account, revenue_pivot)
+from .revenue import (DETAIL_SOURCES, HISTORY_SOURCES, convert_at_latest_rate, convert_currency,
+                      future_revenue_pivot, history_revenue_pivot, ledger_scope, revenue_by_account, revenue_pivot)
 
 HISTORY_REVENUE = ["room", "fb", "spa", "ski", "other"]
 FUTURE_REVENUE = ["room", "fb", "other"]
@@ -47,14 +47,20 @@ def history_daily(history: DataFrame, groups: DataFrame, ledger_lines: DataFrame
 
 
 def future_daily(future: DataFrame, groups: DataFrame, ledger_lines: DataFrame,
-                 revenue_accounts: DataFrame, hotels: DataFrame, fx_rates: DataFrame) -> DataFrame:
+                 revenue_accounts: DataFrame, hotels: DataFrame, fx_rates: DataFrame,
+                 latest_rate: bool = True) -> DataFrame:
     """Remaining stay days of each future snapshot (stay date on or after the
-    import date) with room counts and revenue in three buckets."""
+    import date) with room counts and revenue in three buckets.
+
+    Months without a loaded rate are converted at each currency's latest rate,
+    or left without EUR amounts if ``latest_rate`` is off."""
     flagged = with_child_flags(future, groups, band_col="future_band", id_col="source_id")
     days = (expand_stay_days(flagged, bedroom="bedroom", units="rooms")
             .filter(F.col("date") >= F.col("import_date")))
     facts = _attach_revenue(days, future_revenue_pivot(ledger_lines, revenue_accounts), FUTURE_REVENUE)
     facts = convert_currency(facts, hotels, fx_rates, FUTURE_REVENUE)
+    if latest_rate:
+        facts = convert_at_latest_rate(facts, hotels, fx_rates, FUTURE_REVENUE, per_currency=True)
     return facts.select(
         "reservation_key", "source_id", "reservation_no", "hotel_id", "property_id", "import_date", "date",
         F.col("room_night").alias("room_nights"), "day_role", F.lit(0).alias("rate_type"), "status_code",
@@ -69,7 +75,8 @@ def daily_detail(history: DataFrame, groups: DataFrame, ledger_lines: DataFrame,
     """Net and gross per reservation, day and account for stays priced from folios.
 
     Room nights repeat on every account row of a day, so they must not be
-    summed over accounts.  Child flags are looked up by the prefixed
+    summed over accounts; lines of reservations outside the history table have
+    neither day role nor room night.  Child flags are looked up by the prefixed
     reservation key, which the child table does not use, so they stay 0 as in
     the established figures; ``match_children`` looks them up by the bare id.
     """
@@ -78,13 +85,15 @@ def daily_detail(history: DataFrame, groups: DataFrame, ledger_lines: DataFrame,
     attrs = history.select("source_id", "reservation_key", "reservation_no", "hotel_id", "import_date",
                            "arrival", "departure", "rate_type", "adults", "cancelled_on")
     facts = totals.join(attrs, "source_id", "left")
-    facts = (facts.withColumn("day_role", F.when(F.col("date") == F.col("arrival"), 1)
-                              .when(F.col("date") == F.col("departure"), 3).otherwise(2))
-             .withColumn("room_nights", F.when(F.col("date") == F.col("departure"), 0).otherwise(1)))
-    key = "source_id" if match_children else "reservation_key"
-    ids = history.select(F.col(key).alias("id"))
-    flags = child_flags(ids, groups).withColumnRenamed("id", key)
-    facts = facts.join(flags, key, "left")
+    known = F.col("arrival").isNotNull()
+    facts = (facts.withColumn("day_role", F.when(known, F.when(F.col("date") == F.col("arrival"), 1)
+                                                 .when(F.col("date") == F.col("departure"), 3).otherwise(2)))
+             .withColumn("room_nights", F.when(known, F.when(F.col("date") == F.col("departure"), 0).otherwise(1))))
+    if match_children:
+        flags = child_flags(history.select(F.col("source_id").alias("id")), groups)
+        facts = facts.join(flags.withColumnRenamed("id", "source_id"), "source_id", "left")
+    else:
+        facts = facts.withColumns({f"flag_{b}": F.lit(0) for b in BANDS})
     return facts.select(
         "reservation_key", "source_id", "reservation_no", "hotel_id", "import_date", "date", "account",
         "net", "gross", "room_nights", "day_role", "rate_type", "adults", "cancelled_on",
@@ -93,9 +102,10 @@ def daily_detail(history: DataFrame, groups: DataFrame, ledger_lines: DataFrame,
 
 
 def block_daily(ledger_lines: DataFrame, revenue_accounts: DataFrame, as_of) -> DataFrame:
-    """Future daily rows straight from block lines: per block, night, import
+    """Future daily rows straight from block lines from ``as_of`` on: per block, night, import
     date and open rooms, revenue in room, F&B and other; room count varies by night."""
-    blocks = ledger_lines.filter(F.lower("source").isin("blocks_room", "blocks_f&b"))
+    blocks = ledger_lines.filter(F.lower("source").isin("blocks_room", "blocks_f&b")
+                                 & (F.col("date") >= as_date(as_of)))
     totals = (blocks.groupBy("owner_id", "account", "date", "units")
               .agg(F.sum("net").cast(MONEY).alias("net"), F.sum("gross").cast(MONEY).alias("gross")))
     piv = revenue_pivot(totals, revenue_accounts, {"room": ("Logis",), "fb": ("F&B",)},

@@ -15,28 +15,35 @@ partial per task before its single shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.codes import CANCELLED_CODE, NO_SHOW_CODE
-from ..functions.dates import NOT_CANCELLED, as_date
+from ..functions.codes import CANCELLED_CODE, NO_SHOW_CODE, status_code
+from ..functions.dates import NOT_CANCELLED
 from ..operators.children import BANDS
 from .reports import pace_dates
 
 GROUP_KEYS = ["pace_date", "phase", "year", "month", "market", "hotel_id", "status_code"]
 
 
+def _known_sum(amount: Column) -> Column:
+    """Sum of ``amount``; NULL if any part of it is unknown."""
+    return F.when(F.count_if(amount.isNull()) == 0, F.sum(amount))
+
+
 def pace_measures(days: DataFrame, as_of, past_years: int = 4, future_years: int = 2) -> DataFrame:
     """Revenue (EUR) and volume per pace date, phase, stay month, market, hotel and status.
 
     ``days`` are stay days, one row per reservation and date, with: source_id, hotel_id, date, segment,
-    status_code, booked_on, departure, cancelled_on, bedroom, day_role,
+    status_code, booked_on, arrival, departure, cancelled_on, bedroom, day_role,
     room_nights, rate_type, adults, the four child flags and the EUR buckets
     room_eur, fnb_eur and other_eur.
 
-    Revenue counts every qualifying stay day.  Volume (room nights, arriving
-    reservations, guest nights) counts only never-cancelled bedroom stays,
-    excluding departure days and house use.  A NULL market has no volume,
+    A booking counts while it was live on the pace date: later cancellations and
+    no-shows still stand as confirmed.  Revenue counts every such stay day and
+    is NULL where part of it has no EUR amount.  Volume (room nights, arriving
+    reservations, guest nights) counts bedroom stays, excluding departure days
+    and house use.  A NULL market has no volume,
     as in the established figures.
     """
     dates = F.array(*[F.lit(x) for x in pace_dates(as_of)])
@@ -44,22 +51,29 @@ def pace_measures(days: DataFrame, as_of, past_years: int = 4, future_years: int
     past = (F.col("date") <= d) & (F.year("date") >= F.year(d) - past_years)
     otb = ((F.col("date") > d) & (F.col("departure") > d)
            & (F.year("date") <= F.year(d) + future_years))
-    live = ~F.col("status_code").isin(CANCELLED_CODE, NO_SHOW_CODE)
+    # As seen on the pace date: a later cancellation has not happened yet, and
+    # a no-show is still expected until its arrival.
+    dated = F.col("cancelled_on") != F.lit(NOT_CANCELLED)
+    gone = F.col("status_code").isin(CANCELLED_CODE, NO_SHOW_CODE)
+    live = (F.when(dated, F.col("cancelled_on") > d)
+            .when(F.col("status_code") == CANCELLED_CODE, False)
+            .when(F.col("status_code") == NO_SHOW_CODE, F.col("arrival") > d).otherwise(True))
     booked = F.col("booked_on") <= d
     rows = (days.withColumn("pace_date", F.explode(dates))
             .filter(live & booked & (past | otb))
+            .withColumn("status_code", F.when(gone, status_code(F.lit("Confirmed"), True)).otherwise(F.col("status_code")))
             .withColumn("phase", F.when(past, F.lit("past")).otherwise(F.lit("otb")))
             .withColumn("year", F.year("date")).withColumn("month", F.month("date"))
             .withColumnRenamed("segment", "market"))
-    volume = ((F.col("cancelled_on") == F.lit(NOT_CANCELLED)) & (F.col("bedroom") == 1)
+    volume = ((F.col("bedroom") == 1)
               & ~F.col("day_role").isin(3, -1) & (F.col("rate_type") != 4))
     guests = F.coalesce(F.col("adults"), F.lit(0))
     for b in BANDS:
         guests = guests + F.coalesce(F.col(f"flag_{b}"), F.lit(0))
     agg = rows.groupBy(*GROUP_KEYS).agg(
-        F.sum("room_eur").alias("rev_room"),
-        F.sum("fnb_eur").alias("rev_fnb"),
-        F.sum("other_eur").alias("rev_other"),
+        _known_sum(F.col("room_eur")).alias("rev_room"),
+        _known_sum(F.col("fnb_eur")).alias("rev_fnb"),
+        _known_sum(F.col("other_eur")).alias("rev_other"),
         F.sum(F.when(volume, F.col("room_nights")).otherwise(0)).cast("long").alias("room_nights"),
         # A reservation has one arrival day among its stay days, so counting
         # arrival rows counts distinct arriving reservations; a distinct
@@ -80,12 +94,10 @@ def pace_report(measures: DataFrame) -> DataFrame:
     the stay month one year earlier; both sides are small aggregates, so the
     self-join is cheap.
     """
+    revenue = F.col("rev_room") + F.col("rev_fnb") + F.col("rev_other")
     totals = (measures.groupBy("pace_date", "year", "month", "market", "hotel_id", "status_code")
-              .agg(F.sum(F.coalesce("rev_room", F.lit(0.0)) + F.coalesce("rev_fnb", F.lit(0.0))
-                         + F.coalesce("rev_other", F.lit(0.0))).alias("revenue"),
-                   F.sum(F.when(F.col("phase") == "otb", F.coalesce("rev_room", F.lit(0.0))
-                                + F.coalesce("rev_fnb", F.lit(0.0)) + F.coalesce("rev_other", F.lit(0.0))))
-                   .alias("revenue_otb"),
+              .agg(_known_sum(revenue).alias("revenue"),
+                   _known_sum(F.when(F.col("phase") == "otb", revenue).otherwise(0.0)).alias("revenue_otb"),
                    F.sum("room_nights").alias("room_nights"),
                    F.sum("reservations").alias("reservations"),
                    F.sum("guest_nights").alias("guest_nights")))
@@ -102,18 +114,9 @@ def pace_report(measures: DataFrame) -> DataFrame:
 def ready_snapshots(future_days: DataFrame) -> DataFrame:
     """Import dates whose future-daily snapshot is fully converted to EUR.
 
-    A snapshot is usable when its room-EUR total is not NULL; its figures
+    A snapshot is usable when none of its rows lacks room EUR; its figures
     describe the business as of the day before the import.
     """
-    return (future_days.groupBy("import_date").agg(F.sum("room_eur").alias("room_eur_total"))
+    return (future_days.groupBy("import_date").agg(_known_sum(F.col("room_eur")).alias("room_eur_total"))
             .filter(F.col("room_eur_total").isNotNull())
             .select("import_date", F.date_sub("import_date", 1).alias("as_of_date"), "room_eur_total"))
-
-
-def snapshot_members(stays: DataFrame, import_dates: list) -> DataFrame:
-    """Reservations on the books at each import date: booked before it and
-    departing on or after it (one row per reservation and import date)."""
-    arr = F.array(*[as_date(x) for x in import_dates])
-    return (stays.withColumn("import_date", F.explode(arr))
-            .filter((F.col("booked_on") < F.col("import_date")) & (F.col("departure") >= F.col("import_date"))))
-

@@ -73,8 +73,10 @@ def publish_history_daily(target: DataFrame, staged: DataFrame, as_of) -> DataFr
 
 
 def publish_future_daily(target: DataFrame, staged: DataFrame, as_of) -> DataFrame:
+    """Upsert recent future daily rows, then purge the legacy feed's rows."""
     batch = publishable(_recent(staged, as_of, 3), excluded_hotels=()).select(*target.columns)
-    return upsert_by_key(target, batch, ["reservation_no", "date", "import_date"])
+    merged = upsert_by_key(target, batch, ["reservation_no", "date", "import_date"])
+    return purge_legacy_feed(merged, recent_import_dates(staged, as_of), as_of, legacy_tag="%guestfuturedaily_2%")
 
 
 def publish_daily_detail(target: DataFrame, staged: DataFrame, as_of) -> DataFrame:
@@ -83,4 +85,4 @@ def publish_daily_detail(target: DataFrame, staged: DataFrame, as_of) -> DataFra
 
 
 def publish_house_status(target: DataFrame, staged: DataFrame) -> DataFrame:
-    return upsert_by_key(target, staged.select(*target.columns), ["hotel_id", "date"])
+    return upsert_by_key(target, staged.select(*target.columns), ["property_id", "date"])

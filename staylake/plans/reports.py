@@ -126,7 +126,8 @@ def approx_rate_quantiles(latest: DataFrame, accuracy: int = 10_000) -> DataFram
 
 def pace_dates(as_of) -> list[dt.date]:
     """Comparison dates: the last four days, the same four a year earlier, and
-    the same day two and three years earlier (29 February falls back to the 28th)."""
+    the same day two and three years earlier (29 February falls back to the 28th).
+    A date reached twice counts once."""
     day = to_pydate(as_of)
 
     def years_back(d: dt.date, n: int) -> dt.date:
@@ -136,7 +137,8 @@ def pace_dates(as_of) -> list[dt.date]:
             return d.replace(year=d.year - n, day=28)
 
     recent = [day - dt.timedelta(days=k) for k in range(3, -1, -1)]
-    return recent + [years_back(d, 1) for d in recent] + [years_back(day, 2), years_back(day, 3)]
+    dates = recent + [years_back(d, 1) for d in recent] + [years_back(day, 2), years_back(day, 3)]
+    return list(dict.fromkeys(dates))
 
 
 def on_the_books(latest: DataFrame, as_of, months_ahead: int = 12) -> DataFrame:

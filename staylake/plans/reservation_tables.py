@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import codes
-from ..functions.dates import NOT_CANCELLED, as_date, local_date
+from ..functions.dates import NOT_CANCELLED, as_date, local_date, utc_midnight
 from ..operators import blocks as blk
 from ..operators import folios
 from ..operators.reservations import hotel_by_code2, newest_number_per_key
@@ -34,7 +34,7 @@ RESERVATION_COLUMNS = [
 def _recent(df: DataFrame, as_of, lookback_days: int | None) -> DataFrame:
     if lookback_days is None:
         return df
-    cutoff = F.to_timestamp(F.date_sub(as_date(as_of), lookback_days))
+    cutoff = utc_midnight(F.date_sub(as_date(as_of), lookback_days))
     return df.filter(F.col("modified") >= cutoff)
 
 
@@ -114,7 +114,7 @@ def future_reservations(latest: DataFrame, block_feed: DataFrame, hotels: DataFr
                         unit_groups: DataFrame, id_map: DataFrame, as_of,
                         lookback_days: int | None = None, import_dates: list | None = None) -> DataFrame:
     """On-the-books snapshot for import date ``as_of``: stays not yet departed
-    plus one optional stand-in per block whose first night has open rooms.
+    plus one optional stand-in per block not yet over whose first night has open rooms.
 
     With ``import_dates``, snapshots as they stood on each of those dates are
     rebuilt from the newest versions instead (reservations booked before the
@@ -131,7 +131,7 @@ def future_reservations(latest: DataFrame, block_feed: DataFrame, hotels: DataFr
         return _enrich(rows, hotels, unit_groups, id_map, "future_category_no", as_of,
                        "feed_future_reservations")
     real = live.filter(F.col("departure") >= as_date(as_of))
-    stands = blk.block_stand_ins(block_feed).select(
+    stands = blk.block_stand_ins(block_feed).filter(F.col("departure") >= as_date(as_of)).select(
         F.col("reservation_id").alias("source_id"), F.lit(None).cast("string").alias("booking_id"),
         "property_id", "arrival", "departure", "booked_on", F.lit(NOT_CANCELLED).alias("cancelled_on"),
         F.lit("Optional").alias("status"), F.col("status_code"),

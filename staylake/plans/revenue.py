@@ -47,7 +47,7 @@ def charge_accounts(lines: DataFrame, service_names: DataFrame, revenue_accounts
 
 def revenue_ledger(latest: DataFrame, folio_feed: DataFrame, block_feed: DataFrame,
                    service_names: DataFrame, revenue_accounts: DataFrame, as_of,
-                   expire_confirmed: bool = False) -> DataFrame:
+                   expire_confirmed: bool = True) -> DataFrame:
     """Forecast and posted revenue lines, classified by canonical name and account.
 
     Forecast: room and included-service lines of slice-priced reservations,
@@ -57,7 +57,9 @@ def revenue_ledger(latest: DataFrame, folio_feed: DataFrame, block_feed: DataFra
     in the raw name.  With ``expire_confirmed``, confirmed forecast lines dated
     before ``as_of`` are removed.
     """
-    forecast = ledger.forecast_lines(latest)
+    # Room prices carry no service; they are room revenue like block room lines.
+    forecast = update_where(ledger.forecast_lines(latest), F.col("source") == "timeslices_room",
+                            {"account": F.lit(blk.ROOM_ACCOUNT)})
     posted = folios.posted_lines(folios.folio_charges(folio_feed), latest, as_of, with_property=True)
     block_lines = (blk.block_forecast_lines(blk.block_nights(block_feed))
                    .drop("night_index").withColumnRenamed("open_units", "units"))

@@ -1,4 +1,4 @@
-"""Landing raw feed documents as JSON lines, and bulk extraction from the API.
+"""Landing raw feed documents as JSON lines.
 
 Documents fetched from the property-management API are stored as UTF-8 JSON
 lines, one folder per feed and landing, so a new landing never touches an
@@ -7,14 +7,10 @@ earlier one.  They are read back with the feed's declared schema.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
-from typing import Callable, Iterable, Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from .schemas import SCHEMAS
 
@@ -43,60 +39,5 @@ def read_landed(spark: SparkSession, root: str, feed: str) -> DataFrame:
 def as_documents(df: DataFrame, feed: str) -> DataFrame:
     """One row per document: feed name, document id and the document as JSON text."""
     return df.select(F.lit(feed).alias("feed"), F.col("id"),
-                     F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("doc"))
-
-
-# Requests for bulk extraction: one per endpoint, property and date window.
-REQUEST_SCHEMA = StructType([
-    StructField("endpoint", StringType()),
-    StructField("property_id", StringType()),
-    StructField("window_start", DateType()),
-    StructField("window_end", DateType()),
-])
-
-PAYLOAD_SCHEMA = StructType([
-    StructField("endpoint", StringType()),
-    StructField("property_id", StringType()),
-    StructField("window_start", DateType()),
-    StructField("payload", StringType()),
-])
-
-
-def request_windows(properties: DataFrame, endpoints: Iterable[str], start, end,
-                    window_days: int = 5) -> DataFrame:
-    """Half-open date windows [window_start, window_end) per endpoint and property.
-
-    Windows are generated per property row with ``sequence`` (no join), so
-    the requests spread over tasks like any other DataFrame.
-    """
-    start_d = dt.date.fromisoformat(start) if isinstance(start, str) else start
-    end_d = dt.date.fromisoformat(end) if isinstance(end, str) else end
-    starts = F.sequence(F.lit(start_d), F.date_sub(F.lit(end_d), 1), F.expr(f"INTERVAL {window_days} DAYS"))
-    return (properties.select("property_id").distinct()
-            .withColumn("endpoint", F.explode(F.array(*[F.lit(e) for e in endpoints])))
-            .withColumn("window_start", F.explode(starts))
-            .withColumn("window_end", F.least(F.date_add("window_start", window_days), F.lit(end_d)))
-            .select("endpoint", "property_id", "window_start", "window_end"))
-
-
-Transport = Callable[[str, str, dt.date, dt.date], Iterable[str]]
-
-
-def fetch_partitions(requests: DataFrame, transport: Transport) -> DataFrame:
-    """Call ``transport(endpoint, property_id, start, end)`` for every request on
-    the executors; each returned JSON document becomes one row.
-
-    Requests are spread over tasks by property and window, so the windows of
-    a large property are fetched in parallel; the transport (authentication,
-    paging, retries) is supplied by the caller.
-    """
-
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for r in batch.itertuples(index=False):
-                for doc in transport(r.endpoint, r.property_id, r.window_start, r.window_end):
-                    rows.append((r.endpoint, r.property_id, r.window_start, doc))
-            yield pd.DataFrame(rows, columns=["endpoint", "property_id", "window_start", "payload"])
-
-    return requests.repartition("property_id", "window_start").mapInPandas(call, PAYLOAD_SCHEMA)
+                     F.to_json(F.struct(*[F.col(c) for c in df.columns]),
+                               {"ignoreNullFields": "false"}).alias("doc"))

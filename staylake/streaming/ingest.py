@@ -11,11 +11,8 @@ replayed after a failure, or an older version arriving late, changes nothing.
 time, so reads do not grow with the number of batches.
 
 Till revenue is an hourly aggregation over transactions deduplicated by id.
-By default no watermark is set: late transactions still count, at the price of
-keeping every seen transaction id and open hour in the state store.  With
-``late_after`` (for example ``"2 days"``) the state is bounded: ids are kept
-only until the event-time watermark passes them, closed hours are dropped from
-the state, and transactions arriving later than that bound are not counted.
+No watermark is set: late transactions still count, at the price of keeping
+every seen transaction id and open hour in the state store.
 """
 
 from __future__ import annotations
@@ -128,17 +125,10 @@ def incremental_folios(spark: SparkSession, feed_path: str, log_path: str, check
 
 
 def pos_hourly_stream(spark: SparkSession, feed_path: str, log_path: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None, late_after: str | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Till revenue per point of sale and hour, updated as transactions stream in."""
     stream = read_feed_stream(spark, feed_path, POS_TRANSACTIONS, max_files_per_trigger)
-    if late_after is None:
-        unique = stream.dropDuplicates(["transaction_id"])
-    else:
-        # Watermarks need a zone-aware timestamp; local till times are read
-        # in the session time zone.
-        unique = (stream.withColumn("sold_at", F.col("sold_at").cast("timestamp"))
-                  .withWatermark("sold_at", late_after)
-                  .dropDuplicatesWithinWatermark(["transaction_id"]))
+    unique = stream.dropDuplicates(["transaction_id"])
     hourly = (unique
               .groupBy("pos_id", F.window("sold_at", "1 hour").alias("w"))
               .agg(F.count("*").alias("transactions"), F.sum("net").cast(MONEY).alias("net")))

@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from staylake import jobs
+from staylake.functions import codes
 from staylake.functions.codes import RATE_TYPES
 from staylake.functions.text import NON_REVENUE_WORDS
 from staylake.operators.children import BANDS
@@ -84,7 +86,15 @@ def test_ledger_holds_exactly_its_forecast_block_and_posted_lines(spark, data_di
     forecast_cols = ("owner_id", "date", "name", "net", "gross", "status", "source")
     forecast = [r for r in ledger if r.source.startswith("timeslices")]
     slices = jobs.room_lines(spark, base).collect() + jobs.included_service_lines(spark, base).collect()
-    expected = [r for r in slices if not _non_revenue(r.name)]
+    today = dt.date.fromisoformat(jobs.AS_OF)
+
+    def expired(r):
+        return (r.status or "").lower() == "confirmed" and r.date is not None and r.date < today
+
+    expected = [r for r in slices if not _non_revenue(r.name) and not expired(r)]
+    # Every forecast room price counts as room revenue.
+    departments = _departments(spark, base)
+    assert {departments.get(r.account) for r in forecast if r.source == "timeslices_room"} == {"Logis"}
     assert of(forecast, *forecast_cols) == of(expected, *forecast_cols)
 
     # Block accounts go through the prefix list like every posted account.
@@ -93,7 +103,7 @@ def test_ledger_holds_exactly_its_forecast_block_and_posted_lines(spark, data_di
     blocks = [r for r in ledger if r.source.startswith("blocks")]
     block_lines = jobs.block_room_lines(spark, base).collect() + jobs.block_board_lines(spark, base).collect()
     expected = [r.asDict() | {"account": ("1" + r.account) if r.account in short else r.account}
-                for r in block_lines]
+                for r in block_lines if not expired(r)]
     assert of(blocks, *block_cols) == of(expected, *block_cols)
 
     posted = [r for r in ledger if r.source.lower().startswith("folios")]
@@ -159,20 +169,23 @@ def test_pace_measures_by_brute_force(spark, data_dir):
     base = str(data_dir / "sf0.001")
     as_of = jobs.AS_OF
     days = jobs._pace_days(Tables(spark, base), as_of).collect()
+    confirmed = spark.range(1).select(codes.status_code(F.lit("Confirmed"), True)).first()[0]
     expected = defaultdict(lambda: {"rev_room": 0.0, "room_nights": 0, "reservations": set(), "guest_nights": 0})
     for d in pace_dates(as_of):
         for r in days:
-            if r.status_code in (2, 3) or r.booked_on is None or r.booked_on > d:
+            never = r.cancelled_on == dt.date(1900, 1, 1)
+            gone = r.cancelled_on <= d if not never else r.status_code == 2 or (r.status_code == 3 and r.arrival <= d)
+            if gone or r.booked_on is None or r.booked_on > d:
                 continue
             past = r.date <= d and r.date.year >= d.year - 4
             otb = r.date > d and r.departure > d and r.date.year <= d.year + 2
             if not (past or otb):
                 continue
-            key = (d, "past" if past else "otb", r.date.year, r.date.month, r.segment, r.hotel_id, r.status_code)
+            key = (d, "past" if past else "otb", r.date.year, r.date.month, r.segment, r.hotel_id,
+                   confirmed if r.status_code in (2, 3) else r.status_code)
             e = expected[key]
-            if r.room_eur is not None:
-                e["rev_room"] += r.room_eur
-            volume = (r.cancelled_on == dt.date(1900, 1, 1) and r.bedroom == 1 and r.day_role not in (3, -1)
+            e["rev_room"] += float("nan") if r.room_eur is None else r.room_eur
+            volume = (r.bedroom == 1 and r.day_role not in (3, -1)
                       and r.rate_type != 4)
             if volume:
                 e["room_nights"] += r.room_nights
@@ -183,7 +196,8 @@ def test_pace_measures_by_brute_force(spark, data_dir):
     assert len(got) == len(expected)
     for r in got:
         e = expected[(r.pace_date, r.phase, r.year, r.month, r.market, r.hotel_id, r.status_code)]
-        assert abs((r.rev_room or 0.0) - e["rev_room"]) < 1e-6
+        assert (r.rev_room is None) == (e["rev_room"] != e["rev_room"])
+        assert r.rev_room is None or abs(r.rev_room - e["rev_room"]) < 1e-6
         if r.market is None:
             assert r.room_nights is None and r.reservations is None
         else:
@@ -273,6 +287,8 @@ def test_block_daily_by_brute_force(spark, data_dir, folder):
     buckets = {"Logis": "room", "F&B": "fb"}
     expected = defaultdict(lambda: {"room": ZERO, "fb": ZERO, "other": ZERO})
     for r in blk.block_forecast_lines(blk.block_nights(Tables(spark, base).group_blocks)).collect():
+        if r.date < dt.date.fromisoformat(jobs.AS_OF):
+            continue
         expected[(r.owner_id, r.date, r.open_units)][buckets.get(dept.get(r.account), "other")] += r.net or ZERO
     got = {(r.block_id, r.date, r.rooms): {"room": r.room, "fb": r.fb, "other": r.other}
            for r in jobs.block_daily(spark, base).collect()}

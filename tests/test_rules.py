@@ -4,6 +4,8 @@ All reservations, folios, blocks and names below are made up for the tests.
 """
 
 import datetime as dt
+import json
+import re
 from decimal import Decimal
 
 from pyspark.sql import Row
@@ -12,9 +14,14 @@ from pyspark.sql import functions as F
 from staylake.functions import codes, text
 from staylake.operators import blocks as blk
 from staylake.operators import classify, merge
+from staylake.operators.children import BANDS
+from staylake.operators.merge import upsert_by_key
+from staylake.operators.reservations import latest_reservations, scopes
 from staylake.operators.stays import expand_stay_days
-from staylake.plans import occupancy, revenue
+from staylake.plans import occupancy, pace, revenue
+from staylake.plans.reports import pace_dates
 from staylake.sources import schemas
+from staylake.sources.landing import as_documents
 
 D = dt.date
 M = Decimal
@@ -183,15 +190,67 @@ def test_rule_list_from_text_keeps_order_and_trims(spark, tmp_path):
     assert rows == [(1, "Breakfast"), (2, "Tea Large"), (4, "Tea")]
 
 
-def test_regex_and_automaton_labels_agree_on_every_charge_name(spark, data_dir):
-    for folder in ("odd", "sf0.01"):
-        base = str(data_dir / folder)
-        names = (spark.read.parquet(f"{base}/folios.parquet")
-                 .select(F.explode("charges.name").alias("name")))
-        rules = classify.service_dictionary(spark.read.parquet(f"{base}/service_names.parquet"))
-        regex = {tuple(r) for r in classify.canonical_names(names, rules).collect()}
-        automaton = {tuple(r) for r in classify.canonical_names_by_automaton(names, rules).collect()}
-        assert regex == automaton and len(regex) > 10
+def test_canonical_names_by_brute_force_with_a_large_dictionary(spark, data_dir):
+    base = str(data_dir / "odd")
+    names = spark.read.parquet(f"{base}/folios.parquet").select(F.explode("charges.name").alias("name"))
+    rules = classify.service_dictionary(spark.read.parquet(f"{base}/service_names.parquet"))
+    # Made-up low-priority entries bring the dictionary to thousands of patterns.
+    many = spark.range(6000).select((-F.col("id") - 1).cast("int").alias("priority"),
+                                    F.concat(F.lit("Article "), "id").alias("pattern"), F.lit("1").alias("account"))
+    whole = rules.unionByName(many)
+    patterns = sorted(((r.priority, r.pattern, re.compile(".*".join(map(re.escape, r.pattern.lower().split("%"))), re.S))
+                       for r in whole.collect()), key=lambda r: -r[0])
+    got = {r.name: (r.canonical, r.priority) for r in classify.canonical_names(names, whole).collect()}
+    assert len(got) > 10
+    for name, label in got.items():
+        assert label == next(((p, n) for n, p, e in patterns if e.search(name.lower())), (name, None))
+
+
+def test_live_bookings_and_unknown_revenue_on_a_pace_date(spark):
+    # Made-up stay days around one pace date, 30 June 2024.
+    day, never = dt.date(2024, 7, 10), dt.date(1900, 1, 1)
+    rows = [("kept", 1, never, 10.0), ("cancelled later", 2, dt.date(2024, 7, 5), 20.0),
+            ("cancelled before", 2, dt.date(2024, 6, 1), 40.0), ("cancelled undated", 2, never, 80.0),
+            ("no-show later", 3, never, 160.0)]
+    days = spark.createDataFrame(
+        [(i, 1, day, "LEISURE", code, dt.date(2024, 1, 1), day, dt.date(2024, 7, 12), gone, 1, 1, 1, 1, 2, eur, 0.0, 0.0)
+         for i, code, gone, eur in rows],
+        "source_id string, hotel_id int, date date, segment string, status_code int, booked_on date, arrival date, "
+        "departure date, cancelled_on date, bedroom int, day_role int, room_nights int, rate_type int, adults int, "
+        "room_eur double, fnb_eur double, other_eur double").withColumns({f"flag_{b}": F.lit(0) for b in BANDS})
+    seen = pace.pace_measures(days, "2025-06-30").where("pace_date = '2024-06-30'")
+    assert seen.agg(F.sum("rev_room"), F.sum("room_nights")).first()[:] == (190.0, 3)
+    unknown = pace.pace_measures(days.withColumn("room_eur", F.expr("nullif(room_eur, 20.0)")), "2025-06-30")
+    assert unknown.where("pace_date = '2024-06-30' AND rev_room IS NOT NULL").agg(F.sum("rev_room")).first()[0] != 190.0
+    snapshots = spark.createDataFrame([(day, 1.0), (day, None), (never, 2.0)], "import_date date, room_eur double")
+    assert [r.import_date for r in pace.ready_snapshots(snapshots).collect()] == [never]
+
+
+def test_pace_dates_hold_no_date_twice_after_a_leap_day():
+    for as_of in ("2024-02-29", "2024-03-01", "2024-03-02"):
+        assert len(set(pace_dates(as_of))) == len(pace_dates(as_of))
+
+
+def test_rows_without_a_key_do_not_pile_up(spark):
+    # Made-up rows of a hotel that the reference list doesn't know.
+    rows = spark.createDataFrame([(None, 1, "a"), (7, 1, "b")], "k int, d int, v string")
+    once = upsert_by_key(rows.limit(0), rows, ["k", "d"])
+    assert sorted(map(str, upsert_by_key(once, rows, ["k", "d"]).collect())) == sorted(map(str, rows.collect()))
+
+
+def test_landed_documents_keep_their_null_fields(spark, data_dir):
+    raw = spark.read.parquet(str(data_dir / "sf0.001" / "reservations.parquet"))
+    assert all(set(json.loads(r.doc)) == set(raw.columns) for r in as_documents(raw, "reservations").collect())
+
+
+def test_recent_reservations_do_not_depend_on_the_session_zone(spark, data_dir):
+    latest = latest_reservations(spark.read.parquet(str(data_dir / "sf0.01" / "reservations.parquet")))
+    found, zone = [], spark.conf.get("spark.sql.session.timeZone")
+    for name in ("UTC", "Pacific/Auckland"):
+        spark.conf.set("spark.sql.session.timeZone", name)
+        found.append(scopes(latest, "2025-06-30").where("recent").count())
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found[0] == found[1] > 0
 
 
 def test_dictionary_patterns_with_quotes_backslashes_and_no_rules(spark):

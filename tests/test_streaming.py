@@ -73,28 +73,6 @@ def test_pos_hourly_counts_late_and_repeated_rows(spark, data_dir, tmp_path):
     assert got == want
 
 
-def test_pos_hourly_with_bounded_state(spark, data_dir, tmp_path):
-    """With a watermark wide enough for the whole feed the result is exact; a
-    narrow one drops late transactions but never counts one twice."""
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    parts = _split(data_dir / "odd" / "pos_transactions.parquet", tmp_path, 3)
-    for part in parts:
-        shutil.copy(part, landing / part.name)
-    shutil.copy(parts[1], landing / "again.parquet")
-    pos = spark.read.parquet(str(data_dir / "odd" / "pos_transactions.parquet")).dropDuplicates(["transaction_id"])
-    exact = {(r.pos_id, r.window_start): (r.transactions, r.net) for r in
-             pos.groupBy("pos_id", F.date_trunc("hour", "sold_at").cast("timestamp").alias("window_start"))
-             .agg(F.count("*").alias("transactions"), F.sum("net").cast("decimal(18,8)").alias("net")).collect()}
-    wide = ingest.pos_hourly_stream(spark, str(landing), str(tmp_path / "log_wide"), str(tmp_path / "ck_wide"),
-                                    max_files_per_trigger=1, late_after="36500 days")
-    assert {(r.pos_id, r.window_start): (r.transactions, r.net) for r in wide.collect()} == exact
-    narrow = ingest.pos_hourly_stream(spark, str(landing), str(tmp_path / "log_narrow"),
-                                      str(tmp_path / "ck_narrow"), max_files_per_trigger=1, late_after="1 hour")
-    for r in narrow.collect():
-        assert r.transactions <= exact[(r.pos_id, r.window_start)][0]
-
-
 def test_compacted_version_log_reads_like_the_whole_log(spark, data_dir, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
