@@ -8,7 +8,7 @@ snapshots, occupancy, currency-converted revenue and booking-pace reports.
 Layout:
 
 * ``sources``   -- declared schemas and readers for the feeds and reference lists,
-                  JSON landing and partitioned API extraction.
+                  JSON landing.
 * ``functions`` -- Column-level rules (code maps, business dates, name cleaning).
 * ``operators`` -- DataFrame -> DataFrame building blocks (newest version, stay
                   expansion, ledger lines, classification, keyed merges).
