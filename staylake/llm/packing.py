@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from .arrow import utf8
-from .tokens import WordEncoder
+from .tokens import shared_encoder
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
@@ -158,7 +158,7 @@ def pack_documents(documents: DataFrame, vocabulary: bytes, end_id: int = 1, win
     empty table gives no pieces.
     """
     def run(batches):
-        encoder = WordEncoder(vocabulary)
+        encoder = shared_encoder(vocabulary)
         end = np.array([end_id], "<u4").tobytes()
         packer = Packer(window, TaskContext.get().partitionId() << 40)
         block, tokens = [], 0

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from staylake.session import new_table_path, write_table
 
 from .arrow import utf8
-from .tokens import WordEncoder
+from .tokens import shared_encoder
 
 MAGIC = int.from_bytes(b"TOKENEF1", "little")
 TRAILER = "<QQQQQQqQ"
@@ -174,7 +174,7 @@ def write_token_files(documents: DataFrame, vocabulary: bytes, end_id: int = 2)
         folder = "file://" + folder.removeprefix("file:")
 
     def run(batches):
-        encoder = WordEncoder(vocabulary)
+        encoder = shared_encoder(vocabulary)
         end = np.array([end_id], "<u4").tobytes()
         width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else 4
         shard = TaskContext.get().partitionId()
