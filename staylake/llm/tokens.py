@@ -67,6 +67,9 @@ class WordEncoder:
 
     def _word(self, key: bytes) -> bytes:
         word = key.decode()
+        if key.isalpha():  # ASCII letters only
+            ids = [token.id for token in self.merge(word.lower())]
+            return pack(f"<{len(ids)}I", *ids)
         if not LATIN_WORD.fullmatch(word):
             return self._library(key)
         word = word.lower()
