@@ -214,7 +214,9 @@ def read_token_files(files: DataFrame, documents_at_once: int = 200) -> DataFram
                     pa.array([crc32(ids[a:b].tobytes()) for a, b in zip(inside, inside[1:])], pa.int64()),
                 ], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return (files.select("path", "start", "shard").repartitionByRange("shard")
+    # A stated number keeps adaptive execution from merging the short list into one task that reads every file.
+    tasks = max(1, files.count())
+    return (files.select("path", "start", "shard").repartitionByRange(tasks, "shard")
             .mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
