@@ -58,6 +58,31 @@ def _length(match: Column, least: int, most: int) -> Column:
     return F.length(_digits(match)).between(least, most)
 
 
+# Length of an IBAN by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers as long as their country has them, in one piece or in groups of four.
+
+    The length is part of the pattern, so a word or number that follows is
+    never taken for a further group.
+    """
+    def rest(length):
+        groups, left = divmod(length - 4, 4)
+        return rf"(?:\x20?[A-Z0-9]{{4}}){{{groups}}}" + (rf"\x20?[A-Z0-9]{{{left}}}" if left else "")
+
+    numbers = "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}{rest(length)}"
+                       for length, countries in IBAN_LENGTHS.items())
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{numbers})(?![A-Za-z0-9])"
+
+
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
          lambda m: F.lit(True), "mail|contact|write|schreib|écri|correo", 0.9),
@@ -67,8 +92,7 @@ KINDS = (
          lambda m: F.when(_length(m, 12, 19), luhn(m)).otherwise(False), "card|visa|credit|karte|carte|tarjeta", 0.7),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]",
          lambda m: _length(m, 9, 15), "phone|call|tel|mobile|fax|anruf|appel|llam", 0.7),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])",
-         lambda m: F.when(F.length(F.regexp_replace(m, " ", "")).between(15, 34), mod_97(m)).otherwise(False),
+    Kind("iban", _iban_pattern(), mod_97,
          "iban|account|bank|konto|compte|cuenta", 0.9),
 )
 
