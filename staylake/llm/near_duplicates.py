@@ -95,6 +95,32 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
             .select(F.col("id").alias("a"), F.col("centre.id").alias("b")).distinct())
 
 
+def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Group of every distinct fingerprint of ``prints`` (``doc_id``, ``fingerprint``).
+
+    Returns ``fingerprint``, ``component_id`` (smallest ``doc_id`` of the group,
+    NULL if it has none) and ``leads``, true for one fingerprint of each group:
+    one that the smallest ``doc_id`` has.  Fingerprints are linked, not ids, so
+    different texts under one id stay apart.
+    """
+    distinct = write_table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "distinct_fingerprints")
+    linked = connected_components(fingerprint_links(distinct.select(F.col("fingerprint").alias("id"), "fingerprint"),
+                                                    max_bits))
+    grouped = write_table(distinct.join(linked, distinct["fingerprint"] == linked["node"], "left")
+                          .select("fingerprint", "id", "component"), "fingerprint_groups")
+    leaders = (grouped.where("component IS NOT NULL").groupBy("component")
+               .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "fingerprint")).alias("leader")))
+    alone = grouped.where("component IS NULL").select("fingerprint", F.col("id").alias("component_id"),
+                                                      F.lit(True).alias("leads"))
+    return alone.unionByName(grouped.join(leaders, "component").select(
+        "fingerprint", F.col("leader.id").alias("component_id"),
+        (F.col("leader.fingerprint") == F.col("fingerprint")).alias("leads")))
+
+
+def _fingerprints(documents: DataFrame, words: int) -> DataFrame:
+    return write_table(documents.select("doc_id", fingerprint("text", words).alias("fingerprint")), "fingerprints")
+
+
 def near_duplicates(documents: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or in steps.
 
@@ -105,23 +131,20 @@ def near_duplicates(documents: DataFrame, words: int = 3, max_bits: int = 2) ->
     it and join the group of their text (NULL if the group has no id at all);
     repeated rows give repeated results; an empty table gives an empty result.
     """
-    prints = write_table(documents.select("doc_id", fingerprint("text", words).alias("fingerprint")),
-                         "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
-    distinct = write_table(distinct, "distinct_fingerprints")
-    groups = connected_components(fingerprint_links(distinct.where("id IS NOT NULL"), max_bits))
-    grouped = (distinct.join(groups, distinct["id"] == groups["node"], "left")
-               .select("fingerprint", F.coalesce("component", "id").alias("component_id")))
-    return (prints.join(grouped, "fingerprint", "left")
+    prints = _fingerprints(documents, words)
+    return (prints.join(_groups(prints, max_bits), "fingerprint", "left")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
 def first_of_each_group(documents: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``documents`` without near copies: the smallest ``doc_id`` of each group stays.
+    """``documents`` without near copies: one row of each group stays.
 
-    A row repeated with its id stays once; rows without an id are dropped, as
-    nothing tells which group they stand for.
+    It is a row with the group's smallest ``doc_id``, or one without an id if
+    the group has none.  Different texts under one id each stay.
     """
-    kept = (near_duplicates(documents, words, max_bits).where("doc_id = component_id")
-            .select("doc_id").distinct())
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    leaders = (_groups(_fingerprints(documents, words), max_bits).where("leads")
+               .select(F.col("fingerprint").alias("leader"), F.col("component_id").alias("leader_id")))
+    rows = documents.select("doc_id", fingerprint("text", words).alias("fingerprint"), F.struct("*").alias("row"))
+    return (rows.join(leaders, (F.col("fingerprint") == F.col("leader")) & F.col("doc_id").eqNullSafe(F.col("leader_id")),
+                      "left_semi")
+            .dropDuplicates(["fingerprint"]).select("row.*"))
