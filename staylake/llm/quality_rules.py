@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -59,8 +61,40 @@ def text_measures(text, model: CharacterModel):
     return batch_function(start, ", ".join(f"{n} {t}" for n, t in MEASURES.items()))(utf8(text))
 
 
+def _within_band(measured: DataFrame, clean_rejected: float, least_texts: int = 100) -> DataFrame:
+    """``measured`` with ``inside``: whether ``log_perplexity`` is usual for the language and length.
+
+    An average over more words varies less, with the root of their number, so
+    distances from the language's median are compared after scaling by it.
+    Their quartiles, which a minority of bad texts hardly moves, give the spread
+    on either side; the normal distribution gives how many spreads hold all but
+    ``clean_rejected`` of clean texts.  Texts of similar length share a spread,
+    as topics and styles add to it in long ones; lengths with fewer than
+    ``least_texts`` texts use that of the language.
+    """
+    normal = NormalDist()
+    reach = normal.inv_cdf(1 - clean_rejected / 2) / normal.inv_cdf(0.75)
+    medians = (measured.where(~F.col("base_failed")).groupBy(F.col("lang").alias("median_of"))
+               .agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("median")))
+    placed = (measured.join(F.broadcast(medians), F.col("lang").eqNullSafe(F.col("median_of")), "left")
+              .withColumn("distance", (F.col("log_perplexity") - F.col("median")) * F.sqrt("n_words"))
+              .withColumn("length", F.floor(F.log2(F.greatest("n_words", F.lit(1))) / 2)))
+
+    def bands(name, *by):
+        q = F.percentile_approx("distance", [0.25, 0.5, 0.75], 10_000)
+        return F.broadcast(placed.where(~F.col("base_failed")).groupBy(*[F.col(c).alias(f"{name}_{c}") for c in by])
+                           .agg(q.alias(name), F.count("*").alias(f"{name}_texts")))
+
+    similar = bands("similar", "lang", "length").where(F.col("similar_texts") >= least_texts)
+    q = F.coalesce("similar", "all")
+    return (placed.join(bands("all", "lang"), F.col("lang").eqNullSafe(F.col("all_lang")), "left")
+            .join(similar, F.col("lang").eqNullSafe(F.col("similar_lang")) & (F.col("length") == F.col("similar_length")), "left")
+            .withColumn("inside", F.coalesce(F.col("distance").between(
+                q[1] - reach * (q[1] - q[0]), q[1] + reach * (q[2] - q[1])), F.lit(True))))
+
+
 def judge_quality(documents: DataFrame, least_words: int = 10, most_repeated: int = 20,
-                  width: float = 3.0) -> DataFrame:
+                  clean_rejected: float = 0.005) -> DataFrame:
     """Measures and verdict for every row of ``documents``.
 
     Returns ``doc_id``, ``n_words``, ``word_chars`` (code points in words),
@@ -70,10 +104,10 @@ def judge_quality(documents: DataFrame, least_words: int = 10, most_repeated: in
     ``log_perplexity`` and ``kept``.
 
     A character model counted over all texts scores each text.  Each language
-    has its own band, ``width`` times the distance between its quartiles below
-    the lower and above the upper one: texts below it repeat themselves, texts
-    above it are hardly language.  The band is set by the texts that pass the
-    word rules, and is wider for short texts, whose averages vary more.
+    has its own band, wide enough to reject only ``clean_rejected`` of its clean
+    texts: texts below it repeat themselves, texts above it are hardly language.
+    The band is set by the texts that pass the word rules, and is wider for
+    short texts, whose averages vary more.
 
     NULL texts count as empty and fail; rows without a language share a band;
     repeated rows give repeated results; other columns are ignored; an empty
@@ -85,11 +119,6 @@ def judge_quality(documents: DataFrame, least_words: int = 10, most_repeated: in
         .select("doc_id", "lang", "m.*")
         .withColumn("base_failed", (F.col("n_words") < least_words)
                     | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))), "text_measures")
-    quartiles = (measured.where(~F.col("base_failed")).groupBy("lang")
-                 .agg(F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000).alias("q")))
-    bands = quartiles.select(F.col("lang").alias("band_of"), F.col("q")[0].alias("lower"), F.col("q")[1].alias("upper"))
-    apart = (F.col("upper") - F.col("lower")) * width * F.sqrt(1 + 100 / F.greatest("n_words", F.lit(1)))
-    inside = F.coalesce(F.col("log_perplexity").between(F.col("lower") - apart, F.col("upper") + apart), F.lit(True))
-    return (measured.join(bands, F.col("lang").eqNullSafe(F.col("band_of")), "left")
+    return (_within_band(measured, clean_rejected)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    "log_perplexity", (~F.col("base_failed") & inside).alias("kept")))
+                    "log_perplexity", (~F.col("base_failed") & F.col("inside")).alias("kept")))
