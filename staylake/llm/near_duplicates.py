@@ -143,8 +143,8 @@ def first_of_each_group(documents: DataFrame, words: int = 3, max_bits: int = 2)
     the group has none.  Different texts under one id each stay.
     """
     leaders = (_groups(_fingerprints(documents, words), max_bits).where("leads")
-               .select(F.col("fingerprint").alias("leader"), F.col("component_id").alias("leader_id")))
-    rows = documents.select("doc_id", fingerprint("text", words).alias("fingerprint"), F.struct("*").alias("row"))
-    return (rows.join(leaders, (F.col("fingerprint") == F.col("leader")) & F.col("doc_id").eqNullSafe(F.col("leader_id")),
-                      "left_semi")
-            .dropDuplicates(["fingerprint"]).select("row.*"))
+               .select(F.struct(F.col("component_id").alias("doc_id"), "fingerprint").alias("key")))
+    # One key column for both steps, so that texts are shuffled once; in a struct, NULL equals NULL.
+    rows = documents.select(F.struct("doc_id", fingerprint("text", words).alias("fingerprint")).alias("key"),
+                            F.struct("*").alias("row"))
+    return rows.join(leaders, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
