@@ -12,6 +12,9 @@ Each module holds one operation that takes DataFrames and returns a DataFrame:
 * ``vector_search``    -- exact top-k inner products by the threshold algorithm.
 * ``quality_votes``    -- quality score voted by similar labelled documents.
 * ``personal_data``    -- personal data found by patterns, checksums and context.
+* ``filter_audit``     -- what text filters remove under every order of applying them.
+* ``repeated_passages`` -- long passages that occur again anywhere, cut byte for byte.
+* ``spelling_variants`` -- rare spellings and the common word one letter away.
 
 ``jobs`` applies them to the tables of a data folder.
 """

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from staylake.sources.tables import table_path
 
-from . import credentials, language, mixing, near_duplicates, packing, personal_data, quality_rules, quality_votes
-from . import token_files, tokens, vector_search
+from . import credentials, filter_audit, language, mixing, near_duplicates, packing, personal_data, quality_rules
+from . import quality_votes, repeated_passages, token_files, tokens, vector_search
 
 
 def _read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -98,3 +98,16 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     found = personal_data.personal_data(_read(spark, base_dir, "documents"))
     spans, checksum, counts = _digest(F.col("spans"), ["email", "ip", "card", "phone"], "kind")
     return found.select("doc_id", *counts, checksum, spans, F.col("spans.score").alias("scores"))
+
+
+def filter_audit_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five text filters removes from every source, in every order of applying them."""
+    return filter_audit.audit_text_filters(_read(spark, base_dir, "documents"), _read(spark, base_dir, "labels"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document is left without passages of 400 bytes or more that occur again."""
+    found = repeated_passages.cut_repeats(_read(spark, base_dir, "documents"), length=400)
+    removed = F.aggregate("spans", F.lit(0), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", F.col("n_bytes").cast("long").alias("n_bytes"), removed.cast("long").alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
