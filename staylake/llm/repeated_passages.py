@@ -40,74 +40,111 @@ from .arrow import batch_function
 # Windows per stretch, at most: first for whole texts, then for undecided stretches.
 WIDE, NARROW = 200, 20
 BLOCK = 1 << 20
+BATCH_ROWS = 20_000
 POSITION = np.uint64(0xFFFFFFFF)
 PLACE = ["doc_id", "text_hash", "first"]
-SUFFIX = "doc_id {id}, text_hash long, first int, last int, lead long, whole long, windows array<long>"
 
 
-def stretches(text: bytes, length: int, width: int) -> Iterator[tuple[int, int, int]]:
-    """``(pick, first window, last window)`` of all windows of ``text``, in order.
+def mix(numbers: np.ndarray) -> np.ndarray:
+    """Scatter 64-bit numbers: equal ones stay equal, near ones part."""
+    numbers = numbers * np.uint64(0x9E3779B97F4A7C15)
+    numbers ^= numbers >> np.uint64(32)
+    return numbers * np.uint64(0xD6E8FEB86659FD93)
 
-    Every window looks at its first ``width`` 8-byte strings, so what follows the
-    pick for ``length - width + 1`` bytes lies in all windows of the stretch.
+
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+BASE = 0x2545F4914F6CDD1B
+
+
+def stretches(text: bytes, length: int, width: int, wanted: np.ndarray | None = None) -> Iterator[tuple]:
+    """Cut the windows of ``text`` into stretches, one block of text after the other.
+
+    Yields ``start`` and bytes of the block and, counted from there, ``windows``
+    (only those ``wanted``, if given), where in them a stretch begins, and the pick
+    of each stretch.  Every window looks at its first ``width`` 8-byte strings, so
+    the ``length - width + 1`` bytes from the pick on lie in all windows of the stretch.
     """
     for start in range(0, len(text) - length + 1, BLOCK):
         part = text[start:start + BLOCK + length - 1]
-        windows = len(part) - length + 1
+        total = len(part) - length + 1
+        windows = np.arange(total) if wanted is None else np.flatnonzero(wanted[start:start + total])
+        if not len(windows):
+            continue
         octets = np.frombuffer(part, np.uint8).astype(np.uint64)
-        hashes = np.zeros(windows + width - 1, np.uint64)
+        strings = np.zeros(total + width - 1, np.uint64)
         for k in range(8):
-            hashes |= octets[k:k + len(hashes)] << np.uint64(8 * k)
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(32)
-        hashes *= np.uint64(0xD6E8FEB86659FD93)
+            strings |= octets[k:k + len(strings)] << np.uint64(8 * k)
         # The position in the low half finds the pick and settles ties.
-        ranked = hashes & ~POSITION | np.arange(len(hashes), dtype=np.uint64)
-        # Minimum of every ``width`` neighbours: of a block's end and the next one's start.
-        blocks = np.concatenate([ranked, np.full(-len(ranked) % width, ~np.uint64(0))]).reshape(-1, width)
-        ends = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-        starts = np.minimum.accumulate(blocks, axis=1).ravel()
-        picks = (np.minimum(ends[:windows], starts[width - 1:width - 1 + windows]) & POSITION).astype(np.int64)
-        first = np.flatnonzero(np.diff(picks, prepend=-1))
-        last = np.append(first[1:], windows) - 1
-        yield from zip((picks[first] + start).tolist(), (first + start).tolist(), (last + start).tolist())
+        ranked = mix(strings) & ~POSITION | np.arange(len(strings), dtype=np.uint64)
+        # Minimum of every ``width`` neighbours: of a row's end and the next one's start.
+        rows = np.concatenate([ranked, np.full(-len(ranked) % width, ~np.uint64(0))]).reshape(-1, width)
+        ends = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
+        starts = np.minimum.accumulate(rows, axis=1).ravel()
+        picks = (np.minimum(ends[:total], starts[width - 1:width - 1 + total]) & POSITION).astype(np.int64)[windows]
+        begins = np.flatnonzero((np.diff(picks, prepend=-1) != 0) | (np.diff(windows, prepend=-2) != 1))
+        yield start, part, windows, begins, picks[begins]
 
 
-def _signed(digest: int) -> int:
-    return digest - (1 << 64) if digest >> 63 else digest
+def window_hashes(part: bytes, length: int) -> np.ndarray:
+    """Hash of every window of ``part``, from running sums over its bytes."""
+    codes = BYTE_CODES[np.frombuffer(part, np.uint8)]
+    powers, inverse = (np.cumprod(np.full(len(part), base, np.uint64)) for base in (BASE, pow(BASE, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers)])
+    return ((sums[length:] - sums[:-length]) * inverse[:len(part) - length + 1]).view(np.int64)
+
+
+def _digests(pieces: Iterator[bytes], seed: int = 0) -> np.ndarray:
+    digest = xxhash.xxh3_64_digest
+    return np.frombuffer(b"".join([digest(p, seed) for p in pieces]), ">i8").astype(np.int64)
 
 
 def _suffixes(texts: DataFrame, length: int, width: int, split: bool) -> DataFrame:
     """One row per stretch: its place, digests of what its windows share and of all they cover.
 
-    With a column ``ranges`` only those ranges of windows are read; ``split``
-    adds a digest of every single window.
+    With a column ``ranges`` only those ranges of windows are read; ``split`` adds
+    a hash of every single window, which together with ``lead`` identifies it.
     """
-    digest = xxhash.xxh3_64_intdigest
-    schema = SUFFIX.format(id=texts.schema["doc_id"].dataType.simpleString())
+    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_hash long, first int, last int, " \
+             "lead long, whole long" + ", windows array<long>" * split
+    names = [column.split(" ")[0] for column in schema.split(", ")]
     shared = length - width + 1
 
+    def of_text(body, ranges):
+        wanted = None
+        if ranges is not None:
+            wanted = np.zeros(max(0, len(body) - length + 1), bool)
+            for r in ranges:
+                wanted[r["first"]:r["last"] + 1] = True
+        for start, part, windows, begins, picks in stretches(body, length, width, wanted):
+            first, last = windows[begins], windows[np.append(begins[1:], len(windows)) - 1]
+            yield (first + start, last + start, _digests(part[p:p + shared] for p in picks.tolist()),
+                   _digests((part[a:b + length] for a, b in zip(first.tolist(), last.tolist())), seed=1),
+                   *([np.diff(begins, append=len(windows)), window_hashes(part, length)[windows]] if split else []))
+
     def cut(batches):
         for batch in batches:
-            ids, hashes, bodies = batch.column("doc_id"), batch.column("text_hash"), batch.column("body")
+            bodies = batch.column("body")
             ranges = batch.column("ranges").to_pylist() if "ranges" in batch.schema.names else None
+            found, rows = [], []
+
+            def flush():
+                columns = [np.concatenate(c) for c in zip(*found)]
+                arrays = [batch.column(c).take(pa.array(np.concatenate(rows))) for c in names[:2]]
+                arrays += [pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.int32(), pa.int64(), pa.int64()))]
+                if split:
+                    arrays.append(pa.ListArray.from_arrays(
+                        pa.array(np.concatenate([[0], np.cumsum(columns[4])]), pa.int32()), pa.array(columns[5])))
+                found.clear(), rows.clear()
+                return pa.RecordBatch.from_arrays(arrays, names)
+
             for row in range(batch.num_rows):
-                body = bodies[row].as_py()
-                rows = []
-                for low, high in [(0, len(body) - length)] if ranges is None else map(dict.values, ranges[row]):
-                    part = body[low:high + length]
-                    rows += [(first + low, last + low, _signed(digest(part[pick:pick + shared])),
-                              _signed(digest(part[first:last + length], 1)),
-                              [_signed(digest(part[w:w + length], 2)) for w in range(first, last + 1)] if split else None)
-                             for pick, first, last in stretches(part, length, width)]
-                for at in range(0, len(rows), 10_000):
-                    some = rows[at:at + 10_000]
-                    same = pa.array(np.full(len(some), row))
-                    first, last, lead, whole, windows = zip(*some)
-                    yield pa.RecordBatch.from_arrays(
-                        [ids.take(same), hashes.take(same), pa.array(first, pa.int32()), pa.array(last, pa.int32()),
-                         pa.array(lead, pa.int64()), pa.array(whole, pa.int64()), pa.array(windows, pa.list_(pa.int64()))],
-                        [f.split(" ")[0] for f in schema.split(", ")])
+                for part in of_text(bodies[row].as_py(), ranges and ranges[row]):
+                    found.append(part)
+                    rows.append(np.full(len(part[0]), row))
+                    if sum(map(len, rows)) > BATCH_ROWS:
+                        yield flush()
+            if found:
+                yield flush()
 
     return texts.mapInArrow(cut, schema)
 

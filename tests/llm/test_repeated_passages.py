@@ -62,14 +62,21 @@ def test_many_copies_with_different_surroundings(spark):
 
 def test_long_text_is_read_in_blocks(monkeypatch):
     text = prose(8, 2000).encode()
-    whole = list(repeated_passages.stretches(text, 400, 50))
+
+    def picks():
+        found = {}
+        for start, part, windows, begins, chosen in repeated_passages.stretches(text, 400, 50):
+            assert text[start:start + len(part)] == part
+            sizes = np.diff(begins, append=len(windows))
+            assert sizes.max() <= 50
+            found.update(zip((windows + start).tolist(), (np.repeat(chosen, sizes) + start).tolist()))
+        assert sorted(found) == list(range(len(text) - 399))
+        assert all(w <= pick < w + 50 for w, pick in found.items())
+        return found
+
+    whole = picks()
     monkeypatch.setattr(repeated_passages, "BLOCK", 1000)
-    blocks = list(repeated_passages.stretches(text, 400, 50))
-    for found in (whole, blocks):
-        assert [w for _, a, b in found for w in range(a, b + 1)] == list(range(len(text) - 399))
-        assert all(b <= pick < a + 50 for pick, a, b in found)
-    picks = [{w: pick for pick, a, b in found for w in range(a, b + 1)} for found in (whole, blocks)]
-    assert picks[0] == picks[1]
+    assert picks() == whole
 
 
 def test_no_documents(spark):
