@@ -22,16 +22,16 @@ from .operators import reservations as res
 from .operators.children import child_flags as flags_of
 from .operators.children import child_groups as groups_of
 from .operators.children import with_child_flags
-from .operators.merge import (PartitionedTable, replace_groups, rows_above_high_water,
+from .operators.merge import (PartitionedTable, changed_groups, replace_groups, rows_above_high_water,
                               upsert_by_key, upsert_snapshot)
 from .operators.stays import expand_stay_days
 from .operators.versions import newest_per_key
-from .plans import daily, occupancy, pace, pos, publish, reports, revenue
+from .plans import bookings, daily, occupancy, pace, pos, publish, reports, revenue
 from .plans import reservation_tables as tables
 from .session import new_table_path, write_table
 from .sources import landing
 from .sources.tables import Tables, table_path
-from .streaming import ingest
+from .streaming import availability, ingest
 
 AS_OF = "2025-06-30"
 
@@ -150,6 +150,13 @@ def pos_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
                                     f"{root}/checkpoint")
 
 
+def live_availability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rooms sold and free per hotel and night, from the reservation feed read as a stream."""
+    t, root = Tables(spark, base_dir), new_table_path(spark, "live_availability")
+    return availability.live_availability(spark, table_path(base_dir, "reservations"), t.unit_groups, t.hotels,
+                                          f"{root}/log", f"{root}/checkpoint")
+
+
 def backfill_selection(spark: SparkSession, base_dir: str, field: str = "arrival",
                        start="2024-05-01", end="2024-06-01") -> DataFrame:
     return res.backfill_selection(_latest(Tables(spark, base_dir)), field, start, end)
@@ -527,36 +534,55 @@ def future_snapshot_export(spark: SparkSession, base_dir: str, as_of=AS_OF) -> D
     return spark.read.schema(snapshot.schema).option("header", True).csv(path)
 
 
-# ---------------------------------------------------------------- pace
+# ---------------------------------------------------------------- bookings over time and pace
+
+def bookings_as_seen(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    """Every booking as it stood on each comparison date."""
+    return bookings.bookings_as_seen(Tables(spark, base_dir).reservations, reports.pace_dates(as_of))
+
+
+def booking_pickup(spark: SparkSession, base_dir: str, as_of=AS_OF, days: int = 7) -> DataFrame:
+    """Room nights and revenue won and lost over the last week, per property and stay month."""
+    return bookings.booking_pickup(Tables(spark, base_dir).reservations, as_of, days)
+
 
 def _pace_days(t: Tables, as_of) -> DataFrame:
-    """Stay days of every reservation with codes and EUR revenue buckets."""
-    latest = _shared_latest(t)
-    stays = (res.unit_group_codes(latest, t.unit_groups)
+    """Stay days of every booking version that stood on a pace date, with EUR revenue.
+
+    Each day carries what has been posted for it (``room_eur`` and so on) and
+    what that version promised (``booked_room_eur`` and so on)."""
+    dates = reports.pace_dates(as_of)
+    # A booking may have stood in several versions; each gets an id of its own.
+    versions = write_table(
+        bookings.seen_versions(t.reservations, dates).withColumn("source_id", F.col("id"))
+        .withColumn("id", F.concat_ws("@", "id", F.element_at("seen_on", 1)))
+        .select("id", "source_id", "seen_on", "property_id", "status", "arrival", "departure", "cancelled_on", "adults",
+                "children_ages", "unit_group", "segment_code", "rate_plan", "slices"), "seen_bookings")
+    stays = (res.unit_group_codes(versions, t.unit_groups)
              .join(res.hotel_by_code2(t.hotels), F.right(F.col("property_id"), F.lit(2)) == F.col("code2"), "left")
-             .select(F.col("id").alias("source_id"), "hotel_id", "arrival", "departure", "booked_on",
+             .select("id", "source_id", "seen_on", "hotel_id", "arrival", "departure",
                      F.coalesce("cancelled_on", F.lit(dt.date(1900, 1, 1))).alias("cancelled_on"),
                      codes.status_code(F.col("status"), future=True).alias("status_code"),
                      codes.market_segment(F.col("segment_code"), F.col("rate_plan")).alias("segment"),
                      codes.rate_type(F.col("rate_plan")).alias("rate_type"), "bedroom", "adults"))
-    groups = groups_of(latest, t.hotels, t.child_bands)
-    days = (expand_stay_days(with_child_flags(stays, groups, id_col="source_id"))
-            .withColumnRenamed("room_night", "room_nights"))
-    pivot = revenue.future_revenue_pivot(_ledger(t, latest, as_of), t.revenue_accounts)
-    rev = pivot.select(F.col("owner_id").alias("source_id"), "date", "room", "fb", "other")
-    buckets = ["room", "fb", "other"]
-    facts = days.join(rev, ["source_id", "date"], "left").fillna(0, buckets)
-    facts = revenue.convert_currency(facts, t.hotels, t.fx_rates, buckets)
-    facts = revenue.convert_at_latest_rate(facts, t.hotels, t.fx_rates, buckets, per_currency=True)
-    return facts.withColumnRenamed("fb_eur", "fnb_eur")
+    groups = groups_of(versions, t.hotels, t.child_bands)
+    days = expand_stay_days(with_child_flags(stays, groups, id_col="id")).withColumnRenamed("room_night", "room_nights")
+    days = days.filter(pace.in_any_window(F.col("date"), dates))
+
+    promised = revenue.forecast_lines(versions.withColumn("status", F.lit("Confirmed")))
+    posted = folios.posted_lines(folios.folio_charges(t.folios), _latest(t), as_of, with_property=True)
+    lines = revenue.classified(promised.unionByName(posted, allowMissingColumns=True), t.service_names, t.revenue_accounts)
+    facts = pace.with_day_revenue(days, revenue.future_revenue_pivot(lines, t.revenue_accounts))
+    facts = revenue.convert_currency(facts, t.hotels, t.fx_rates, pace.AMOUNTS)
+    return revenue.convert_at_latest_rate(facts, t.hotels, t.fx_rates, pace.AMOUNTS, per_currency=True)
 
 
 def pace_measures(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
-    return pace.pace_measures(_pace_days(Tables(spark, base_dir), as_of), as_of)
+    return pace.pace_measures(_pace_days(Tables(spark, base_dir), as_of))
 
 
 def pace_report(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
-    return pace.pace_report(pace.pace_measures(_pace_days(Tables(spark, base_dir), as_of), as_of))
+    return pace.pace_report(pace.pace_measures(_pace_days(Tables(spark, base_dir), as_of)))
 
 
 def ready_snapshots(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
@@ -608,23 +634,21 @@ def _a_week_before(as_of) -> str:
     return (dt.date.fromisoformat(as_of) - dt.timedelta(days=7)).isoformat()
 
 
-def _recently_modified(staged: DataFrame, latest: DataFrame, as_of, days: int = 3) -> DataFrame:
-    """Staged rows of reservations whose newest version is at most ``days`` days old."""
-    recent = latest.filter(F.col("modified") >= utc_midnight(F.date_sub(as_date(as_of), days)))
-    return staged.join(recent.select(F.col("id").alias("source_id")), "source_id", "left_semi")
+def _changed(current: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Rows of reservations and outlets that are new or changed since the earlier run."""
+    return changed_groups(current, earlier, "source_id", ignore=("import_date", "batch_tag"))
 
 
 def publish_history_reservations(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
-    """Publish an earlier run (a week before) and then today's run on top of it."""
+    """Publish the run of a week before, then what has changed since."""
     t = Tables(spark, base_dir)
     latest = _shared_latest(t)
     before = _a_week_before(as_of)
-    earlier = _history_table(t, latest, before)
+    earlier = write_table(_history_table(t, latest, before), "staged_history_reservations")
     empty = earlier.select(*publish.HISTORY_RESERVATION_COLUMNS).limit(0)
     first = write_table(publish.publish_history_reservations(empty, earlier, before),
                         "published_history_reservations")
-    recent = _recently_modified(_history_table(t, latest, as_of), latest, as_of)
-    return publish.publish_history_reservations(first, recent, as_of)
+    return publish.publish_history_reservations(first, _changed(_history_table(t, latest, as_of), earlier), as_of)
 
 
 def publish_future_reservations(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
@@ -635,12 +659,12 @@ def publish_future_reservations(spark: SparkSession, base_dir: str, as_of=AS_OF)
 
 
 def publish_history_daily(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
-    """Publish a run of a week before, then today's rows of recently changed reservations."""
+    """Publish the run of a week before, then the stays that have changed since."""
     before = _a_week_before(as_of)
-    earlier = history_daily(spark, base_dir, before)
+    earlier = write_table(history_daily(spark, base_dir, before), "staged_history_daily")
     first = write_table(publish.publish_history_daily(earlier.limit(0), earlier, before), "published_history_daily")
-    staged = _recently_modified(history_daily(spark, base_dir, as_of), _latest(Tables(spark, base_dir)), as_of)
-    return publish.publish_history_daily(first, staged, as_of)
+    current = write_table(history_daily(spark, base_dir, as_of), "staged_history_daily")
+    return publish.publish_history_daily(first, _changed(current, earlier), as_of)
 
 
 def publish_future_daily(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
@@ -649,13 +673,12 @@ def publish_future_daily(spark: SparkSession, base_dir: str, as_of=AS_OF) -> Dat
 
 
 def publish_daily_detail(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
-    """Publish a run of a week before, then today's rows of recently changed reservations."""
+    """Publish the run of a week before, then the stays that have changed since."""
     before = _a_week_before(as_of)
-    earlier = daily_detail(spark, base_dir, before)
-    mapped = earlier.filter("reservation_no IS NOT NULL")
-    first = write_table(publish.publish_daily_detail(earlier.limit(0), mapped, before), "published_daily_detail")
-    staged = _recently_modified(daily_detail(spark, base_dir, as_of), _latest(Tables(spark, base_dir)), as_of)
-    return publish.publish_daily_detail(first, staged, as_of)
+    earlier = write_table(daily_detail(spark, base_dir, before), "staged_daily_detail")
+    first = write_table(publish.publish_daily_detail(earlier.limit(0), earlier, before), "published_daily_detail")
+    current = write_table(daily_detail(spark, base_dir, as_of), "staged_daily_detail")
+    return publish.publish_daily_detail(first, _changed(current, earlier), as_of)
 
 
 def publish_house_status(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -56,6 +56,23 @@ def update_where(df: DataFrame, scope: Column, assignments: dict[str, Column]) -
     return df.withColumns({c: F.when(inside, v).otherwise(F.col(c)) for c, v in assignments.items()})
 
 
+def changed_groups(current: DataFrame, earlier: DataFrame, key: str, ignore: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of ``current`` whose group has other rows than it had in ``earlier``, or is new.
+
+    Groups (rows with one ``key``) are compared by the number and the summed
+    checksums of their rows, so a hot key sends one row per task.  Columns named in
+    ``ignore``, such as the run's date, don't count.
+    """
+    columns = [c for c in current.columns if c not in ignore]
+
+    def summary(df):
+        checksum = F.xxhash64(*columns).cast("decimal(38,0)")
+        return df.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_n"), F.sum(checksum).alias("_checksum"))
+
+    same = summary(current).join(summary(earlier), ["_key", "_n", "_checksum"], "left_semi")
+    return current.join(same, current[key] == same["_key"], "left_anti")
+
+
 def high_water_mark(local: DataFrame, seq: str):
     """Largest sequence number stored locally (None for an empty table)."""
     return local.agg(F.max(seq)).first()[0]

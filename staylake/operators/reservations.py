@@ -20,9 +20,11 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     return newest_by_instant(raw, "id", "modified")
 
 
-def with_flat_attributes(res: DataFrame) -> DataFrame:
+def with_flat_attributes(res: DataFrame, *carry: str) -> DataFrame:
     """Add the flat reservation attributes next to the nested document fields.
 
+    Columns named in ``carry`` are kept as they are.
+
     Dates are the calendar dates written in the text (the hotel's own offset);
     ``modified`` becomes a UTC instant; ``nights`` may be negative for stays
     that depart before they arrive.
@@ -54,6 +56,7 @@ def with_flat_attributes(res: DataFrame) -> DataFrame:
         F.col("primaryGuest").alias("guest"),
         F.col("timeSlices").alias("slices"),
         F.col("totalGrossAmount.amount").alias("total_gross"),
+        *carry,
     )
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import instant
+from ..functions.dates import as_date, instant, local_date
 
 
 def newest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -28,3 +28,39 @@ def newest_by_instant(df: DataFrame, key: str, timestamp_text: str) -> DataFrame
     """Newest version by an ISO timestamp text compared as an instant."""
     return newest_per_key(df, [key], [instant(F.col(timestamp_text)).desc_nulls_last(),
                                       F.col(timestamp_text).desc_nulls_last()])
+
+
+def versions_as_seen(df: DataFrame, key: str, timestamp_text: str, dates: list, known_from: Column) -> DataFrame:
+    """The versions that stood on past ``dates``, each with the dates it stood on (``seen_on``).
+
+    On each date the newest version changed by then stands; before the first known
+    change the earliest version stands in, from ``known_from`` on.  A version that
+    stood on no date is left out.  Change dates are the calendar dates written in
+    ``timestamp_text``.
+
+    Only the newest version between two neighbouring dates can matter, so every task
+    first drops the others: at most one row per date and key crosses the network,
+    however often a document was polled.
+    """
+    days = sorted(dates)
+    listed = F.array(*[as_date(d) for d in days])
+
+    def position(day):
+        """Position in ``days`` of the first date on which something dated ``day`` is known; never if undated."""
+        return F.when(day.isNull(), len(days)).otherwise(F.size(F.filter(listed, lambda d: d < day)))
+
+    earliest = -1
+    at, text = F.unix_micros(instant(F.col(timestamp_text))), F.col(timestamp_text)
+    slots = F.array(position(local_date(text)), F.lit(earliest))
+    rows = (df.withColumn("_at", at).withColumn("_slot", F.explode(slots))
+            .withColumn("_order", F.when(F.col("_slot") == earliest, F.col("_at")).otherwise(-F.col("_at")))
+            .filter(F.col("_slot") < len(days)))
+    kept = newest_per_key(rows, [key, "_slot"], [F.col("_order").asc_nulls_last(), text.desc_nulls_last()])
+    newer = (Window.partitionBy(key).orderBy(F.col("_at").desc_nulls_last(), text.desc_nulls_last(), F.col("_slot").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    any_known = F.min(F.when(F.col("_slot") != earliest, F.col("_slot")))
+    until = F.when(F.col("_slot") == earliest, any_known.over(Window.partitionBy(key))).otherwise(any_known.over(newer))
+    start = F.when(F.col("_slot") == earliest, position(known_from)).otherwise(F.col("_slot"))
+    length = F.greatest(F.coalesce(until, F.lit(len(days))) - start, F.lit(0))
+    return (kept.withColumn("seen_on", F.slice(listed, start + 1, length))
+            .filter(F.size("seen_on") > 0).drop("_at", "_slot", "_order"))

@@ -4,13 +4,13 @@ For each pace date ``d`` (the last four days, the same four a year earlier and
 the same day two and three years earlier) the report gives, per hotel,
 market, stay month and status:
 
-* ``past``: stays dated on or before ``d`` (from four years back), booked by ``d``;
-* ``otb``:  stays dated after ``d`` (up to two years ahead) of reservations
-  booked by ``d`` and still departing after ``d``.
+* ``past``: stays dated on or before ``d`` (from four years back), with the revenue posted for them;
+* ``otb``:  stays dated after ``d`` (up to two years ahead) of bookings still
+  departing after ``d``, with the revenue they promised.
 
-The ten dates are a literal array exploded next to each stay day, so one pass
-over the stay facts serves every date with no join; the aggregation is
-partial per task before its single shuffle.
+Every booking counts in the version that stood on ``d``, not in today's.  A
+version carries the dates it stood on as an array, which is exploded only after
+revenue is joined; the aggregation is partial per task before its single shuffle.
 """
 
 from __future__ import annotations
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from ..functions.codes import CANCELLED_CODE, NO_SHOW_CODE, status_code
 from ..functions.dates import NOT_CANCELLED
 from ..operators.children import BANDS
-from .reports import pace_dates
 
+BUCKETS = {"room": "room", "fnb": "fb", "other": "other"}
+AMOUNTS = [*BUCKETS, *[f"booked_{b}" for b in BUCKETS]]
+PAST_YEARS, FUTURE_YEARS = 4, 2
 GROUP_KEYS = ["pace_date", "phase", "year", "month", "market", "hotel_id", "status_code"]
 
 
@@ -31,13 +33,40 @@ def _known_sum(amount: Column) -> Column:
     return F.when(F.count_if(amount.isNull()) == 0, F.sum(amount))
 
 
-def pace_measures(days: DataFrame, as_of, past_years: int = 4, future_years: int = 2) -> DataFrame:
+def in_any_window(day: Column, dates: list) -> Column:
+    """Whether ``day`` can count on any of ``dates``."""
+    years = [d.year for d in dates]
+    return F.year(day).between(min(years) - PAST_YEARS, max(years) + FUTURE_YEARS)
+
+
+def with_day_revenue(days: DataFrame, pivot: DataFrame) -> DataFrame:
+    """Add posted and promised revenue (``AMOUNTS``) to stay days of booking versions.
+
+    ``days`` have the version in ``id`` and the booking in ``source_id``; ``pivot``
+    has one row per day and owner, which is a version for promised revenue
+    and a booking for posted revenue.  Both are gathered per booking and day, so the
+    stay days are shuffled once.  Days without an amount have 0.
+    """
+    owner = F.col("owner_id")
+    of_day = (pivot.groupBy(F.substring_index(owner, "@", 1).alias("source_id"), "date")
+              .agg(F.collect_list(F.struct(owner, *[F.col(c).alias(b) for b, c in BUCKETS.items()])).alias("owners")))
+    joined = days.join(of_day, ["source_id", "date"], "left")
+
+    def amounts(of, prefix):
+        found = F.try_element_at(F.filter("owners", lambda o: o["owner_id"] == F.col(of)), F.lit(1))
+        return {f"{prefix}{b}": F.coalesce(found[b], F.lit(0)) for b in BUCKETS}
+
+    return joined.withColumns({**amounts("source_id", ""), **amounts("id", "booked_")}).drop("owners")
+
+
+def pace_measures(days: DataFrame, past_years: int = PAST_YEARS, future_years: int = FUTURE_YEARS) -> DataFrame:
     """Revenue (EUR) and volume per pace date, phase, stay month, market, hotel and status.
 
-    ``days`` are stay days, one row per reservation and date, with: source_id, hotel_id, date, segment,
-    status_code, booked_on, arrival, departure, cancelled_on, bedroom, day_role,
-    room_nights, rate_type, adults, the four child flags and the EUR buckets
-    room_eur, fnb_eur and other_eur.
+    ``days`` are stay days, one row per booking version and date, with: seen_on (the
+    pace dates on which the version stood), hotel_id, date, segment, status_code,
+    arrival, departure, cancelled_on, bedroom, day_role, room_nights, rate_type,
+    adults, the four child flags and the EUR amounts posted (room_eur, fnb_eur,
+    other_eur) and promised (the same with booked_ before).
 
     A booking counts while it was live on the pace date: later cancellations and
     no-shows still stand as confirmed.  Revenue counts every such stay day and
@@ -46,7 +75,6 @@ def pace_measures(days: DataFrame, as_of, past_years: int = 4, future_years: int
     and house use.  A NULL market has no volume,
     as in the established figures.
     """
-    dates = F.array(*[F.lit(x) for x in pace_dates(as_of)])
     d = F.col("pace_date")
     past = (F.col("date") <= d) & (F.year("date") >= F.year(d) - past_years)
     otb = ((F.col("date") > d) & (F.col("departure") > d)
@@ -58,9 +86,8 @@ def pace_measures(days: DataFrame, as_of, past_years: int = 4, future_years: int
     live = (F.when(dated, F.col("cancelled_on") > d)
             .when(F.col("status_code") == CANCELLED_CODE, False)
             .when(F.col("status_code") == NO_SHOW_CODE, F.col("arrival") > d).otherwise(True))
-    booked = F.col("booked_on") <= d
-    rows = (days.withColumn("pace_date", F.explode(dates))
-            .filter(live & booked & (past | otb))
+    rows = (days.withColumn("pace_date", F.explode("seen_on"))
+            .filter(live & (past | otb))
             .withColumn("status_code", F.when(gone, status_code(F.lit("Confirmed"), True)).otherwise(F.col("status_code")))
             .withColumn("phase", F.when(past, F.lit("past")).otherwise(F.lit("otb")))
             .withColumn("year", F.year("date")).withColumn("month", F.month("date"))
@@ -70,10 +97,9 @@ def pace_measures(days: DataFrame, as_of, past_years: int = 4, future_years: int
     guests = F.coalesce(F.col("adults"), F.lit(0))
     for b in BANDS:
         guests = guests + F.coalesce(F.col(f"flag_{b}"), F.lit(0))
+    earned = {b: F.when(F.col("phase") == "past", F.col(f"{b}_eur")).otherwise(F.col(f"booked_{b}_eur")) for b in BUCKETS}
     agg = rows.groupBy(*GROUP_KEYS).agg(
-        _known_sum(F.col("room_eur")).alias("rev_room"),
-        _known_sum(F.col("fnb_eur")).alias("rev_fnb"),
-        _known_sum(F.col("other_eur")).alias("rev_other"),
+        *[_known_sum(amount).alias(f"rev_{b}") for b, amount in earned.items()],
         F.sum(F.when(volume, F.col("room_nights")).otherwise(0)).cast("long").alias("room_nights"),
         # A reservation has one arrival day among its stay days, so counting
         # arrival rows counts distinct arriving reservations; a distinct

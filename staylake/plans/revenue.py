@@ -57,9 +57,7 @@ def revenue_ledger(latest: DataFrame, folio_feed: DataFrame, block_feed: DataFra
     in the raw name.  With ``expire_confirmed``, confirmed forecast lines dated
     before ``as_of`` are removed.
     """
-    # Room prices carry no service; they are room revenue like block room lines.
-    forecast = update_where(ledger.forecast_lines(latest), F.col("source") == "timeslices_room",
-                            {"account": F.lit(blk.ROOM_ACCOUNT)})
+    forecast = forecast_lines(latest)
     posted = folios.posted_lines(folios.folio_charges(folio_feed), latest, as_of, with_property=True)
     block_lines = (blk.block_forecast_lines(blk.block_nights(block_feed))
                    .drop("night_index").withColumnRenamed("open_units", "units"))
@@ -67,6 +65,11 @@ def revenue_ledger(latest: DataFrame, folio_feed: DataFrame, block_feed: DataFra
              .unionByName(block_lines, allowMissingColumns=True))
     if expire_confirmed:
         lines = ledger.expire_forecast_lines(lines, as_of)
+    return classified(lines, service_names, revenue_accounts).select(*LEDGER_COLUMNS)
+
+
+def classified(lines: DataFrame, service_names: DataFrame, revenue_accounts: DataFrame) -> DataFrame:
+    """Revenue lines, without tips and deposits, with their canonical name and account."""
     # The unclassified lines feed three steps (distinct names, name labels,
     # accounts); writing them once below the checkpoint folder cuts the
     # lineage so the feeds are not re-read and re-deduplicated for each step.
@@ -75,8 +78,15 @@ def revenue_ledger(latest: DataFrame, folio_feed: DataFrame, block_feed: DataFra
     canonical = classify.canonical_names(lines.select("name"), rules).select(
         "name", F.when(F.col("priority").isNotNull(), F.col("canonical"))
         .otherwise(room_code_name(F.col("name"))).alias("canonical"))
-    out = classify.classify_accounts(lines, rules, revenue_accounts, canonical)
-    return out.select(*LEDGER_COLUMNS)
+    return classify.classify_accounts(lines, rules, revenue_accounts, canonical)
+
+
+def forecast_lines(bookings: DataFrame) -> DataFrame:
+    """Room and included-service lines of slice-priced bookings.
+
+    Room prices carry no service; they are room revenue like block room lines."""
+    return update_where(ledger.forecast_lines(bookings), F.col("source") == "timeslices_room",
+                        {"account": F.lit(blk.ROOM_ACCOUNT)})
 
 
 def revenue_by_account(lines: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ replayed after a failure, or an older version arriving late, changes nothing.
 ``compact_versions`` folds the log into a newest-version table from time to
 time, so reads do not grow with the number of batches.
 
-Till revenue is an hourly aggregation over transactions deduplicated by id.
-No watermark is set: late transactions still count, at the price of keeping
-every seen transaction id and open hour in the state store.
+Till revenue is kept per hour.  Transactions go to a log partitioned by day, and
+each batch recounts only the hours it touches from there.  So the stream itself
+remembers nothing, and rows still count once however late or often they arrive.
 """
 
 from __future__ import annotations
@@ -43,7 +43,8 @@ def read_feed_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def _run_available(stream_writer, checkpoint: str) -> None:
+def run_available(stream_writer, checkpoint: str) -> None:
+    """Process all waiting input, then stop; the next run goes on from ``checkpoint``."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -59,7 +60,7 @@ def ingest_newest_versions(stream: DataFrame, key: str, timestamp_text: str, log
          .withColumn("_batch_id", F.lit(batch_id))
          .write.mode("append").parquet(log_path))
 
-    _run_available(stream.writeStream.foreachBatch(merge_batch), checkpoint)
+    run_available(stream.writeStream.foreachBatch(merge_batch), checkpoint)
 
 
 def current_versions(spark: SparkSession, log_path: str, key: str, timestamp_text: str,
@@ -127,19 +128,21 @@ def incremental_folios(spark: SparkSession, feed_path: str, log_path: str, check
 def pos_hourly_stream(spark: SparkSession, feed_path: str, log_path: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Till revenue per point of sale and hour, updated as transactions stream in."""
-    stream = read_feed_stream(spark, feed_path, POS_TRANSACTIONS, max_files_per_trigger)
-    unique = stream.dropDuplicates(["transaction_id"])
-    hourly = (unique
-              .groupBy("pos_id", F.window("sold_at", "1 hour").alias("w"))
-              .agg(F.count("*").alias("transactions"), F.sum("net").cast(MONEY).alias("net")))
-
-    def append_updates(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("pos_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "transactions", "net", F.lit(batch_id).alias("_batch_id"))
-         .write.mode("append").parquet(log_path))
+    sales_path, totals_path = f"{log_path}/sales", f"{log_path}/totals"
+    hour = F.date_trunc("hour", "sold_at").cast("timestamp").alias("window_start")
+
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        sales = batch.dropDuplicates(["transaction_id"]).withColumn("day", F.to_date("sold_at"))
+        sales.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(sales_path)
+        touched = batch.select("pos_id", F.to_date("sold_at").alias("day"), hour).distinct()
+        # Only the folders of the days in the batch are read.
+        logged = spark.read.schema(sales.schema).parquet(sales_path).withColumn("window_start", hour)
+        (logged.join(touched, ["day", "pos_id", "window_start"], "left_semi").dropDuplicates(["transaction_id"])
+         .groupBy("pos_id", "window_start").agg(F.count("*").alias("transactions"), F.sum("net").cast(MONEY).alias("net"))
+         .withColumn("_batch_id", F.lit(batch_id)).write.mode("append").parquet(totals_path))
 
-    _run_available(hourly.writeStream.outputMode("update").foreachBatch(append_updates), checkpoint)
-    updates = spark.read.parquet(log_path)
-    final = newest_per_key(updates, ["pos_id", "window_start"], [F.col("_batch_id").desc()])
-    return final.select("pos_id", F.col("window_start").cast("timestamp").alias("window_start"),
-                        F.col("window_end").cast("timestamp").alias("window_end"), "transactions", "net")
+    stream = read_feed_stream(spark, feed_path, POS_TRANSACTIONS, max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(recount), checkpoint)
+    final = newest_per_key(spark.read.parquet(totals_path), ["pos_id", "window_start"], [F.col("_batch_id").desc()])
+    return final.select("pos_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                        "transactions", "net")

@@ -1,11 +1,13 @@
 """Publishing and table maintenance in two loads, and reruns."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from staylake import jobs
+from staylake.functions.codes import UNPUBLISHED_HOTELS
+from staylake.operators import merge
 from staylake.plans import publish
 
 
@@ -21,6 +23,37 @@ def test_published_rows_are_numbered_and_unique(spark, data_dir, job, keys):
     assert all(r.reservation_no is not None for r in rows)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("job, staged, keys, excluded", [
+    ("publish_history_reservations", "history_reservations", ["reservation_no"], UNPUBLISHED_HOTELS),
+    ("publish_history_daily", "history_daily", ["reservation_no", "date"], UNPUBLISHED_HOTELS),
+    ("publish_daily_detail", "daily_detail", ["reservation_no", "date", "account"], ()),
+])
+def test_two_loads_publish_everything_that_one_would(spark, data_dir, folder, job, staged, keys, excluded):
+    """No stay is lost between the loads, nor one that has changed since kept as it was."""
+    base = str(data_dir / folder)
+    published = getattr(jobs, job)(spark, base)
+    columns = [c for c in published.columns if c not in ("import_date", "batch_tag")]
+    found = {tuple(r[k] for k in keys): tuple(r[c] for c in columns) for r in published.collect()}
+    wanted = publish.publishable(getattr(jobs, staged)(spark, base), excluded).select(*columns).collect()
+    assert wanted
+    # Two reservations may share a number; one of them is published.
+    expected = defaultdict(list)
+    for r in wanted:
+        expected[tuple(r[k] for k in keys)].append(tuple(r))
+    assert not [key for key, rows in expected.items() if found.get(key) not in rows]
+
+
+def test_changed_groups_are_new_shorter_longer_or_different(spark):
+    # Made-up rows: a is as before, b lost a row, c gained one, d changed, e is new; the run's date differs everywhere.
+    before = [("a", 1, 0), ("a", None, 0), ("b", 1, 0), ("b", 2, 0), ("c", 1, 0), ("d", 1, 0), ("gone", 1, 0)]
+    now = [("a", None, 1), ("a", 1, 1), ("b", 1, 1), ("c", 1, 1), ("c", 1, 1), ("d", None, 1), ("e", 1, 1), (None, 1, 1)]
+    schema = "k string, v int, run int"
+    changed = merge.changed_groups(spark.createDataFrame(now, schema), spark.createDataFrame(before, schema), "k", ("run",))
+    assert sorted(map(tuple, changed.collect()), key=str) == sorted(
+        [r for r in now if r[0] != "a"], key=str)
+
+
 def test_house_status_of_unknown_hotels_survives_a_rerun(spark):
     # Made-up rows; two hotels are missing from the reference list.
     staged = spark.createDataFrame([(None, "X1", "2025-06-01", 3), (None, "X2", "2025-06-01", 4), (5, "A", "2025-06-01", 5)],

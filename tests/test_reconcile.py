@@ -13,7 +13,7 @@ from staylake.functions import codes
 from staylake.functions.codes import RATE_TYPES
 from staylake.functions.text import NON_REVENUE_WORDS
 from staylake.operators.children import BANDS
-from staylake.plans import pace
+from staylake.plans import bookings, pace
 from staylake.plans.reports import pace_dates
 from staylake.plans.revenue import HISTORY_SOURCES
 from staylake.sources.tables import Tables
@@ -175,7 +175,7 @@ def test_pace_measures_by_brute_force(spark, data_dir):
         for r in days:
             never = r.cancelled_on == dt.date(1900, 1, 1)
             gone = r.cancelled_on <= d if not never else r.status_code == 2 or (r.status_code == 3 and r.arrival <= d)
-            if gone or r.booked_on is None or r.booked_on > d:
+            if gone or d not in r.seen_on:
                 continue
             past = r.date <= d and r.date.year >= d.year - 4
             otb = r.date > d and r.departure > d and r.date.year <= d.year + 2
@@ -184,7 +184,8 @@ def test_pace_measures_by_brute_force(spark, data_dir):
             key = (d, "past" if past else "otb", r.date.year, r.date.month, r.segment, r.hotel_id,
                    confirmed if r.status_code in (2, 3) else r.status_code)
             e = expected[key]
-            e["rev_room"] += float("nan") if r.room_eur is None else r.room_eur
+            earned = r.room_eur if past else r.booked_room_eur
+            e["rev_room"] += float("nan") if earned is None else earned
             volume = (r.bedroom == 1 and r.day_role not in (3, -1)
                       and r.rate_type != 4)
             if volume:
@@ -192,7 +193,7 @@ def test_pace_measures_by_brute_force(spark, data_dir):
                 e["guest_nights"] += (r.adults or 0) + sum(r[f"flag_{b}"] or 0 for b in BANDS)
                 if r.day_role == 1:
                     e["reservations"].add(r.source_id)
-    got = pace.pace_measures(spark.createDataFrame(days), as_of).collect()
+    got = pace.pace_measures(spark.createDataFrame(days)).collect()
     assert len(got) == len(expected)
     for r in got:
         e = expected[(r.pace_date, r.phase, r.year, r.month, r.market, r.hotel_id, r.status_code)]
@@ -205,6 +206,32 @@ def test_pace_measures_by_brute_force(spark, data_dir):
                 (e["room_nights"], len(e["reservations"]), e["guest_nights"])
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_pace_agrees_with_the_bookings_as_seen(spark, data_dir, folder):
+    """On every date, the books hold the nights of the bookings live on it and what their slices then promised."""
+    t = Tables(spark, str(data_dir / folder))
+    dates = pace_dates(jobs.AS_OF)
+    bedrooms = {r.unit_group for r in t.unit_groups.collect() if r.unit_type.lower() == "bedroom"}
+    versions = {(d, v.id): v for v in bookings.seen_versions(t.reservations, dates).collect() for d in v.seen_on}
+    nights, promised, live = Counter(), defaultdict(Decimal), set()
+    for r in bookings.bookings_as_seen(t.reservations, dates).filter("live").collect():
+        d, v = r.seen_on, versions[r.seen_on, r.id]
+        live.add((d, r.id))
+        group = v.unit_group[:2] if v.unit_group in codes.UNIT_GROUP_VARIANTS else v.unit_group
+        stay = [x for x in _days(v.arrival, v.departure) if x > d and v.departure > d and x.year <= d.year + 2]
+        if group in bedrooms and RATE_TYPES.get(v.rate_plan) != 4:
+            nights[d] += sum(x < v.departure for x in stay)
+        promised[d] += sum(s.baseAmount.netAmount for s in v.slices or [] if s.serviceDate in stay)
+    days = jobs._pace_days(t, jobs.AS_OF)
+    got = pace.pace_measures(days).filter("phase = 'otb'").groupBy("pace_date").agg(F.sum("room_nights").alias("n"))
+    assert {r.pace_date: r.n for r in got.collect() if r.n} == {d: n for d, n in nights.items() if n}
+    booked = defaultdict(Decimal)
+    for r in days.select("source_id", "date", "departure", "booked_room", F.explode("seen_on").alias("d")).collect():
+        if (r.d, r.source_id) in live and r.date > r.d < r.departure and r.date.year <= r.d.year + 2:
+            booked[r.d] += r.booked_room
+    assert {d: x for d, x in booked.items() if x} == {d: x for d, x in promised.items() if x}
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_out_of_stay_revenue_closes_the_gap_to_the_ledger(spark, data_dir, folder):
     base = str(data_dir / folder)

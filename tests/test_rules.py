@@ -213,15 +213,16 @@ def test_live_bookings_and_unknown_revenue_on_a_pace_date(spark):
             ("cancelled before", 2, dt.date(2024, 6, 1), 40.0), ("cancelled undated", 2, never, 80.0),
             ("no-show later", 3, never, 160.0)]
     days = spark.createDataFrame(
-        [(i, 1, day, "LEISURE", code, dt.date(2024, 1, 1), day, dt.date(2024, 7, 12), gone, 1, 1, 1, 1, 2, eur, 0.0, 0.0)
+        [([dt.date(2024, 6, 30)], i, 1, day, "LEISURE", code, day, dt.date(2024, 7, 12), gone, 1, 1, 1, 1, 2, eur, 0.0, 0.0)
          for i, code, gone, eur in rows],
-        "source_id string, hotel_id int, date date, segment string, status_code int, booked_on date, arrival date, "
+        "seen_on array<date>, source_id string, hotel_id int, date date, segment string, status_code int, arrival date, "
         "departure date, cancelled_on date, bedroom int, day_role int, room_nights int, rate_type int, adults int, "
-        "room_eur double, fnb_eur double, other_eur double").withColumns({f"flag_{b}": F.lit(0) for b in BANDS})
-    seen = pace.pace_measures(days, "2025-06-30").where("pace_date = '2024-06-30'")
+        "booked_room_eur double, booked_fnb_eur double, booked_other_eur double").withColumns(
+        {**{f"flag_{b}": F.lit(0) for b in BANDS}, **{f"{b}_eur": F.lit(1000.0) for b in pace.BUCKETS}})
+    seen = pace.pace_measures(days)
     assert seen.agg(F.sum("rev_room"), F.sum("room_nights")).first()[:] == (190.0, 3)
-    unknown = pace.pace_measures(days.withColumn("room_eur", F.expr("nullif(room_eur, 20.0)")), "2025-06-30")
-    assert unknown.where("pace_date = '2024-06-30' AND rev_room IS NOT NULL").agg(F.sum("rev_room")).first()[0] != 190.0
+    unknown = pace.pace_measures(days.withColumn("booked_room_eur", F.expr("nullif(booked_room_eur, 20.0)")))
+    assert unknown.where("rev_room IS NOT NULL").agg(F.sum("rev_room")).first()[0] != 190.0
     snapshots = spark.createDataFrame([(day, 1.0), (day, None), (never, 2.0)], "import_date date, room_eur double")
     assert [r.import_date for r in pace.ready_snapshots(snapshots).collect()] == [never]
 

@@ -1,15 +1,23 @@
 """Streams over feeds split into several files equal the batch results,
 survive a restart from their checkpoint, and ignore replayed or late files."""
 
+import datetime as dt
 import shutil
 import uuid
+from collections import Counter
+from decimal import Decimal
 
+import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from staylake import jobs
 from staylake.sources.schemas import RESERVATIONS
-from staylake.streaming import ingest
+from staylake.sources.tables import Tables
+from staylake.sql import reference_sql
+from staylake.streaming import availability, ingest
+from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
 
 def _split(src, folder, parts):
@@ -73,6 +81,77 @@ def test_pos_hourly_counts_late_and_repeated_rows(spark, data_dir, tmp_path):
     assert got == want
 
 
+def test_late_sales_recount_only_their_hours(spark, tmp_path):
+    """Made-up sales: a refund that arrives a year late, and a file delivered twice."""
+    def land(name, rows):
+        schema = "transaction_id long, pos_id string, sold_at timestamp, net decimal(18,8), payment_type int"
+        made = spark.createDataFrame([(i, p, dt.datetime.fromisoformat(at), Decimal(n), 1) for i, p, at, n in rows], schema)
+        pq.write_table(made.toArrow(), landing / name)
+
+    def run():
+        found = ingest.pos_hourly_stream(spark, str(landing), str(tmp_path / "log"), str(tmp_path / "ck"), 1).collect()
+        return {(r.pos_id, r.window_start.isoformat()): (r.transactions, float(r.net)) for r in found}
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    first = [(1, "a", "2024-05-01T10:05:00", 10), (2, "a", "2024-05-01T10:59:00", 5), (3, "b", "2024-05-01T10:00:00", 7)]
+    land("1.parquet", first)
+    assert run() == {("a", "2024-05-01T10:00:00"): (2, 15.0), ("b", "2024-05-01T10:00:00"): (1, 7.0)}
+    land("2.parquet", [(4, "a", "2025-05-01T10:00:00", 1)])
+    land("3.parquet", first)
+    land("4.parquet", [(5, "a", "2024-05-01T10:30:00", -5)])
+    assert run() == {("a", "2024-05-01T10:00:00"): (3, 10.0), ("b", "2024-05-01T10:00:00"): (1, 7.0),
+                     ("a", "2025-05-01T10:00:00"): (1, 1.0)}
+    assert not list((tmp_path / "ck").glob("state/**/*.delta"))
+
+
+@pytest.mark.parametrize("newest_first", [True, False])
+def test_availability_in_any_order_over_restarts_and_replays(spark, data_dir, tmp_path, newest_first):
+    base = str(data_dir / "odd")
+    t = Tables(spark, base)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    parts = _split(data_dir / "odd" / "reservations.parquet", tmp_path, 4)
+    for i, part in enumerate(parts if newest_first else reversed(parts)):
+        shutil.copy(part, landing / f"{i}.parquet")
+        if i != 1:
+            result = availability.live_availability(spark, str(landing), t.unit_groups, t.hotels, str(tmp_path / "log"),
+                                                    str(tmp_path / "ck"), max_files_per_trigger=1)
+    # Delivering a file again changes nothing, nor does a batch that wrote its rows twice.
+    shutil.copy(parts[2], landing / "again.parquet")
+    result = availability.live_availability(spark, str(landing), t.unit_groups, t.hotels, str(tmp_path / "log"),
+                                            str(tmp_path / "ck"))
+    expected = rows_of_duck(duck(base), reference_sql()["live_availability"], result.columns)
+    assert expected and not diff(rows_of_spark(result, result.columns), expected)
+    log = spark.read.parquet(str(tmp_path / "log"))
+    twice = availability.rooms_free(log.unionByName(log.filter("_batch_id = 1")), t.hotels)
+    assert not diff(rows_of_spark(twice, twice.columns), expected)
+
+
+def test_moved_and_cancelled_stays_free_their_rooms(spark):
+    """Made-up versions of two bookings, arriving in mixed order."""
+    kept = [("A", 1, "v1", "H", 10, 3), ("A", 2, "v2", "H", 11, 3), ("B", 5, "v1", "H", 10, 1), ("B", 6, "v2", "H", 10, 0)]
+
+    class State:
+        def __init__(self):
+            self.value = None
+        exists = property(lambda self: self.value is not None)
+        get = property(lambda self: self.value)
+
+        def update(self, value):
+            self.value = value
+
+    for order in ([0, 1, 2, 3], [1, 0, 3, 2], [3, 1, 0, 2], [2, 0, 1, 3, 0, 2]):
+        states, sold = {"A": State(), "B": State()}, Counter()
+        for at in order:
+            key, *version = kept[at]
+            batch = pd.DataFrame([version], columns=["at", "version", "property_id", "first", "nights"])
+            for changed in availability.change_of_nights((key,), iter([batch]), states[key]):
+                for _, first, nights, change in changed.itertuples(index=False):
+                    sold.update({night: change for night in range(first, first + nights)})
+        assert {n: c for n, c in sold.items() if c} == {11: 1, 12: 1, 13: 1}
+
+
 def test_compacted_version_log_reads_like_the_whole_log(spark, data_dir, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
