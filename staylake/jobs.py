@@ -26,7 +26,7 @@ from .operators.merge import (PartitionedTable, changed_groups, replace_groups,
                               upsert_by_key, upsert_snapshot)
 from .operators.stays import expand_stay_days
 from .operators.versions import newest_per_key
-from .plans import bookings, daily, occupancy, pace, pos, publish, reports, revenue
+from .plans import bookings, daily, ledger_updates, occupancy, pace, pos, publish, reports, revenue
 from .plans import reservation_tables as tables
 from .session import new_table_path, write_table
 from .sources import landing
@@ -442,6 +442,20 @@ def revenue_ledger(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame
     return _ledger(t, _shared_latest(t), as_of)
 
 
+def ledger_changes(spark: SparkSession, base_dir: str, as_of=AS_OF, days: int = 3) -> DataFrame:
+    """Store the ledger of ``days`` ago, carry it forward to ``as_of`` and list the owners whose lines changed."""
+    t, since = Tables(spark, base_dir), dt.date.fromisoformat(as_of) - dt.timedelta(days=days)
+    known = [feed.filter(local_date(F.col(stamp)) <= as_date(since)) for feed, stamp in
+             ((t.reservations, "modified"), (t.folios, "updated"), (t.group_blocks, "modified"))]
+    stored = write_table(revenue.revenue_ledger(res.latest_reservations(known[0]), *known[1:], t.service_names,
+                                                t.revenue_accounts, since), "revenue_ledger")
+    feeds = t.reservations, t.folios, t.group_blocks
+    touched = write_table(ledger_updates.touched_owners(*feeds, since, as_of), "touched_owners")
+    ledger_now = write_table(ledger_updates.carry_forward(stored, touched, *feeds, t.service_names, t.revenue_accounts, as_of),
+                             "revenue_ledger")
+    return ledger_updates.changed_lines(stored, touched, ledger_now, as_of)
+
+
 def history_revenue_pivot(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     t = Tables(spark, base_dir)
     return revenue.history_revenue_pivot(_ledger(t, _shared_latest(t), as_of), t.revenue_accounts)
@@ -571,7 +585,8 @@ def _pace_days(t: Tables, as_of) -> DataFrame:
 
     promised = revenue.forecast_lines(versions.withColumn("status", F.lit("Confirmed")))
     posted = folios.posted_lines(folios.folio_charges(t.folios), _latest(t), as_of, with_property=True)
-    lines = revenue.classified(promised.unionByName(posted, allowMissingColumns=True), t.service_names, t.revenue_accounts)
+    lines = revenue.classified(promised.unionByName(posted, allowMissingColumns=True).withColumn("units", F.lit(1)),
+                               t.service_names, t.revenue_accounts)
     facts = pace.with_day_revenue(days, revenue.future_revenue_pivot(lines, t.revenue_accounts))
     facts = revenue.convert_currency(facts, t.hotels, t.fx_rates, pace.AMOUNTS)
     return revenue.convert_at_latest_rate(facts, t.hotels, t.fx_rates, pace.AMOUNTS, per_currency=True)

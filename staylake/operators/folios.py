@@ -8,7 +8,7 @@ elsewhere.  Posted lines carry the ledger's common columns::
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, local_date
@@ -44,6 +44,13 @@ def _first_tokens(col, n: int = 2):
     return F.substring_index(col, "-", n)
 
 
+def charge_owner(kind: str, folio_id: str, charge_id: str) -> Column:
+    """Who a charge belongs to: the reservation named by its folio, the group member named
+    by the charge itself, or the outlet folio."""
+    return (F.when(F.col(kind) == "reservation", _first_tokens(F.col(folio_id)))
+            .when(F.col(kind) == "booking", _first_tokens(F.col(charge_id))).otherwise(F.col(folio_id)))
+
+
 def _line(df: DataFrame, owner, status, source: str) -> DataFrame:
     return df.select("folio_id", "charge_id", owner.alias("owner_id"),
                      F.col("service_date").alias("date"), "name", F.lit("0").alias("account"),
@@ -89,13 +96,11 @@ def posted_lines(charges: DataFrame, latest: DataFrame, as_of, with_property: bo
     union of ``folio_lines``, ``group_folio_lines`` and ``external_folio_lines``.
     """
     kind = F.col("kind")
-    owner = (F.when(kind == "reservation", _first_tokens(F.col("folio_id")))
-             .when(kind == "booking", _first_tokens(F.col("charge_id"))))
     cols = [F.col("id").alias("owner_id"), F.lower("status").alias("owner_status")]
     if with_property:
         cols.append(F.col("property_id").alias("owner_property"))
     lines = (charges.filter(kind.isin("reservation", "booking"))
-             .withColumn("owner_id", owner)
+             .withColumn("owner_id", charge_owner("kind", "folio_id", "charge_id"))
              .join(latest.select(*cols), "owner_id", "left"))
     live = (kind == "reservation") & F.col("owner_status").isin("inhouse", "checkedout")
     group_posted = ((kind == "booking") & F.col("owner_id").rlike("[0-9]$")

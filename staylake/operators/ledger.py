@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codes import pricing_route
@@ -98,7 +98,11 @@ def extra_service_lines(services: DataFrame) -> DataFrame:
                     d["amount"]["grossAmount"].alias("gross"), F.lit("services").alias("source")))
 
 
+def is_expired(as_of) -> Column:
+    """Whether a line forecasts a confirmed stay before ``as_of``; a NULL status or date never has."""
+    return F.coalesce((F.lower("status") == "confirmed") & (F.col("date") < as_date(as_of)), F.lit(False))
+
+
 def expire_forecast_lines(ledger: DataFrame, as_of) -> DataFrame:
     """Drop confirmed forecast lines dated before ``as_of``; NULL status or date stay."""
-    expired = (F.lower("status") == "confirmed") & (F.col("date") < as_date(as_of))
-    return ledger.filter(~F.coalesce(expired, F.lit(False)))
+    return ledger.filter(~is_expired(as_of))

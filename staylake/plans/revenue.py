@@ -57,6 +57,13 @@ def revenue_ledger(latest: DataFrame, folio_feed: DataFrame, block_feed: DataFra
     in the raw name.  With ``expire_confirmed``, confirmed forecast lines dated
     before ``as_of`` are removed.
     """
+    lines = ledger_lines(latest, folio_feed, block_feed, as_of, expire_confirmed)
+    return classified(lines, service_names, revenue_accounts)
+
+
+def ledger_lines(latest: DataFrame, folio_feed: DataFrame, block_feed: DataFrame, as_of,
+                 expire_confirmed: bool = True) -> DataFrame:
+    """Forecast and posted lines of the ledger, not classified yet."""
     forecast = forecast_lines(latest)
     posted = folios.posted_lines(folios.folio_charges(folio_feed), latest, as_of, with_property=True)
     block_lines = (blk.block_forecast_lines(blk.block_nights(block_feed))
@@ -65,11 +72,11 @@ def revenue_ledger(latest: DataFrame, folio_feed: DataFrame, block_feed: DataFra
              .unionByName(block_lines, allowMissingColumns=True))
     if expire_confirmed:
         lines = ledger.expire_forecast_lines(lines, as_of)
-    return classified(lines, service_names, revenue_accounts).select(*LEDGER_COLUMNS)
+    return lines
 
 
 def classified(lines: DataFrame, service_names: DataFrame, revenue_accounts: DataFrame) -> DataFrame:
-    """Revenue lines, without tips and deposits, with their canonical name and account."""
+    """Ledger lines, without tips and deposits, with their canonical name and account."""
     # The unclassified lines feed three steps (distinct names, name labels,
     # accounts); writing them once below the checkpoint folder cuts the
     # lineage so the feeds are not re-read and re-deduplicated for each step.
@@ -78,7 +85,8 @@ def classified(lines: DataFrame, service_names: DataFrame, revenue_accounts: Dat
     canonical = classify.canonical_names(lines.select("name"), rules).select(
         "name", F.when(F.col("priority").isNotNull(), F.col("canonical"))
         .otherwise(room_code_name(F.col("name"))).alias("canonical"))
-    return classify.classify_accounts(lines, rules, revenue_accounts, canonical)
+    out = classify.classify_accounts(lines, rules, revenue_accounts, canonical)
+    return out.select(*LEDGER_COLUMNS)
 
 
 def forecast_lines(bookings: DataFrame) -> DataFrame:
