@@ -605,6 +605,27 @@ def ready_snapshots(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFram
     return pace.ready_snapshots(_future_daily(Tables(spark, base_dir), as_of, imports, latest_rate=False))
 
 
+# ---------------------------------------------------------------- guests and their bills
+
+def guest_register(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    """Guest register of all arrived stays."""
+    return bookings.guest_register(_latest(Tables(spark, base_dir)), as_of)
+
+
+def billing_reconciliation(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    """Expected against posted revenue of every departed guest."""
+    t = Tables(spark, base_dir)
+    latest = _latest(t)
+    owned = _posted(t, latest, as_of).filter(F.col("source") != "folios_external")
+    return bookings.billing_reconciliation(latest, revenue.revenue_charge_lines(owned))
+
+
+def unclassified_charges(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    """Posted charge names missing from the service dictionary, with the closest known name."""
+    t = Tables(spark, base_dir)
+    return revenue.unclassified_charges(_ledger(t, _shared_latest(t), as_of), t.service_names)
+
+
 # ---------------------------------------------------------------- merges and publishing
 
 def replace_folio_ledger(spark: SparkSession, base_dir: str, as_of=AS_OF, lookback_days: int = 3) -> DataFrame:

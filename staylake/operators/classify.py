@@ -49,6 +49,41 @@ def canonical_names(names: DataFrame, rules: DataFrame) -> DataFrame:
         "name", F.coalesce("rule.pattern", "name").alias("canonical"), F.col("rule.priority").cast("int").alias("priority"))
 
 
+def closest_patterns(names: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rule with an account whose pattern needs the fewest one-letter edits to become each name.
+
+    ``names`` has a ``name`` column; the result has ``name, suggestion, distance``.
+    Case and outer blanks of names don't count; ``%`` is an ordinary character;
+    equally close patterns go by priority.  Without any such rule there is no row.
+
+    First the pattern that shares most pairs of letters with a name gives a distance
+    that the closest one cannot exceed.  Since every edit changes the length by one at
+    most, only patterns whose length is within that distance are then compared.
+    """
+    known = rules.filter(F.col("account").isNotNull()).select("priority", "pattern", F.lower("pattern").alias("wanted"))
+    texts = names.select("name", F.lower(F.trim("name")).alias("text"))
+
+    def pairs(text):
+        return F.explode(F.array_distinct(F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(text) - 1, F.lit(1))), lambda i: F.substring(text, i, F.lit(2)))))
+
+    distinct = texts.select("text").distinct()
+    shared = (distinct.select("text", pairs("text").alias("pair"))
+              .join(known.select("wanted", pairs("wanted").alias("pair")).distinct(), "pair")
+              .groupBy("text", "wanted").agg(F.count("*").alias("pairs")))
+    likely = shared.groupBy("text").agg(F.max(F.struct("pairs", "wanted")).alias("best"))
+    # A name that shares nothing can still be rewritten into the shortest pattern.
+    shortest = known.agg(F.min(F.length("wanted"))).first()[0] or 0
+    bound = F.coalesce(F.levenshtein("text", "best.wanted"), F.greatest(F.length("text"), F.lit(shortest)))
+    lengths = F.sequence(F.greatest(F.length("text") - F.col("bound"), F.lit(1)), F.length("text") + F.col("bound"))
+    near = (distinct.join(likely, "text", "left").withColumn("bound", bound)
+            .select("text", F.explode(lengths).alias("length"))
+            .join(known.withColumn("length", F.length("wanted")), "length"))
+    best = near.groupBy("text").agg(F.min(F.struct(
+        F.levenshtein("text", "wanted").alias("distance"), "priority", "pattern")).alias("best"))
+    return texts.join(best, "text").select("name", F.col("best.pattern").alias("suggestion"), "best.distance")
+
+
 def accounts_by_pattern(rules: DataFrame) -> DataFrame:
     """Smallest non-NULL account per pattern, keyed by the lower-cased pattern."""
     return (rules.filter(F.col("account").isNotNull())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import codes, dates
@@ -56,6 +56,9 @@ def with_flat_attributes(res: DataFrame, *carry: str) -> DataFrame:
         F.col("primaryGuest").alias("guest"),
         F.col("timeSlices").alias("slices"),
         F.col("totalGrossAmount.amount").alias("total_gross"),
+        F.col("unit.name").alias("unit_name"),
+        F.col("company.id").alias("company_id"),
+        F.col("externalCode").alias("external_code"),
         *carry,
     )
 
@@ -97,16 +100,17 @@ def scopes(latest: DataFrame, as_of, go_live="2024-05-01", lookback_days: int |
     )
 
 
-def geo_keys(latest: DataFrame) -> DataFrame:
+def geo_key_columns() -> tuple[Column, Column]:
     """Nationality and residence keys; both use the nationality country."""
     cc = F.coalesce(F.col("guest.nationalityCountryCode"), F.lit("XX"))
     postcode = F.coalesce(F.col("guest.address.postalCode"), F.lit("XXX"))
     city = F.coalesce(F.col("guest.address.city"), F.lit("XXX"))
-    return latest.select(
-        "id",
-        F.concat(cc, F.lit("_XXX_XXX")).alias("nationality_key"),
-        F.concat_ws("_", cc, postcode, city).alias("residence_key"),
-    )
+    return (F.concat(cc, F.lit("_XXX_XXX")).alias("nationality_key"),
+            F.concat_ws("_", cc, postcode, city).alias("residence_key"))
+
+
+def geo_keys(latest: DataFrame) -> DataFrame:
+    return latest.select("id", *geo_key_columns())
 
 
 def unit_group_codes(latest: DataFrame, unit_groups: DataFrame,

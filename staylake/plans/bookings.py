@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.codes import is_live
 from ..functions.dates import as_date, local_date, month_start, to_pydate
-from ..operators.reservations import with_flat_attributes
+from ..operators.reservations import geo_key_columns, with_flat_attributes
 from ..operators.versions import versions_as_seen
 from ..sources.schemas import MONEY
 
@@ -76,3 +77,33 @@ def booking_pickup(raw: DataFrame, as_of, days: int = 7) -> DataFrame:
     changed = F.col("nights_now") - F.col("nights_before") - F.col("nights_new") + F.col("nights_lost")
     return counted.select("property_id", "month", "nights_before", "nights_now", "nights_new", "nights_lost",
                           changed.alias("nights_changed"), "net_before", "net_now")
+
+
+def guest_register(latest: DataFrame, as_of) -> DataFrame:
+    """Who has stayed, in which room, from where, how old and for which company.
+
+    ``latest`` are the newest reservation versions; what only an older version
+    knew is not filled in."""
+    born, arrival = F.col("guest.birthDate"), F.col("arrival")
+    had_birthday = F.date_format(arrival, "MMdd") >= F.date_format(born, "MMdd")
+    age = F.year(arrival) - F.year(born) - F.when(had_birthday, 0).otherwise(1)
+    arrived = latest.filter(is_live(F.col("status")) & (arrival <= as_date(as_of)))
+    return arrived.select(
+        "id", "property_id", "unit_name", "arrival", "departure", born.alias("birth_date"),
+        F.when(born.isNotNull(), age).alias("age"), *geo_key_columns(), "company_id", "external_code", "adults",
+        "children", local_date(F.col("modified_text")).alias("modified_on"))
+
+
+def billing_reconciliation(latest: DataFrame, posted: DataFrame) -> DataFrame:
+    """What each departed guest should have paid against what was posted.
+
+    ``posted`` are ledger lines of reservation and group folios without tips and
+    deposits.  They are summed per owner before the join, so departed guests without a
+    folio stay and busy owners cost no more than others."""
+    paid = posted.groupBy(F.col("owner_id").alias("id")).agg(F.count("*").alias("lines"), F.sum("gross").alias("gross"))
+    departed = latest.filter(F.lower("status") == "checkedout").join(paid, "id", "left")
+    gross = F.coalesce("gross", F.lit(0)).cast(MONEY)
+    return departed.select(
+        "id", "property_id", "departure", F.col("total_gross").cast(MONEY).alias("expected_gross"),
+        F.coalesce("lines", F.lit(0)).alias("posted_lines"), gross.alias("posted_gross"),
+        (gross - F.col("total_gross")).cast(MONEY).alias("difference"))

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from ..functions.codes import LEGACY_FEED_HOTELS, UNPUBLISHED_HOTELS
 from ..functions.dates import as_date
 from ..operators.merge import replace_groups, upsert_by_key
+from .reservation_tables import GUEST_COLUMNS
 
 HISTORY_RESERVATION_COLUMNS = [
     "reservation_no", "lead_no", "hotel_id", "reservation_key", "source_id", "booking_id", "arrival",
     "departure", "booked_on", "cancelled_on", "import_date", "status_code", "channel_no", "rate_plan",
     "rate_type", "unit_group", "category_no", "bedroom", "segment", "nationality_key", "residence_key",
-    "adults", "children_ages", "rooms", "batch_tag",
+    "adults", "children_ages", "rooms", "batch_tag", *GUEST_COLUMNS,
 ]
 
 

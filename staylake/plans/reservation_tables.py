@@ -18,16 +18,19 @@ from ..functions import codes
 from ..functions.dates import NOT_CANCELLED, as_date, local_date, utc_midnight
 from ..operators import blocks as blk
 from ..operators import folios
-from ..operators.reservations import hotel_by_code2, newest_number_per_key
+from ..operators.reservations import geo_key_columns, hotel_by_code2, newest_number_per_key
 
 GO_LIVE = "2024-05-01"
 
+# Outlet and block stand-ins have no guest, so these are NULL for them.
+GUEST_COLUMNS = ["birth_date", "company_id", "external_code", "unit_name", "modified_on"]
+
 RESERVATION_COLUMNS = [
     "reservation_key", "source_id", "booking_id", "lead_key", "property_id", "code2", "hotel_id",
     "reservation_no", "lead_no", "arrival", "departure", "booked_on", "cancelled_on", "import_date",
     "status", "status_code", "channel_no", "rate_plan", "rate_type", "unit_group", "category_no",
     "bedroom", "unit_type", "segment", "nationality_key", "residence_key", "adults", "children_ages",
-    "rooms", "batch_tag",
+    "rooms", "batch_tag", *GUEST_COLUMNS,
 ]
 
 
@@ -39,7 +42,6 @@ def _recent(df: DataFrame, as_of, lookback_days: int | None) -> DataFrame:
 
 
 def _coded(latest: DataFrame, future: bool) -> DataFrame:
-    cc = F.coalesce(F.col("guest.nationalityCountryCode"), F.lit("XX"))
     return latest.select(
         F.col("id").alias("source_id"), "booking_id", "property_id", "arrival", "departure",
         "booked_on", F.coalesce("cancelled_on", F.lit(NOT_CANCELLED)).alias("cancelled_on"),
@@ -49,11 +51,9 @@ def _coded(latest: DataFrame, future: bool) -> DataFrame:
         codes.normalise_unit_group(F.col("unit_group")).alias("unit_group"),
         "unit_type",
         codes.market_segment(F.col("segment_code"), F.col("rate_plan")).alias("segment"),
-        F.concat(cc, F.lit("_XXX_XXX")).alias("nationality_key"),
-        F.concat_ws("_", cc, F.coalesce(F.col("guest.address.postalCode"), F.lit("XXX")),
-                    F.coalesce(F.col("guest.address.city"), F.lit("XXX"))).alias("residence_key"),
-        "adults", F.to_json(F.col("children_ages")).alias("children_ages"),
-        F.lit(1).alias("rooms"),
+        *geo_key_columns(), "adults", F.to_json(F.col("children_ages")).alias("children_ages"),
+        F.lit(1).alias("rooms"), F.col("guest.birthDate").alias("birth_date"), "company_id", "external_code",
+        "unit_name", local_date(F.col("modified_text")).alias("modified_on"),
         *(["import_date"] if "import_date" in latest.columns else []))
 
 
@@ -101,7 +101,7 @@ def history_reservations(latest: DataFrame, folio_feed: DataFrame, hotels: DataF
                          F.lit("XX_XXX_XXX").alias("nationality_key"),
                          F.lit("XX_XXX_XXX").alias("residence_key"), "adults",
                          F.lit(None).cast("string").alias("children_ages"), F.lit(1).alias("rooms")))
-    rows = _coded(real, future=False).unionByName(stand_ins)
+    rows = _coded(real, future=False).unionByName(stand_ins, allowMissingColumns=True)
     return _enrich(rows, hotels, unit_groups, id_map, "category_no", as_of, "feed_history_reservations")
 
 
@@ -142,6 +142,6 @@ def future_reservations(latest: DataFrame, block_feed: DataFrame, hotels: DataFr
         _block_segment(F.col("rate_plan")).alias("segment"),
         F.lit("XX_XXX_XXX").alias("nationality_key"), F.lit("XX_XXX_XXX").alias("residence_key"),
         "adults", F.lit(None).cast("string").alias("children_ages"), "rooms")
-    rows = _coded(real, future=True).unionByName(stands)
+    rows = _coded(real, future=True).unionByName(stands, allowMissingColumns=True)
     return _enrich(rows, hotels, unit_groups, id_map, "future_category_no", as_of,
                    "feed_future_reservations")

@@ -97,6 +97,21 @@ def forecast_lines(bookings: DataFrame) -> DataFrame:
                         {"account": F.lit(blk.ROOM_ACCOUNT)})
 
 
+def unclassified_charges(ledger: DataFrame, service_names: DataFrame) -> DataFrame:
+    """Posted names that no dictionary rule covers, with their revenue and the closest known name.
+
+    Names that a rule labels as non-revenue are no gap; lines without a name are left out."""
+    rules = classify.service_dictionary(service_names)
+    gaps = write_table(
+        ledger.filter((F.col("account") == "0") & F.col("name").isNotNull()
+                      & F.lower("source").isin(*[s.lower() for s in HISTORY_SOURCES]))
+        .groupBy("name").agg(F.count("*").alias("lines"), F.sum("net").cast(MONEY).alias("net"),
+                             F.min("date").alias("first_date"), F.max("date").alias("last_date")), "unclassified_names")
+    known = classify.canonical_names(gaps, rules).filter("priority IS NOT NULL")
+    unknown = gaps.join(known, "name", "left_anti")
+    return unknown.join(classify.closest_patterns(unknown, rules), "name", "left")
+
+
 def revenue_by_account(lines: DataFrame) -> DataFrame:
     """Exact net and gross sums per owner, account and day."""
     return (lines.groupBy("owner_id", "account", "date")

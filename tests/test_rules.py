@@ -6,11 +6,14 @@ All reservations, folios, blocks and names below are made up for the tests.
 import datetime as dt
 import json
 import re
+from collections import defaultdict
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from staylake import jobs
 from staylake.functions import codes, text
 from staylake.operators import blocks as blk
 from staylake.operators import classify, merge
@@ -22,6 +25,7 @@ from staylake.plans import occupancy, pace, revenue
 from staylake.plans.reports import pace_dates
 from staylake.sources import schemas
 from staylake.sources.landing import as_documents
+from staylake.sources.tables import Tables
 
 D = dt.date
 M = Decimal
@@ -267,3 +271,87 @@ def test_dictionary_patterns_with_quotes_backslashes_and_no_rules(spark):
     assert {(r.name, r.canonical, r.priority) for r in none} == {(n, n, None) for n in
                                                                  ("the chef's menu", "a\\b (X) extra",
                                                                   "50 now off", "plain")}
+
+
+def edits(a: str, b: str) -> int:
+    """Fewest one-letter insertions, deletions and replacements that turn ``a`` into ``b``."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        previous, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(previous[j] + 1, row[-1] + 1, previous[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_closest_patterns_equal_a_comparison_of_all(spark):
+    # Made-up rules and names; "Tax" has no account, "Tee%" occurs twice.
+    rules = [(1, "Breakfast", "1"), (2, "Tea", "2"), (3, "Tee%", "3"), (4, "Tee%", "3"), (5, "Tax", None), (6, "Spa entry", "4"),
+             (7, "Küche", "5"), (8, "x", "6")]
+    names = ["Brekfast", " breakfast ", "TEE", "tee%", "", "  ", "Tax", "Spaentry", "Kuche", "q", "qqqqqqqqqq", "a" * 243,
+             "Spa breakfast entry", "t", "_%"]
+    table = spark.createDataFrame(rules, "priority int, pattern string, account string")
+    got = classify.closest_patterns(spark.createDataFrame([(n,) for n in names], "name string"), table)
+    expected = {}
+    for n in names:
+        distance, _, pattern = min((edits(n.strip(" ").lower(), p.lower()), i, p) for i, p, account in rules if account)
+        expected[n] = (pattern, distance)
+    assert {r.name: (r.suggestion, r.distance) for r in got.collect()} == expected
+    assert classify.closest_patterns(spark.createDataFrame([("a",)], "name string"), table.filter("account IS NULL")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_unclassified_charges_by_brute_force(spark, data_dir, folder):
+    base = str(data_dir / folder)
+    known = {r.name for r in jobs.canonical_service_names(spark, base).collect() if r.priority is not None}
+    rules = [r for r in jobs.service_dictionary(spark, base).collect() if r.account is not None]
+    lines = defaultdict(list)
+    for r in jobs.revenue_ledger(spark, base).collect():
+        if r.source in ("folios", "folios_Booking", "folios_external") and r.account == "0" and r.name is not None:
+            lines[r.name].append(r)
+    expected = set()
+    for name in lines.keys() - known:
+        distance, _, pattern = min((edits(name.strip(" ").lower(), r.pattern.lower()), r.priority, r.pattern) for r in rules)
+        own = lines[name]
+        expected.add((name, len(own), sum(r.net for r in own), min(r.date for r in own), max(r.date for r in own),
+                      pattern, distance))
+    got = jobs.unclassified_charges(spark, base).collect()
+    assert expected and len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_guest_register_by_brute_force(spark, data_dir, folder):
+    """Every register row is what a newest version of its reservation says; several may share the newest instant."""
+    base = str(data_dir / folder)
+    versions = defaultdict(list)
+    for r in Tables(spark, base).reservations.collect():
+        versions[r.id].append(r)
+    expected = {}
+    for key, rows in versions.items():
+        newest = max(dt.datetime.fromisoformat(r.modified) for r in rows)
+        expected[key] = []
+        for r in rows:
+            arrival, departure, modified = (D.fromisoformat(x[:10]) for x in (r.arrival, r.departure, r.modified))
+            if dt.datetime.fromisoformat(r.modified) < newest:
+                continue
+            if r.status.lower() not in ("inhouse", "checkedout") or arrival > D(2025, 6, 30):
+                expected[key].append(None)
+                continue
+            guest, home = r.primaryGuest, r.primaryGuest.address or Row(postalCode=None, city=None)
+            born, country = guest.birthDate, guest.nationalityCountryCode or "XX"
+            age = born and arrival.year - born.year - ((arrival.month, arrival.day) < (born.month, born.day))
+            expected[key].append((
+                key, r.property.id, r.unit and r.unit.name, arrival, departure, born, age, f"{country}_XXX_XXX",
+                "_".join([country, "XXX" if home.postalCode is None else home.postalCode, "XXX" if home.city is None else home.city]),
+                r.company and r.company.id, r.externalCode, r.adults, len(r.childrenAges or []), modified))
+    got = {r.id: tuple(r) for r in jobs.guest_register(spark, base).collect()}
+    assert got and not [key for key, rows in expected.items() if got.get(key) not in rows]
+
+
+def test_reservation_tables_hold_the_guest_attributes(spark, data_dir):
+    base = str(data_dir / "sf0.01")
+    register = {r.id: r for r in jobs.guest_register(spark, base).collect()}
+    columns = ["birth_date", "company_id", "external_code", "unit_name", "modified_on"]
+    rows = [r for r in jobs.history_reservations(spark, base).collect() if r.source_id in register]
+    assert rows and all([r[c] for c in columns] == [register[r.source_id][c] for c in columns] for r in rows)
+    assert all(any(r[c] is not None for r in rows) for c in columns)
+    assert set(columns) <= set(jobs.future_reservations(spark, base).columns)
