@@ -136,7 +136,8 @@ def secrets_in_documents(documents: DataFrame, ledger: DataFrame | None = None)
 def mask_secrets(documents: DataFrame) -> DataFrame:
     """``documents`` with every secret overwritten by as many asterisks.
 
-    Texts keep their length; rows without a secret are unchanged.
+    Texts keep their length; rows without a secret are unchanged.  Every row stays
+    one row, repeated ones too; NULL texts stay NULL.
     """
     def start():
         def mask(text, spans):
@@ -148,7 +149,8 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
                                              pa.string())
 
     versions = documents.select(F.col("doc_id").alias("path"), F.col("text").cast("string").alias("text"))
-    ledger = scan_unseen(versions).where(F.size("spans") > 0).select(
+    # Repeated rows of one path have one ledger row each.
+    ledger = scan_unseen(versions).where(F.size("spans") > 0).dropDuplicates(["blob"]).select(
         F.col("blob").alias("__blob"), F.col("spans").alias("__spans"))
     marked = documents.join(ledger, content_address() == F.col("__blob"), "left")
     masked = F.when(F.col("__spans").isNull(), F.col("text")).otherwise(
