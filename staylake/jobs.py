@@ -322,6 +322,11 @@ def prorated_stay_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.prorated_stay_lines(_latest(Tables(spark, base_dir)))
 
 
+def extra_service_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of the extra services booked on top of the rate."""
+    return ledger.extra_service_lines(Tables(spark, base_dir).extra_services)
+
+
 def expire_forecast_lines(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     latest = _latest(Tables(spark, base_dir))
     forecast = ledger.room_lines(latest).unionByName(ledger.included_service_lines(latest))
@@ -722,6 +727,13 @@ def publish_house_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish.publish_house_status(staged.limit(0), staged)
 
 
+def purge_legacy_feed(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    """The published future days without the legacy system's recent rows, once the new feed has delivered."""
+    published = Tables(spark, base_dir).published_future
+    delivered = publish.recent_import_dates(published.filter(F.col("batch_tag").contains("_new_")), as_of)
+    return publish.purge_legacy_feed(published, delivered, as_of, legacy_tag="%guestfuturedaily_2%")
+
+
 def recent_import_dates(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     t = Tables(spark, base_dir)
     latest = _latest(t)

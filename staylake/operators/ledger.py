@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import pricing_route
 from ..functions.dates import as_date
+from ..sources.schemas import MONEY
+from .versions import newest_per_key
 
 DEFAULT_NET_FACTOR = 0.90
 
@@ -85,17 +87,24 @@ def prorated_stay_lines(latest: DataFrame, net_factors: dict[str, float] | None
                     (F.col("gross") * F.col("factor")).alias("net"), "gross"))
 
 
-def extra_service_lines(services: DataFrame) -> DataFrame:
-    """One line per extra service and date.
+def extra_service_lines(polls: DataFrame) -> DataFrame:
+    """One line per reservation, extra service and date, from the newest poll.
 
-    ``services`` holds one row per booked service: ``owner_id``,
-    ``service struct<code, name>`` and ``dates array<struct<serviceDate, amount>>``.
+    ``polls`` hold ``reservation_id``, ``fetched_at`` and the nested ``services``.  A
+    service is known by its code, ignoring case, or by its name where the code is
+    missing; booked twice for one date it gives one line with the sum.
     """
+    newest = newest_per_key(polls, ["reservation_id"], [F.col("fetched_at").desc_nulls_last()])
     d = F.col("d")
-    return (services.select("owner_id", "service", F.explode("dates").alias("d"))
-            .select("owner_id", d["serviceDate"].alias("date"), F.col("service.name").alias("name"),
-                    F.col("service.code").alias("account"), d["amount"]["netAmount"].alias("net"),
-                    d["amount"]["grossAmount"].alias("gross"), F.lit("services").alias("source")))
+    dated = (newest.select("reservation_id", F.explode("services").alias("s"))
+             .select("reservation_id", "s.service", F.explode("s.dates").alias("d")))
+    code, name = F.col("service.code"), F.col("service.name")
+    return (dated.groupBy(F.col("reservation_id").alias("owner_id"), d["serviceDate"].alias("date"),
+                          F.lower(F.coalesce(code, name)).alias("known_by"))
+            .agg(F.min(name).alias("name"), F.min(code).alias("account"),
+                 F.sum(d["amount"]["netAmount"]).cast(MONEY).alias("net"),
+                 F.sum(d["amount"]["grossAmount"]).cast(MONEY).alias("gross"))
+            .select("owner_id", "date", "name", "account", "net", "gross", F.lit("services").alias("source")))
 
 
 def is_expired(as_of) -> Column:

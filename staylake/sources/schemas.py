@@ -165,6 +165,24 @@ MAINTENANCE_COUNTS = _s(
     ("fetched_at", TimestampNTZType()),
 )
 
+EXTRA_SERVICES = _s(
+    ("reservation_id", StringType()),
+    ("fetched_at", TimestampNTZType()),
+    ("services", ArrayType(_s(
+        ("service", _s(("code", StringType()), ("name", StringType()))),
+        ("dates", ArrayType(_s(("serviceDate", DateType()), ("amount", AMOUNTS))))))),
+)
+
+PUBLISHED_FUTURE = _s(
+    ("batch_tag", StringType()),
+    ("import_date", DateType()),
+    ("hotel_id", IntegerType()),
+    ("reservation_no", LongType()),
+    ("date", DateType()),
+    ("room_nights", IntegerType()),
+    ("room_net", MONEY),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "reservations": RESERVATIONS,
     "folios": FOLIOS,
@@ -178,9 +196,12 @@ SCHEMAS: dict[str, StructType] = {
     "service_names": SERVICE_NAMES,
     "revenue_accounts": REVENUE_ACCOUNTS,
     "maintenance_counts": MAINTENANCE_COUNTS,
+    "extra_services": EXTRA_SERVICES,
+    "published_future": PUBLISHED_FUTURE,
 }
 
 # Feeds grow with the business; reference lists keep a fixed size.
-FEEDS = ("reservations", "folios", "group_blocks", "pos_transactions", "reservation_ids")
+FEEDS = ("reservations", "folios", "group_blocks", "pos_transactions", "reservation_ids", "extra_services",
+         "published_future")
 REFERENCE_LISTS = ("hotels", "fx_rates", "unit_groups", "child_bands", "service_names",
                    "revenue_accounts", "maintenance_counts")

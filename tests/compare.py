@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ("reservations", "folios", "group_blocks", "pos_transactions", "reservation_ids", "hotels",
           "fx_rates", "unit_groups", "child_bands", "service_names", "revenue_accounts",
-          "maintenance_counts")
+          "maintenance_counts", "extra_services", "published_future")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
