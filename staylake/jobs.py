@@ -28,7 +28,7 @@ from .operators.stays import expand_stay_days
 from .operators.versions import newest_per_key
 from .plans import bookings, daily, ledger_updates, occupancy, pace, pos, publish, reports, revenue
 from .plans import reservation_tables as tables
-from .session import new_table_path, write_table
+from .session import new_table_path, replace_table, write_table
 from .sources import landing
 from .sources.tables import Tables, table_path
 from .streaming import availability, ingest
@@ -40,14 +40,16 @@ def _latest(t: Tables) -> DataFrame:
     return res.latest_reservations(t.reservations)
 
 
-def _shared_latest(t: Tables) -> DataFrame:
+def _shared_latest(t: Tables, nested: bool = True) -> DataFrame:
     """Newest reservation versions for jobs that read them in several branches.
 
     Written once as Parquet below the checkpoint folder, so the feed is
     deduplicated once per job instead of once per branch, and later stages
-    restart from files rather than from the feed.
+    restart from files rather than from the feed.  Without ``nested``, guests and
+    time slices, which make up most of a document, are left out.
     """
-    return write_table(_latest(t), "newest_reservations")
+    latest = _latest(t)
+    return write_table(latest if nested else latest.drop("guest", "slices"), "newest_reservations")
 
 
 def _all_charge_names(t: Tables) -> DataFrame:
@@ -225,12 +227,12 @@ def stay_days(spark: SparkSession, base_dir: str) -> DataFrame:
 def child_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every child with its hotel's age band; the whole table is replaced each run."""
     t = Tables(spark, base_dir)
-    return write_table(groups_of(_latest(t), t.hotels, t.child_bands), "child_groups")
+    return replace_table(groups_of(_latest(t), t.hotels, t.child_bands), "child_groups")
 
 
 def child_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    latest = _shared_latest(t)
+    latest = _shared_latest(t, nested=False)
     return flags_of(latest.select("id"), groups_of(latest, t.hotels, t.child_bands))
 
 
@@ -302,7 +304,7 @@ def monthly_occupancy_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def house_status(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    latest = _shared_latest(t)
+    latest = _shared_latest(t, nested=False)
     groups = groups_of(latest, t.hotels, t.child_bands)
     return (occupancy.house_status(latest, t.unit_groups, t.hotels, t.maintenance_counts, groups)
             .orderBy("hotel_id", "date"))
@@ -692,11 +694,18 @@ def publish_history_reservations(spark: SparkSession, base_dir: str, as_of=AS_OF
     return publish.publish_history_reservations(first, _changed(_history_table(t, latest, as_of), earlier), as_of)
 
 
+def _day_before(as_of) -> str:
+    return (dt.date.fromisoformat(as_of) - dt.timedelta(days=1)).isoformat()
+
+
 def publish_future_reservations(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    """Publish yesterday's snapshot, then today's next to it."""
     t = Tables(spark, base_dir)
-    staged = _future_table(t, _latest(t), as_of)
-    target = staged.select(*publish.HISTORY_RESERVATION_COLUMNS).limit(0)
-    return publish.publish_future_reservations(target, staged, as_of)
+    latest, before = _shared_latest(t), _day_before(as_of)
+    earlier = _future_table(t, latest, before)
+    empty = earlier.select(*publish.HISTORY_RESERVATION_COLUMNS).limit(0)
+    first = write_table(publish.publish_future_reservations(empty, earlier, before), "published_future_reservations")
+    return publish.publish_future_reservations(first, _future_table(t, latest, as_of), as_of)
 
 
 def publish_history_daily(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
@@ -709,8 +718,11 @@ def publish_history_daily(spark: SparkSession, base_dir: str, as_of=AS_OF) -> Da
 
 
 def publish_future_daily(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
-    staged = future_daily(spark, base_dir, as_of)
-    return publish.publish_future_daily(staged.limit(0), staged, as_of)
+    """Publish yesterday's snapshot days, then today's next to them."""
+    before = _day_before(as_of)
+    earlier = future_daily(spark, base_dir, before)
+    first = write_table(publish.publish_future_daily(earlier.limit(0), earlier, before), "published_future_daily")
+    return publish.publish_future_daily(first, future_daily(spark, base_dir, as_of), as_of)
 
 
 def publish_daily_detail(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:

@@ -105,13 +105,14 @@ def block_stand_ins(blocks: DataFrame) -> DataFrame:
 
 def block_night_stand_ins(blocks: DataFrame) -> DataFrame:
     """One stand-in per open block night, carrying the block's real status."""
-    dated = distinct_blocks(blocks).select(
-        F.col("id").alias("block_id"), local_date(F.col("from")).alias("arrival"),
-        local_date(F.col("to")).alias("departure"), "status")
-    nights = block_nights(blocks).filter(F.col("open_units") > 0)
-    return (nights.drop("status").join(dated, "block_id")
-            .select("block_id", "night_index", "night", F.col("open_units").alias("rooms"),
-                    "arrival", "departure", block_status_code(F.col("status")).alias("status_code")))
+    s = F.col("s")
+    open_units = s["blockedUnits"] - s["pickedUnits"]
+    return (distinct_blocks(blocks)
+            .select(F.col("id").alias("block_id"), local_date(F.col("from")).alias("arrival"),
+                    local_date(F.col("to")).alias("departure"), "status", F.posexplode("timeSlices").alias("night_index", "s"))
+            .filter(open_units > 0)
+            .select("block_id", F.col("night_index").cast("int").alias("night_index"), local_date(s["from"]).alias("night"),
+                    open_units.alias("rooms"), "arrival", "departure", block_status_code(F.col("status")).alias("status_code")))
 
 
 def block_pickup(blocks: DataFrame) -> DataFrame:

@@ -25,12 +25,12 @@ def pos_daily_revenue(pos: DataFrame, hotels: DataFrame) -> DataFrame:
     """Till net per hotel and day, from each hotel's launch date."""
     tills = (min_per_key(hotels, "pos_id", "hotel_id", "pos_launch")
              .filter(F.col("pos_launch").isNotNull()))
-    sales = (distinct_transactions(pos)
+    # Most rows that don't count go before the shuffle that drops repeated ones.
+    sales = (pos
              .filter(F.col("payment_type").isNotNull()
                      & ~F.col("payment_type").isin(*EXCLUDED_PAYMENT_TYPES))
-             .select("pos_id", F.to_date("sold_at").alias("day"), "net"))
-    return (sales.join(tills, "pos_id", "inner")
-            .filter(F.col("day") >= F.col("pos_launch"))
+             .select("transaction_id", "pos_id", F.to_date("sold_at").alias("day"), "net"))
+    return (distinct_transactions(sales.join(tills, "pos_id", "inner").filter(F.col("day") >= F.col("pos_launch")))
             .groupBy("hotel_id", "day").agg(F.sum("net").cast(MONEY).alias("net")))
 
 

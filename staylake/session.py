@@ -112,3 +112,16 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
+
+
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace table ``name`` of the session's catalog by ``df`` and return it.
+
+    The rows go to a new folder, and the name is switched to it once they are all
+    written: readers see the last run's table or this one, never a part.  Files of
+    earlier runs are left for whoever looks after the folder.
+    """
+    spark, path = df.sparkSession, new_table_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
+    return spark.table(f"`{name}`")

@@ -44,6 +44,36 @@ def test_two_loads_publish_everything_that_one_would(spark, data_dir, folder, jo
     assert not [key for key, rows in expected.items() if found.get(key) not in rows]
 
 
+@pytest.mark.parametrize("job, staged, keys", [
+    ("publish_future_reservations", "future_reservations", ["reservation_no", "import_date"]),
+    ("publish_future_daily", "future_daily", ["reservation_no", "date", "import_date"]),
+])
+def test_snapshots_of_two_days_stand_side_by_side(spark, data_dir, job, staged, keys):
+    base = str(data_dir / "sf0.01")
+    published = getattr(jobs, job)(spark, base).select(*keys).collect()
+    expected = set()
+    for day in ("2025-06-29", jobs.AS_OF):
+        rows = getattr(jobs, staged)(spark, base, day).filter("reservation_no IS NOT NULL").select(*keys).collect()
+        assert rows
+        expected |= set(rows)
+    assert set(published) == expected and len(published) == len(expected)
+
+
+def test_child_groups_replace_the_last_run(spark, data_dir):
+    first = Counter(jobs.child_groups(spark, str(data_dir / "sf0.01")).collect())
+    assert Counter(spark.table("child_groups").collect()) == first
+    second = Counter(jobs.child_groups(spark, str(data_dir / "odd")).collect())
+    assert second != first and Counter(spark.table("child_groups").collect()) == second
+
+
+def test_recent_import_dates_need_a_numbered_row(spark):
+    # Made-up snapshot rows; only 27 to 30 June are recent on 30 June.
+    rows = [("2025-06-26", 1), ("2025-06-27", None), ("2025-06-27", 2), ("2025-06-28", None), ("2025-06-30", 3), ("2025-06-30", 4)]
+    staged = spark.createDataFrame(rows, "day string, reservation_no long").withColumn("import_date", F.to_date("day"))
+    found = publish.recent_import_dates(staged, "2025-06-30").collect()
+    assert sorted(str(r.import_date) for r in found) == ["2025-06-27", "2025-06-30"]
+
+
 def test_changed_groups_are_new_shorter_longer_or_different(spark):
     # Made-up rows: a is as before, b lost a row, c gained one, d changed, e is new; the run's date differs everywhere.
     before = [("a", 1, 0), ("a", None, 0), ("b", 1, 0), ("b", 2, 0), ("c", 1, 0), ("d", 1, 0), ("gone", 1, 0)]

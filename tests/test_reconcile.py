@@ -347,3 +347,33 @@ def test_monthly_occupancy_rate_by_brute_force(spark, data_dir, folder):
             assert abs(r.occupancy_rate - sold[(prop, month)] / sellable) < 1e-12
         else:
             assert r.occupancy_rate is None
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_one_stand_in_per_day_with_till_revenue(spark, data_dir, folder):
+    base = str(data_dir / folder)
+    days = Counter((r.hotel_id, r.day) for r in jobs.pos_daily_revenue(spark, base).collect())
+    stand_ins = jobs.pos_stand_ins(spark, base).collect()
+    assert stand_ins and Counter((r.hotel_id, r.arrival) for r in stand_ins) == days
+    assert all(r.departure == r.arrival and r.status == "CheckedOut" for r in stand_ins)
+
+
+def test_pace_report_sets_each_month_beside_the_year_before(spark, data_dir):
+    base = str(data_dir / "sf0.01")
+    keys = ["pace_date", "year", "month", "market", "hotel_id", "status_code"]
+    nights, revenue = Counter(), defaultdict(float)
+    measures = jobs.pace_measures(spark, base).collect()
+    for r in measures:
+        key = tuple(r[k] for k in keys)
+        nights[key] += r.room_nights
+        revenue[key] += float("nan") if None in (r.rev_room, r.rev_fnb, r.rev_other) else r.rev_room + r.rev_fnb + r.rev_other
+    report = jobs.pace_report(spark, base).collect()
+    assert {tuple(r[k] for k in keys) for r in report} == set(nights) and len(report) == len(nights)
+    compared = 0
+    for r in report:
+        key = tuple(r[k] for k in keys)
+        before = (key[0].replace(year=key[0].year - 1), key[1] - 1, *key[2:])
+        assert r.room_nights == nights[key] and r.ly_room_nights == nights.get(before)
+        assert r.revenue == pytest.approx(revenue[key]) if revenue[key] == revenue[key] else r.revenue is None
+        compared += r.ly_room_nights is not None
+    assert compared
