@@ -115,6 +115,11 @@ def is_live(status: Column) -> Column:
     return F.coalesce(F.lower(status).isin("inhouse", "checkedout"), F.lit(False))
 
 
+def is_cancelled(status: Column) -> Column:
+    """Cancelled or not shown up, ignoring case."""
+    return F.coalesce(F.lower(status).isin("canceled", "noshow"), F.lit(False))
+
+
 def pricing_route(status: Column) -> Column:
     """Where a reservation's revenue comes from: its time slices or its folios."""
     s = F.lower(status)

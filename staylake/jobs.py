@@ -26,7 +26,7 @@ from .operators.merge import (PartitionedTable, changed_groups, replace_groups,
                               upsert_by_key, upsert_snapshot)
 from .operators.stays import expand_stay_days
 from .operators.versions import newest_per_key
-from .plans import bookings, daily, ledger_updates, occupancy, pace, pos, publish, reports, revenue
+from .plans import bookings, checks, daily, forecast, ledger_updates, occupancy, pace, pos, publish, reports, revenue
 from .plans import reservation_tables as tables
 from .session import new_table_path, replace_table, write_table
 from .sources import landing
@@ -310,6 +310,13 @@ def house_status(spark: SparkSession, base_dir: str) -> DataFrame:
             .orderBy("hotel_id", "date"))
 
 
+def occupancy_forecast(spark: SparkSession, base_dir: str, as_of="2025-03-31", horizon: int = 90) -> DataFrame:
+    """Room nights each hotel will finally sell on each of the next nights.
+
+    The run date is one horizon back by default, so that the outcome is in the feed."""
+    return forecast.occupancy_forecast(Tables(spark, base_dir).reservations, as_of, horizon)
+
+
 # ---------------------------------------------------------------- ledger lines
 
 def room_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -633,6 +640,20 @@ def unclassified_charges(spark: SparkSession, base_dir: str, as_of=AS_OF) -> Dat
     return revenue.unclassified_charges(_ledger(t, _shared_latest(t), as_of), t.service_names)
 
 
+def outlet_reconciliation(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    """Till sales against posted restaurant folios, per hotel and day."""
+    t = Tables(spark, base_dir)
+    return checks.outlet_reconciliation(pos.pos_daily_revenue(t.pos_transactions, t.hotels),
+                                        folios.external_folio_lines(folios.folio_charges(t.folios), as_of), t.hotels)
+
+
+def lost_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reservations and folios that the published tables lose, written to a quarantine table."""
+    t = Tables(spark, base_dir)
+    return write_table(checks.lost_records(_shared_latest(t, nested=False), t.folios, t.hotels, t.unit_groups,
+                                           t.reservation_ids), "lost_records")
+
+
 # ---------------------------------------------------------------- merges and publishing
 
 def replace_folio_ledger(spark: SparkSession, base_dir: str, as_of=AS_OF, lookback_days: int = 3) -> DataFrame:

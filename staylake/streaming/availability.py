@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from ..functions.codes import is_cancelled
 from ..operators.lookups import min_per_key
 from ..operators.reservations import unit_group_codes, with_flat_attributes
 from ..sources.schemas import RESERVATIONS
@@ -28,7 +29,7 @@ def held_nights(reservations: DataFrame, unit_groups: DataFrame) -> DataFrame:
 
     Only bedrooms count; cancelled bookings, no-shows and reversed stays hold no night."""
     coded = unit_group_codes(with_flat_attributes(reservations), unit_groups)
-    holds = (F.col("bedroom") == 1) & ~F.coalesce(F.lower("status").isin("canceled", "noshow"), F.lit(False))
+    holds = (F.col("bedroom") == 1) & ~is_cancelled(F.col("status"))
     return coded.select(
         "id", F.coalesce(F.unix_micros("modified"), F.lit(-(1 << 62))).alias("at"), F.col("modified_text").alias("version"),
         "property_id", F.coalesce(F.unix_date("arrival"), F.lit(0)).alias("first"),
