@@ -74,8 +74,9 @@ def rooms_free(changes: DataFrame, hotels: DataFrame) -> DataFrame:
     """Rooms sold and free per hotel and night with a room sold; negative when overbooked."""
     sold = (changes.dropDuplicates(["property_id", "date", "_batch_id"])
             .groupBy("property_id", "date").agg(F.sum("change").alias("rooms_sold")).filter("rooms_sold <> 0"))
+    free = (F.col("capacity") - F.col("rooms_sold")).alias("rooms_free")
     return (sold.join(min_per_key(hotels, "property_id", "hotel_id", "capacity"), "property_id", "left")
-            .select("property_id", "date", "rooms_sold", "capacity", (F.col("capacity") - F.col("rooms_sold")).alias("rooms_free")))
+            .select("property_id", "date", "rooms_sold", "capacity", free))
 
 
 def live_availability(spark: SparkSession, feed_path: str, unit_groups: DataFrame, hotels: DataFrame, log_path: str,

@@ -28,7 +28,8 @@ def test_carried_ledger_and_changes_equal_a_full_rebuild(spark, data_dir, folder
     as_of = dt.date.fromisoformat(jobs.AS_OF)
     since = as_of - dt.timedelta(days=days)
     feeds = t.reservations, t.folios, t.group_blocks
-    known = [feed.filter(F.substring(stamp, 1, 10) <= str(since)) for feed, stamp in zip(feeds, ("modified", "updated", "modified"))]
+    known = [feed.filter(F.substring(stamp, 1, 10) <= str(since))
+             for feed, stamp in zip(feeds, ("modified", "updated", "modified"))]
     stored = write_table(ledger_of(t, known, since), "revenue_ledger")
     touched = ledger_updates.touched_owners(*feeds, since, as_of)
     carried = ledger_updates.carry_forward(stored, touched, *feeds, t.service_names, t.revenue_accounts, as_of)
