@@ -93,7 +93,7 @@ def _discounts(counts: np.ndarray) -> np.ndarray:
 
 
 class CharacterModel:
-    """Log probabilities of the seen n-grams, in arrays sorted by n-gram code.
+    """Negative log probability of every n-gram, by its code.
 
     An unseen n-gram takes its context's share for new symbols times the
     probability of the n-gram one symbol shorter.
@@ -111,18 +111,14 @@ class CharacterModel:
             fresh = np.where(total > 0, discount.sum(axis=1) / np.maximum(total, 1), 1.0)
             below = shorter if len(contexts) == 1 else np.tile(shorter.reshape(-1, SYMBOLS), (SYMBOLS, 1))
             seen = np.maximum(contexts - discount, 0) / np.maximum(total, 1)[:, None]
-            self.new_symbol, self.shorter = np.log(np.maximum(fresh, 1e-12)), np.log(shorter)
             shorter = (seen + fresh[:, None] * below).ravel()
-        self.keys = np.flatnonzero(counts).astype(np.uint32)
-        self.log_p = np.log(shorter[self.keys]).astype(np.float32)
-
-    def score(self, text: bytes) -> float:
-        """Mean negative log probability of a symbol of ``text``; 0 for an empty one."""
-        total = 0.0
-        for codes in ngrams(text):
-            found, times = np.unique(codes, return_counts=True)
-            at = np.minimum(np.searchsorted(self.keys, found), max(0, len(self.keys) - 1))
-            known = self.keys[at] == found if len(self.keys) else np.zeros(len(found), bool)
-            backed_off = self.new_symbol[found >> BITS] + self.shorter[found & (SYMBOLS ** (ORDER - 1) - 1)]
-            total -= float((np.where(known, self.log_p[at] if len(self.keys) else 0, backed_off) * times).sum())
-        return total / len(text) if text else 0.0
+        self.losses = -np.log(shorter).astype(np.float32)
+
+    def spell(self, words: list[bytes]) -> np.ndarray:
+        """Negative log probability of spelling each word and ending it there; 0 for an empty one."""
+        gap = b" " * (ORDER - 1)
+        losses = np.concatenate([self.losses[codes] for codes in ngrams(gap.join(words) + gap)])
+        sums = np.concatenate([[0.0], np.cumsum(losses, dtype=float)])
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        starts = np.cumsum(sizes + len(gap)) - sizes - len(gap)
+        return np.where(sizes > 0, sums[starts + sizes + 1] - sums[starts], 0.0)

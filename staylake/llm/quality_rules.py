@@ -5,20 +5,18 @@ from __future__ import annotations
 from statistics import NormalDist
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.session import write_table
 
-from .arrow import batch_function, utf8
 from .character_model import CharacterModel, count_ngrams
+from .word_model import pair_losses
 
 SIGNS = list(b"#*$%&|<>")
 BLANKS = list(b"\x20\x09\x0A\x0B\x0C\x0D")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-MEASURES = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long",
-            "n_repeat_words": "long", "log_perplexity": "double"}
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def repeated_words(words: list[bytes], window: int = 5) -> int:
@@ -36,61 +34,47 @@ def repeated_words(words: list[bytes], window: int = 5) -> int:
     return int(np.count_nonzero(np.cumsum(change)))
 
 
-def measure(text: bytes | None, model: CharacterModel) -> tuple:
+def measure(text: bytes | None) -> tuple:
     """The ``MEASURES`` of one UTF-8 text."""
     text = text or b""
     words = text.split()
     octets = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (len(words), int(octets[:128].sum() + octets[192:].sum() - octets[BLANKS].sum()), int(octets[SIGNS].sum()),
-            len(lines) - len(set(lines)), repeated_words(words), model.score(text))
+            len(lines) - len(set(lines)), repeated_words(words))
 
 
-def text_measures(text, model: CharacterModel):
-    """Column struct of the ``MEASURES`` of a text column."""
-    def start():
-        def apply(texts):
-            rows = [measure(t.as_py(), model) for t in texts]
-            columns = zip(*rows) if rows else [()] * len(MEASURES)
-            return pa.StructArray.from_arrays(
-                [pa.array(c, pa.float64() if kind == "double" else pa.int64())
-                 for c, kind in zip(columns, MEASURES.values())], list(MEASURES))
-
-        return apply
-
-    return batch_function(start, ", ".join(f"{n} {t}" for n, t in MEASURES.items()))(utf8(text))
-
-
-def _within_band(measured: DataFrame, clean_rejected: float, least_texts: int = 100) -> DataFrame:
+def _within_band(measured: DataFrame, clean_rejected: float, typical_texts: int = 100) -> DataFrame:
     """``measured`` with ``inside``: whether ``log_perplexity`` is usual for the language and length.
 
     An average over more words varies less, with the root of their number, so
     distances from the language's median are compared after scaling by it.
     Their quartiles, which a minority of bad texts hardly moves, give the spread
     on either side; the normal distribution gives how many spreads hold all but
-    ``clean_rejected`` of clean texts.  Texts of similar length share a spread,
-    as topics and styles add to it in long ones; lengths with fewer than
-    ``least_texts`` texts use that of the language.
+    ``clean_rejected`` of clean texts.  Topics and styles add to the spread of
+    long texts, so it is taken from texts of similar length, and from all of the
+    language as if these were ``typical_texts`` more.
     """
     normal = NormalDist()
     reach = normal.inv_cdf(1 - clean_rejected / 2) / normal.inv_cdf(0.75)
     medians = (measured.where(~F.col("base_failed")).groupBy(F.col("lang").alias("median_of"))
                .agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("median")))
-    placed = (measured.join(F.broadcast(medians), F.col("lang").eqNullSafe(F.col("median_of")), "left")
+    placed = (measured.join(medians, F.col("lang").eqNullSafe(F.col("median_of")), "left")
               .withColumn("distance", (F.col("log_perplexity") - F.col("median")) * F.sqrt("n_words"))
               .withColumn("length", F.floor(F.log2(F.greatest("n_words", F.lit(1))) / 2)))
 
     def bands(name, *by):
         q = F.percentile_approx("distance", [0.25, 0.5, 0.75], 10_000)
-        return F.broadcast(placed.where(~F.col("base_failed")).groupBy(*[F.col(c).alias(f"{name}_{c}") for c in by])
-                           .agg(q.alias(name), F.count("*").alias(f"{name}_texts")))
+        return (placed.where(~F.col("base_failed")).groupBy(*[F.col(c).alias(f"{name}_{c}") for c in by])
+                .agg(q.alias(name), F.count("*").alias(f"{name}_texts")))
 
-    similar = bands("similar", "lang", "length").where(F.col("similar_texts") >= least_texts)
-    q = F.coalesce("similar", "all")
+    part = F.col("similar_texts") / (F.col("similar_texts") + typical_texts)
+    low, middle, high = (part * F.col("similar")[i] + (1 - part) * F.col("all")[i] for i in range(3))
     return (placed.join(bands("all", "lang"), F.col("lang").eqNullSafe(F.col("all_lang")), "left")
-            .join(similar, F.col("lang").eqNullSafe(F.col("similar_lang")) & (F.col("length") == F.col("similar_length")), "left")
+            .join(bands("similar", "lang", "length"), F.col("lang").eqNullSafe(F.col("similar_lang"))
+                  & (F.col("length") == F.col("similar_length")), "left")
             .withColumn("inside", F.coalesce(F.col("distance").between(
-                q[1] - reach * (q[1] - q[0]), q[1] + reach * (q[2] - q[1])), F.lit(True))))
+                middle - reach * (middle - low), middle + reach * (high - middle)), F.lit(True))))
 
 
 def judge_quality(documents: DataFrame, least_words: int = 10, most_repeated: int = 20,
@@ -103,7 +87,9 @@ def judge_quality(documents: DataFrame, least_words: int = 10, most_repeated: in
     than ``least_words`` words, or over ``most_repeated`` per cent repeated),
     ``log_perplexity`` and ``kept``.
 
-    A character model counted over all texts scores each text.  Each language
+    ``log_perplexity`` is the mean surprise at a pair of neighbouring words, by a
+    model of all texts' word pairs and spelling; a pair's own occurrence is no
+    evidence for it, nor are copies of the passage it stands in.  Each language
     has its own band, wide enough to reject only ``clean_rejected`` of its clean
     texts: texts below it repeat themselves, texts above it are hardly language.
     The band is set by the texts that pass the word rules, and is wider for
@@ -113,10 +99,11 @@ def judge_quality(documents: DataFrame, least_words: int = 10, most_repeated: in
     repeated rows give repeated results; other columns are ignored; an empty
     table gives an empty result.
     """
-    model = CharacterModel(count_ngrams(documents))
+    counts = count_ngrams(documents)
+    texts = documents.select("doc_id", F.col("lang").cast("string").alias("lang"), "text")
     measured = write_table(
-        documents.select("doc_id", F.col("lang").cast("string").alias("lang"), text_measures("text", model).alias("m"))
-        .select("doc_id", "lang", "m.*")
+        pair_losses(texts, CharacterModel(counts), int(counts.sum()), measure, MEASURES)
+        .withColumn("log_perplexity", F.col("loss") / F.greatest("n_words", F.lit(1)))
         .withColumn("base_failed", (F.col("n_words") < least_words)
                     | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))), "text_measures")
     return (_within_band(measured, clean_rejected)
