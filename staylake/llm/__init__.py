@@ -7,7 +7,7 @@ Each module holds one operation that takes DataFrames and returns a DataFrame:
 * ``packing``          -- fill fixed-length training sequences with documents.
 * ``credentials``      -- incremental scan of text versions for credentials.
 * ``token_files``      -- token ids in compact binary files with document offsets.
-* ``quality_rules``    -- word rules and a character n-gram perplexity band.
+* ``quality_rules``    -- word rules and a perplexity band from a model of word pairs.
 * ``mixing``           -- pick documents so that sources meet target weights.
 * ``vector_search``    -- exact top-k inner products by the threshold algorithm.
 * ``quality_votes``    -- quality score voted by similar labelled documents.

@@ -34,27 +34,28 @@ from .arrow import utf8
 from .character_model import CharacterModel
 
 CLASSES = 32
-BLOCK_BYTES, BUCKET_BYTES = 1 << 23, 1 << 25
+BLOCK_BYTES, BUCKET_BYTES = 1 << 23, 1 << 24
 MIX = np.uint64(0x9E3779B97F4A7C15)
+PACKED = pa.list_(pa.binary())
 
 
-def _pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.tobytes(), 1)
+def _pack(values: np.ndarray) -> list[bytes]:
+    """The first bytes of all values, then the second ones and so on, each compressed by itself."""
+    return [zstandard.compress(part.tobytes(), 1) for part in values.view(np.uint8).reshape(-1, values.itemsize).T]
 
 
-def _unpack(data: bytes, kind) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
+def _unpack(data: list[bytes], kind) -> np.ndarray:
+    parts = [np.frombuffer(zstandard.decompress(part), np.uint8) for part in data]
+    return np.stack(parts, axis=1).view(kind).ravel()
 
 
-def _pack_sorted(keys: np.ndarray) -> bytes:
+def _pack_sorted(keys: np.ndarray) -> list[bytes]:
     """Sorted 32-bit keys as gaps, whose upper bytes are mostly zero."""
-    gaps = np.diff(keys, prepend=np.uint32(0))
-    return _pack(gaps.view(np.uint8).reshape(-1, 4).T)
+    return _pack(np.diff(keys, prepend=np.uint32(0)))
 
 
-def _unpack_sorted(data: bytes) -> np.ndarray:
-    gaps = np.ascontiguousarray(_unpack(data, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
-    return np.cumsum(gaps, dtype=np.uint32)
+def _unpack_sorted(data: list[bytes]) -> np.ndarray:
+    return np.cumsum(_unpack(data, np.uint32), dtype=np.uint32)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -134,11 +135,11 @@ def count_pairs(texts: DataFrame, buckets: int) -> DataFrame:
         return pa.Table.from_batches([_row(kept, table["bucket"][0].as_py(), _pack_sorted(keys),
                                            _pack(np.bitwise_count(seen_after)), pc.sum(table["asked"]).as_py())])
 
-    counted = pa.schema({"bucket": pa.int32(), "keys": pa.binary(), "seen_after": pa.binary(), "asked": pa.int64()})
-    kept = pa.schema({"bucket": pa.int32(), "keys": pa.binary(), "counts": pa.binary(), "asked": pa.int64()})
+    counted = pa.schema({"bucket": pa.int32(), "keys": PACKED, "seen_after": PACKED, "asked": pa.int64()})
+    kept = pa.schema({"bucket": pa.int32(), "keys": PACKED, "counts": PACKED, "asked": pa.int64()})
     return (texts.select(utf8("text").alias("text"))
-            .mapInArrow(count, "bucket int, keys binary, seen_after binary, asked long")
-            .groupBy("bucket").applyInArrow(merge, "bucket int, keys binary, counts binary, asked long"))
+            .mapInArrow(count, "bucket int, keys array<binary>, seen_after array<binary>, asked long")
+            .groupBy("bucket").applyInArrow(merge, "bucket int, keys array<binary>, counts array<binary>, asked long"))
 
 
 class Bucket:
@@ -181,7 +182,7 @@ def pair_losses(documents: DataFrame, spelling: CharacterModel, size: int,
 
     ``size`` is that of all texts in bytes.  ``measure`` gives the numbers called
     ``measures`` for a text, which are returned with the other columns of
-    ``documents``.  Rows are numbered by partition, so ``documents`` should be a
+    ``documents``.  Blocks are numbered by partition, so ``documents`` should be a
     table that reads the same again when a task is repeated.
     """
     buckets = max(1, -(-size // BUCKET_BYTES))
@@ -190,31 +191,31 @@ def pair_losses(documents: DataFrame, spelling: CharacterModel, size: int,
     others = [c for c in documents.columns if c != "text"]
     told = "".join(f", `{c}` {documents.schema[c].dataType.simpleString()}" for c in others) + "".join(
         f", {m} long" for m in measures)
-    asks = pa.schema({"bucket": pa.int32(), "copy": pa.int32(), "row": pa.int64(), "keys": pa.binary(),
-                      "values": pa.binary(), "texts": pa.binary()})
+    asks = pa.schema({"bucket": pa.int32(), "copy": pa.int32(), "block": pa.int64(), "row": pa.int64(), "keys": PACKED,
+                      "values": PACKED, "texts": PACKED})
+    sums = pa.schema({"block": pa.int64(), "row": pa.int64(), "texts": PACKED, "losses": PACKED})
 
     def ask(batches):
         """For each block a row per bucket with the pairs to look up, and a row per text with what is known of it."""
-        row = TaskContext.get().partitionId() << 40
-        for number, block in enumerate(_blocks(batches)):
+        first = TaskContext.get().partitionId() << 32
+        for number, block in enumerate(_blocks(batches), first):
             texts = block["text"].to_pylist()
             pairs = _Pairs(texts, buckets)
             spelled = spelling.spell(pairs.words)
             spelled = np.minimum(np.rint(spelled[pairs.left] + spelled[pairs.right]), 65535).astype(np.uint16)
             found = list(zip(*map(measure, texts)))
-            rows = np.arange(row, row + len(texts))
-            columns = {"bucket": pa.array(-1 - rows % 1_000_003, pa.int32()), "row": pa.array(rows),
+            columns = {"bucket": pa.array([-1 - number % 1_000_003] * len(texts), pa.int32()),
+                       "block": pa.array([number] * len(texts)), "row": pa.array(range(len(texts)), pa.int64()),
                        **{c: block[c].combine_chunks() for c in others},
                        **{m: pa.array(f, pa.int64()) for m, f in zip(measures, found)}}
             names = [*asks.names, *others, *measures]
             kinds = {**dict(zip(asks.names, asks.types)), **{c: columns[c].type for c in [*others, *measures]}}
             yield pa.RecordBatch.from_arrays([columns.get(n, pa.nulls(len(texts), kinds[n])) for n in names], names)
             for bucket, s in pairs.slices:
-                asked = _row(asks, bucket, number % copies.get(bucket, 1), row, _pack_sorted(pairs.keys[s]),
-                             _pack(spelled[s]), _pack(pairs.text[s]))
+                asked = _row(asks, bucket, number % copies.get(bucket, 1), number, None,
+                             _pack_sorted(pairs.keys[s]), _pack(spelled[s]), _pack(pairs.text[s]))
                 yield pa.RecordBatch.from_arrays(
                     [*asked.columns, *(pa.nulls(1, kinds[c]) for c in [*others, *measures])], names)
-            row += len(texts)
 
     def answer(batches):
         """Losses of the texts of each block within each bucket; a bucket's model comes before what is asked of it."""
@@ -222,8 +223,9 @@ def pair_losses(documents: DataFrame, spelling: CharacterModel, size: int,
         for batch in batches:
             known = batch.filter(pc.less(batch["bucket"], 0))
             kept = [known[c] for c in [*others, *measures]]
-            names = ["row", "loss", *others, *measures]
-            yield pa.RecordBatch.from_arrays([known["row"], pa.nulls(len(known), pa.float64()), *kept], names)
+            names = [*sums.names, *others, *measures]
+            yield pa.RecordBatch.from_arrays(
+                [known["block"], known["row"], pa.nulls(len(known), PACKED), pa.nulls(len(known), PACKED), *kept], names)
             for r in batch.select(asks.names).filter(pc.greater_equal(batch["bucket"], 0)).to_pylist():
                 keys = _unpack_sorted(r["keys"])
                 if r["texts"] is None:
@@ -231,20 +233,26 @@ def pair_losses(documents: DataFrame, spelling: CharacterModel, size: int,
                     continue
                 losses = bucket.losses(keys, _unpack(r["values"], np.uint16).astype(float))
                 texts, which = np.unique(_unpack(r["texts"], np.uint32), return_inverse=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(texts.astype(np.int64) + r["row"]), pa.array(np.bincount(which, losses)),
-                     *(pa.nulls(len(texts), k.type) for k in kept)], names)
+                found = _row(sums, r["block"], None, _pack(texts), _pack(np.bincount(which, losses).astype(np.float32)))
+                yield pa.RecordBatch.from_arrays([*found.columns, *(pa.nulls(1, k.type) for k in kept)], names)
+
+    def add_up(block):
+        """Every text of a block with the sum of its losses."""
+        known = block.filter(pc.is_valid(block["row"]))
+        total = np.zeros(len(known))
+        for r in block.filter(pc.is_null(block["row"])).select(["texts", "losses"]).to_pylist():
+            total[_unpack(r["texts"], np.uint32)] += _unpack(r["losses"], np.float32)
+        return pa.table([pa.array(total[known["row"].to_numpy()]), *(known[c] for c in [*others, *measures])],
+                        ["loss", *others, *measures])
 
     asked = documents.select(utf8("text").alias("text"), *others).mapInArrow(
-        ask, "bucket int, copy int, row long, keys binary, values binary, texts binary" + told)
+        ask, "bucket int, copy int, block long, row long, keys array<binary>, values array<binary>, texts array<binary>" + told)
     number = F.lit(1)
     for bucket, n in copies.items():
         number = F.when(F.col("bucket") == bucket, n).otherwise(number)
-    models = model.select("bucket", F.explode(F.sequence(F.lit(0), number - 1)).alias("copy"), F.lit(-1).cast("long").alias("row"),
+    models = model.select("bucket", F.explode(F.sequence(F.lit(0), number - 1)).alias("copy"), F.lit(-1).cast("long").alias("block"),
                           "keys", F.col("counts").alias("values"))
     return (asked.unionByName(models, allowMissingColumns=True)
-            .repartition("bucket", "copy").sortWithinPartitions("bucket", "copy", "row")
-            .mapInArrow(answer, "row long, loss double" + told)
-            .groupBy("row").agg(F.coalesce(F.sum("loss"), F.lit(0.0)).alias("loss"),
-                                *(F.first(c, ignorenulls=True).alias(c) for c in [*others, *measures]))
-            .drop("row"))
+            .repartition("bucket", "copy").sortWithinPartitions("bucket", "copy", "block")
+            .mapInArrow(answer, "block long, row long, texts array<binary>, losses array<binary>" + told)
+            .groupBy("block").applyInArrow(add_up, "loss double" + told))
