@@ -53,7 +53,9 @@ def _within_band(measured: DataFrame, clean_rejected: float, typical_texts: int
     on either side; the normal distribution gives how many spreads hold all but
     ``clean_rejected`` of clean texts.  Topics and styles add to the spread of
     long texts, so it is taken from texts of similar length, and from all of the
-    language as if these were ``typical_texts`` more.
+    language as if these were ``typical_texts`` more.  Near copies with small
+    edits lend each other evidence, so a large group of them lies low together;
+    the lower limit therefore never rejects more than its half of ``clean_rejected``.
     """
     normal = NormalDist()
     reach = normal.inv_cdf(1 - clean_rejected / 2) / normal.inv_cdf(0.75)
@@ -64,7 +66,7 @@ def _within_band(measured: DataFrame, clean_rejected: float, typical_texts: int
               .withColumn("length", F.floor(F.log2(F.greatest("n_words", F.lit(1))) / 2)))
 
     def bands(name, *by):
-        q = F.percentile_approx("distance", [0.25, 0.5, 0.75], 10_000)
+        q = F.percentile_approx("distance", [0.25, 0.5, 0.75, clean_rejected / 2], 10_000)
         return (placed.where(~F.col("base_failed")).groupBy(*[F.col(c).alias(f"{name}_{c}") for c in by])
                 .agg(q.alias(name), F.count("*").alias(f"{name}_texts")))
 
@@ -74,7 +76,7 @@ def _within_band(measured: DataFrame, clean_rejected: float, typical_texts: int
             .join(bands("similar", "lang", "length"), F.col("lang").eqNullSafe(F.col("similar_lang"))
                   & (F.col("length") == F.col("similar_length")), "left")
             .withColumn("inside", F.coalesce(F.col("distance").between(
-                middle - reach * (middle - low), middle + reach * (high - middle)), F.lit(True))))
+                F.least(middle - reach * (middle - low), F.col("all")[3]), middle + reach * (high - middle)), F.lit(True))))
 
 
 def judge_quality(documents: DataFrame, least_words: int = 10, most_repeated: int = 20,
