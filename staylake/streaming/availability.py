@@ -10,6 +10,8 @@ state and writes the same rows, which readers count once.
 
 from __future__ import annotations
 
+import io
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,11 @@ from ..sources.schemas import RESERVATIONS
 from .ingest import read_feed_stream, run_available
 
 NIGHTS = "property_id string, first int, nights int"
+VERSION = ["id", "at", "version", "property_id", "first", "nights"]
+
+# Reservations are remembered in this many groups, since Python takes milliseconds to
+# enter a group, however small.  A stream's checkpoint depends on the number.
+STATE_GROUPS = 1024
 
 
 def held_nights(reservations: DataFrame, unit_groups: DataFrame) -> DataFrame:
@@ -37,24 +44,31 @@ def held_nights(reservations: DataFrame, unit_groups: DataFrame) -> DataFrame:
 
 
 def change_of_nights(_key, batches, state):
-    """Nights that a reservation's newest version takes (1) and that the one before it gives back (-1)."""
-    before = state.get if state.exists else None
-    newest = before
-    for batch in batches:
-        for version in batch[["at", "version", "property_id", "first", "nights"]].itertuples(index=False, name=None):
-            if newest is None or version[:2] > newest[:2]:
-                newest = version
-    if newest is not before:
-        state.update(newest)
-        held = [(*version[2:], sign) for version, sign in ((before, -1), (newest, 1)) if version and version[4]]
-        yield pd.DataFrame(held, columns=["property_id", "first", "nights", "change"])
+    """Nights that each reservation's newest version takes (1) and that the one before it gives back (-1).
+
+    The rows are versions of a group of reservations, told apart by ``id``; without
+    ids they are versions of one.  Of equal versions the one known first stays."""
+    before = pd.read_feather(io.BytesIO(state.get[0])) if state.exists else pd.DataFrame(columns=VERSION)
+    arrived = pd.concat([batch.reindex(columns=VERSION) for batch in batches])
+    rows = arrived if before.empty else pd.concat([before, arrived])
+    is_new = pd.Series(range(len(rows)), name="is_new") >= len(before)
+    newest = (rows.reset_index(drop=True).assign(is_new=is_new)
+              .sort_values(["at", "version"], ascending=False, kind="stable").drop_duplicates("id"))
+    taken = newest[newest["is_new"]]
+    if len(taken):
+        buffer = io.BytesIO()
+        newest[VERSION].reset_index(drop=True).to_feather(buffer)
+        state.update((buffer.getvalue(),))
+        given_back = before[before["id"].isin(taken["id"])]
+        held = pd.concat([given_back.assign(change=-1), taken.assign(change=1)]) if len(given_back) else taken.assign(change=1)
+        yield held.loc[held["nights"] > 0, ["property_id", "first", "nights", "change"]]
 
 
 def night_changes(versions: DataFrame) -> DataFrame:
     """Stretches of nights taken or given back in each batch."""
-    return versions.groupBy("id").applyInPandasWithState(
-        change_of_nights, f"{NIGHTS}, change int", f"at long, version string, {NIGHTS}", "update",
-        GroupStateTimeout.NoTimeout)
+    grouped = versions.withColumn("state_group", F.pmod(F.xxhash64("id"), F.lit(STATE_GROUPS)))
+    return grouped.groupBy("state_group").applyInPandasWithState(
+        change_of_nights, f"{NIGHTS}, change int", "newest binary", "update", GroupStateTimeout.NoTimeout)
 
 
 def follow_availability(reservations: DataFrame, unit_groups: DataFrame, log_path: str, checkpoint: str) -> None:

@@ -152,6 +152,28 @@ def test_moved_and_cancelled_stays_free_their_rooms(spark):
         assert {n: c for n, c in sold.items() if c} == {11: 1, 12: 1, 13: 1}
 
 
+def test_a_group_of_reservations_is_followed_at_once():
+    """Made-up versions: A moves by a day, B is cancelled, C stays, and an old version of A comes late."""
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state, columns = State(), ["id", "at", "version", "property_id", "first", "nights"]
+
+    def changes(*versions):
+        batches = iter([pd.DataFrame([v], columns=columns) for v in versions])
+        return sorted(row for out in availability.change_of_nights((7,), batches, state)
+                      for row in out.itertuples(index=False, name=None))
+
+    assert changes(("A", 2, "v2", "H", 10, 3), ("B", 1, "v1", "H", 10, 1), ("C", 1, "v1", "G", 10, 2)) == [
+        ("G", 10, 2, 1), ("H", 10, 1, 1), ("H", 10, 3, 1)]
+    assert changes(("A", 1, "v1", "H", 5, 9), ("C", 1, "v1", "G", 10, 2)) == []
+    assert changes(("B", 2, "v2", "H", 10, 0), ("A", 3, "v3", "H", 11, 3)) == [
+        ("H", 10, 1, -1), ("H", 10, 3, -1), ("H", 11, 3, 1)]
+
+
 def test_compacted_version_log_reads_like_the_whole_log(spark, data_dir, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
