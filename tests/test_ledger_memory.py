@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from staylake.plans import revenue
+from staylake.sources.tables import Tables
 
 COLUMNS = ("owner_id string, property_id string, date date, folio_id string, charge_id string, name string, "
            "account string, net decimal(18,8), gross decimal(18,8), status string, source string, units int")
@@ -22,3 +23,9 @@ def made_up_lines(spark):
 def test_lines_are_dealt_out_before_repeats_are_sought(spark):
     plan = plan_of(revenue.dedupe_prefer_source(made_up_lines(spark)))
     assert "Exchange" in plan and "Sort" not in plan.split("Exchange")[-1]
+
+
+def test_lines_of_a_frequent_name_are_not_gathered(spark, data_dir):
+    t = Tables(spark, str(data_dir / "sf0.001"))
+    priced = revenue.classified(made_up_lines(spark), t.service_names, t.revenue_accounts)
+    assert "hashpartitioning(name" not in plan_of(priced) and priced.count() == 20
