@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+from staylake import jobs
 from staylake.plans import revenue
 from staylake.sources.tables import Tables
 
@@ -29,3 +30,7 @@ def test_lines_of_a_frequent_name_are_not_gathered(spark, data_dir):
     t = Tables(spark, str(data_dir / "sf0.001"))
     priced = revenue.classified(made_up_lines(spark), t.service_names, t.revenue_accounts)
     assert "hashpartitioning(name" not in plan_of(priced) and priced.count() == 20
+
+
+def test_pace_report_reads_stay_days_priced_without_gathering_names(spark, data_dir):
+    assert "hashpartitioning(name" not in plan_of(jobs.pace_report(spark, str(data_dir / "sf0.001")))
