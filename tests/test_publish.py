@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from staylake import jobs
 from staylake.functions.codes import UNPUBLISHED_HOTELS
 from staylake.operators import merge
-from staylake.plans import publish
+from staylake.operators.reservations import latest_reservations
+from staylake.plans import publish, revenue
+from staylake.sources.tables import Tables
 
 
 @pytest.mark.parametrize("job, keys", [
@@ -104,3 +106,24 @@ def test_export_reads_back_the_newest_snapshot(spark, data_dir):
     exported = jobs.future_snapshot_export(spark, base)
     assert exported.count() == jobs.future_daily(spark, base).count()
     assert exported.select("import_date").distinct().count() == 1
+
+
+@pytest.mark.parametrize("job", ["publish_future_daily"])
+def test_two_loads_read_the_reservations_once(spark, data_dir, monkeypatch, job):
+    calls, read = [], jobs._shared_latest
+    monkeypatch.setattr(jobs, "_shared_latest", lambda *given, **named: calls.append(1) or read(*given, **named))
+    getattr(jobs, job)(spark, str(data_dir / "sf0.001"))
+    assert len(calls) == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ledger_of_an_earlier_date_comes_from_a_later_one(spark, data_dir, folder):
+    t = Tables(spark, str(data_dir / folder))
+    latest = latest_reservations(t.reservations)
+
+    def ledger(as_of, **options):
+        return revenue.revenue_ledger(latest, t.folios, t.group_blocks, t.service_names, t.revenue_accounts, as_of, **options)
+
+    earlier = Counter(map(tuple, ledger("2024-12-31").collect()))
+    later = revenue.ledger_on(ledger("2025-06-30", expire_confirmed=False), "2024-12-31")
+    assert earlier and Counter(map(tuple, later.collect())) == earlier
