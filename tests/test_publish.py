@@ -108,7 +108,7 @@ def test_export_reads_back_the_newest_snapshot(spark, data_dir):
     assert exported.select("import_date").distinct().count() == 1
 
 
-@pytest.mark.parametrize("job", ["publish_future_daily", "publish_daily_detail"])
+@pytest.mark.parametrize("job", ["publish_future_daily", "publish_daily_detail", "publish_history_daily"])
 def test_two_loads_read_the_reservations_once(spark, data_dir, monkeypatch, job):
     calls, read = [], jobs._shared_latest
     monkeypatch.setattr(jobs, "_shared_latest", lambda *given, **named: calls.append(1) or read(*given, **named))
