@@ -18,6 +18,7 @@ from ..operators.folios import charge_owner
 from ..operators.ledger import expire_forecast_lines, is_expired
 from ..operators.merge import replace_groups
 from ..operators.reservations import latest_reservations
+from ..session import write_table
 from ..sources.schemas import MONEY
 from . import revenue
 
@@ -42,7 +43,15 @@ def touched_owners(reservations: DataFrame, folios: DataFrame, blocks: DataFrame
 def carry_forward(stored: DataFrame, touched: DataFrame, reservations: DataFrame, folios: DataFrame, blocks: DataFrame,
                   service_names: DataFrame, revenue_accounts: DataFrame, as_of) -> DataFrame:
     """The ledger of ``as_of``, from the ``stored`` one and new lines of the ``touched`` owners."""
-    lines = revenue.ledger_lines(latest_reservations(reservations), folios, blocks, as_of)
+    def of_touched(feed):
+        return feed.join(touched, feed["id"] == touched["owner_id"], "left_semi")
+
+    # Every poll of a folio that ever charged a touched owner, so that its newest one is known.
+    charged = (folios.select("id", "kind", F.explode("charges.id").alias("charge_id"))
+               .select("id", charge_owner("kind", "id", "charge_id").alias("owner_id"))
+               .join(touched, "owner_id", "left_semi").select("id").distinct())
+    polls = folios.join(write_table(charged, "touched_folios"), "id", "left_semi")
+    lines = revenue.ledger_lines(latest_reservations(of_touched(reservations)), polls, of_touched(blocks), as_of)
     priced = revenue.classified(lines.join(touched, "owner_id", "left_semi"), service_names, revenue_accounts)
     return replace_groups(expire_forecast_lines(stored, as_of), priced, touched, ["owner_id"])
 

@@ -50,3 +50,14 @@ def test_carried_ledger_and_changes_equal_a_full_rebuild(spark, data_dir, folder
 
 def test_nothing_new_changes_nothing(spark, data_dir):
     assert jobs.ledger_changes(spark, str(data_dir / "sf0.001"), as_of="2027-06-30", days=0).count() == 0
+
+
+def test_only_touched_owners_are_priced(spark, data_dir, monkeypatch):
+    t, priced, build = Tables(spark, str(data_dir / "sf0.001")), [], revenue.ledger_lines
+    monkeypatch.setattr(revenue, "ledger_lines", lambda latest, *rest: priced.append(latest) or build(latest, *rest))
+    feeds = t.reservations, t.folios, t.group_blocks
+    stored = write_table(ledger_of(t, feeds, jobs.AS_OF), "revenue_ledger")
+    touched = t.reservations.select(F.min("id").alias("owner_id"))
+    priced.clear()
+    ledger_updates.carry_forward(stored, touched, *feeds, t.service_names, t.revenue_accounts, jobs.AS_OF)
+    assert [r.id for r in priced[0].select("id").collect()] == [touched.first().owner_id]
