@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from staylake.llm.character_model import CharacterModel, count_ngrams
-from staylake.llm.word_model import BUCKET_BYTES, CLASSES, pair_losses
+from staylake.llm.word_model import BUCKET_BYTES, CLASSES, count_pairs, pair_losses
 
 PHRASES = ["the old mill", "near a wide river", "where small boats wait", "for rain and wind", "children watch them", "from stone bridges"]
 
@@ -67,3 +67,9 @@ def test_frequent_pairs_share_their_bucket_between_copies(spark):
     found, _ = losses(spark, texts, size=7 * BUCKET_BYTES)
     assert len({found[i] for i in range(30, 34)}) == 1 and all(np.isfinite(v) and v > 0 for v in found.values())
     assert losses(spark, [])[0] == {}
+
+
+def test_pairs_that_follow_one_word_only_take_no_room_in_the_model(spark):
+    once = " ".join(f"word{i}" for i in range(20_000))
+    row = count_pairs(spark.createDataFrame([(once,), (once,)], "text string"), 1).first()
+    assert row.single == 20_000 and row.asked == 40_000 and sum(map(len, row["keys"] + row["counts"])) < 100
